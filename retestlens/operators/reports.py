@@ -9,7 +9,7 @@ bounded by models x test names x stations x items, not by the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retestlens.functions.columns import ratio_2dp
@@ -77,10 +77,22 @@ def station_baseline(summary: DataFrame) -> DataFrame:
 
 
 def defect_report(summary: DataFrame) -> DataFrame:
-    """Defect rows with the baseline of their (model, station); NULL baseline when none."""
-    defects = summary.where(F.col("first_fail_item") != F.col("station")).drop(*BASELINE_COLUMNS)
-    baseline = station_baseline(summary).drop("test_name")
-    return defects.join(baseline, ["model", "station"], "left").select(*REPORT_COLUMNS)
+    """Defect rows with the baseline of their (model, station); NULL baseline when none.
+
+    A defect row meets every baseline row of its (model, station), so several
+    test names at one station repeat it. Instead of joining the summary to
+    itself, each (model, station) window gathers its baseline rows - one per
+    test name - and defect rows unnest them.
+    """
+    is_base = F.col("first_fail_item") == F.col("station")
+    baselines = F.collect_list(F.when(is_base, F.struct(*BASELINE_COLUMNS))).over(
+        Window.partitionBy("model", "station")
+    )
+    with_base = summary.withColumn("_baselines", baselines)
+    defects = with_base.where(F.col("first_fail_item") != F.col("station")).drop(*BASELINE_COLUMNS)
+    return defects.select("*", F.explode_outer("_baselines").alias("_b")).select(
+        *[F.col(f"_b.{c}").alias(c) if c in BASELINE_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
+    )
 
 
 def report(episodes: DataFrame, null_item: str | None = None) -> DataFrame:

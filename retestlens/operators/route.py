@@ -6,9 +6,9 @@ take part. Units that passed each of those stations exactly once vote for the
 station they visited at each position; the station with most votes wins.
 
 Everything here is an aggregation whose output is bounded by models x stations,
-apart from the per-unit statistics, which are combined map-side before the
-shuffle. Only the handful of clean units' PASS rows are ever ranked in a window,
-and each such unit has at most one row per station.
+apart from the per-unit statistics, which are combined map-side per station
+before the shuffle, so no window ever sees more than one row per station of a
+unit.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retestlens.operators.bounded import materialize_small
 from retestlens.operators.params import MIN_ROUTE_LENGTH, RETRY_CODE, TOP_N, VOLUME_STATION
 
 # Same-second attempts are put in a fixed order by these columns, ascending with
@@ -23,15 +24,23 @@ from retestlens.operators.params import MIN_ROUTE_LENGTH, RETRY_CODE, TOP_N, VOL
 TIE_BREAK = ("station", "result", "error_code", "fail_item", "test_name")
 
 
-def model_volume(events: DataFrame, volume_station: str = VOLUME_STATION) -> DataFrame:
-    """Attempts at the volume station per model, whatever the result."""
-    return (
-        events.where(F.col("station") == volume_station)
-        .groupBy("model")
-        .agg(F.count(F.lit(1)).alias("attempts"))
+def station_activity(events: DataFrame, retry_code: str = RETRY_CODE) -> DataFrame:
+    """Attempts and retest requests per (model, station): one small aggregate feeding volume and stations.
+
+    Its size is bounded by models x stations, so model volume and the
+    retry stations both come from one scan of the log.
+    """
+    return events.groupBy("model", "station").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("error_code") == retry_code).alias("retests"),
     )
 
 
+def model_volume(activity: DataFrame, volume_station: str = VOLUME_STATION) -> DataFrame:
+    """Attempts at the volume station per model, whatever the result."""
+    return activity.where(F.col("station") == volume_station).select("model", "attempts")
+
+
 def top_models(volume: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The ``top_n`` highest-volume models, ties broken by model (NULL first).
 
@@ -48,16 +57,15 @@ def top_models(volume: DataFrame, top_n: int = TOP_N) -> DataFrame:
     )
 
 
-def retry_stations(events: DataFrame, top: DataFrame, retry_code: str = RETRY_CODE) -> DataFrame:
+def retry_stations(activity: DataFrame, top: DataFrame) -> DataFrame:
     """Distinct (model, station) of top models that ever logged the retry code.
 
     ``top`` holds at most ``top_n`` rows, so broadcasting it is always safe.
     """
     return (
-        events.where(F.col("error_code") == retry_code)
+        activity.where(F.col("retests") > 0)
         .join(F.broadcast(top.select("model")), "model", "left_semi")
         .select("model", "station")
-        .distinct()
     )
 
 
@@ -71,17 +79,59 @@ def retry_station_passes(events: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def unit_route_length(passes: DataFrame) -> DataFrame:
+def unit_station_passes(passes: DataFrame) -> DataFrame:
+    """One row per (model, unit, station) passed, with per-unit totals and the visit position.
+
+    PASS rows are first combined per (model, unit, station) - map-side, so a
+    unit tested thousands of times shrinks to one row per station before any
+    shuffle - keeping the count and the earliest pass time. The unit windows
+    then see at most one row per station. ``position`` numbers a unit's
+    stations by first pass time, then station code; for a unit that passed each
+    station once this is exactly the order of its PASS rows, because rows of
+    one unit can only tie on time and station if they are at the same station.
+    """
+    per_station = passes.groupBy("model", "unit_id", "station").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("inspected_at").alias("inspected_at")
+    )
+    unit = Window.partitionBy("model", "unit_id")
+    return per_station.select(
+        "model",
+        "unit_id",
+        "station",
+        "inspected_at",
+        F.sum("_rows").over(unit).alias("_n"),
+        F.count(F.lit(1)).over(unit).alias("length"),
+        F.row_number().over(unit.orderBy("inspected_at", "station")).cast("int").alias("position"),
+    )
+
+
+def unit_route_length(unit_stations: DataFrame) -> DataFrame:
     """Distinct stations each (model, unit) passed."""
-    return passes.groupBy("model", "unit_id").agg(F.count_distinct("station").alias("length"))
+    return unit_stations.where(F.col("position") == 1).select("model", "unit_id", "length")
 
 
-def route_length_histogram(lengths: DataFrame, min_route_length: int = MIN_ROUTE_LENGTH) -> DataFrame:
-    """Units per (model, length), keeping lengths of at least ``min_route_length``."""
+def position_tally(unit_stations: DataFrame) -> DataFrame:
+    """Units per (model, length, position, station), all units and clean units apart.
+
+    Its size is bounded by models x lengths x positions x stations, whatever the
+    log size, and it is all that route learning needs: the length histogram is
+    its position-1 rows, and the votes are its clean counts at modal lengths.
+    """
+    return unit_stations.groupBy("model", "length", "position", "station").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count_if(F.col("_n") == F.col("length")).alias("clean_units"),
+    )
+
+
+def route_length_histogram(tally: DataFrame, min_route_length: int = MIN_ROUTE_LENGTH) -> DataFrame:
+    """Units per (model, length), keeping lengths of at least ``min_route_length``.
+
+    Every unit has exactly one first station, so its position-1 rows count each unit once.
+    """
     return (
-        lengths.where(F.col("length") >= min_route_length)
+        tally.where((F.col("position") == 1) & (F.col("length") >= min_route_length))
         .groupBy("model", "length")
-        .agg(F.count(F.lit(1)).alias("units"))
+        .agg(F.sum("units").alias("units"))
     )
 
 
@@ -95,37 +145,26 @@ def modal_route_length(histogram: DataFrame) -> DataFrame:
     )
 
 
-def clean_unit_passes(passes: DataFrame, modal: DataFrame) -> DataFrame:
+def clean_unit_passes(unit_stations: DataFrame, modal: DataFrame) -> DataFrame:
     """PASS rows of units whose row count and distinct station count equal a modal length.
 
-    Per-unit counts are combined map-side. The modal lengths are at most
-    models x stations rows and are broadcast; the clean-unit list grows with the
-    data and is joined back with a shuffle join. Positions are numbered by time,
-    ties broken by ``TIE_BREAK``.
+    The modal lengths are at most models x stations rows and are broadcast.
     """
-    stats = passes.groupBy("model", "unit_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct("station").alias("_nd")
-    )
-    clean = (
-        stats.where(F.col("_n") == F.col("_nd"))
-        .join(
-            F.broadcast(modal.select("model", F.col("length").alias("_n"))),
-            ["model", "_n"],
-            "left_semi",
-        )
-        .select("model", "unit_id")
-    )
-    w = Window.partitionBy("model", "unit_id").orderBy("inspected_at", *TIE_BREAK)
     return (
-        passes.join(clean, ["model", "unit_id"], "inner")
-        .withColumn("position", F.row_number().over(w).cast("int"))
+        unit_stations.where(F.col("_n") == F.col("length"))
+        .join(F.broadcast(modal.select("model", "length")), ["model", "length"], "left_semi")
         .select("model", "unit_id", "station", "inspected_at", "position")
     )
 
 
-def position_votes(clean_passes: DataFrame) -> DataFrame:
-    """Clean units per (model, position, station)."""
-    return clean_passes.groupBy("model", "position", "station").agg(F.count(F.lit(1)).alias("votes"))
+def position_votes(tally: DataFrame, modal: DataFrame) -> DataFrame:
+    """Clean units of a modal length per (model, position, station)."""
+    return (
+        tally.join(F.broadcast(modal.select("model", "length")), ["model", "length"], "left_semi")
+        .groupBy("model", "position", "station")
+        .agg(F.sum("clean_units").alias("votes"))
+        .where(F.col("votes") > 0)
+    )
 
 
 def route_from_votes(votes: DataFrame) -> DataFrame:
@@ -139,7 +178,16 @@ def route_from_votes(votes: DataFrame) -> DataFrame:
 
 
 class RouteModel:
-    """The intermediate tables of route learning, built lazily from one event frame."""
+    """The intermediate tables of route learning, built lazily from one event frame.
+
+    ``activity`` may be passed in when the per-(model, station) aggregate was
+    already computed. :meth:`materialized` fetches the bounded tally once, so
+    the route itself is derived from a literal table and no plan that uses the
+    route carries the route-learning plan inside it.
+    """
+
+    # The tally has at most models x lengths x positions x stations rows.
+    MAX_TALLY_ROWS = 1_000_000
 
     def __init__(
         self,
@@ -148,18 +196,35 @@ class RouteModel:
         volume_station: str = VOLUME_STATION,
         retry_code: str = RETRY_CODE,
         min_route_length: int = MIN_ROUTE_LENGTH,
+        activity: DataFrame | None = None,
     ):
-        self.volume = model_volume(events, volume_station)
+        self.min_route_length = min_route_length
+        self.activity = activity if activity is not None else station_activity(events, retry_code)
+        self.volume = model_volume(self.activity, volume_station)
         self.top = top_models(self.volume, top_n)
-        self.stations = retry_stations(events, self.top, retry_code)
+        self.stations = retry_stations(self.activity, self.top)
         self.passes = retry_station_passes(events, self.stations)
-        self.lengths = unit_route_length(self.passes)
-        self.histogram = route_length_histogram(self.lengths, min_route_length)
+        self.unit_stations = unit_station_passes(self.passes)
+        self.lengths = unit_route_length(self.unit_stations)
+        self._from_tally(position_tally(self.unit_stations))
+
+    def _from_tally(self, tally: DataFrame) -> None:
+        self.tally = tally
+        self.histogram = route_length_histogram(tally, self.min_route_length)
         self.modal = modal_route_length(self.histogram)
-        self.clean_passes = clean_unit_passes(self.passes, self.modal)
-        self.votes = position_votes(self.clean_passes)
+        self.votes = position_votes(tally, self.modal)
         self.route = route_from_votes(self.votes)
 
+    @property
+    def clean_passes(self) -> DataFrame:
+        return clean_unit_passes(self.unit_stations, self.modal)
+
+    def materialized(self) -> "RouteModel":
+        """Fetch the tally once (size checked) and rebuild the small tables from it."""
+        tally, _ = materialize_small(self.tally, self.MAX_TALLY_ROWS)
+        self._from_tally(tally)
+        return self
+
 
 def infer_route(events: DataFrame, **params) -> DataFrame:
     """Learn each top model's station order: rows (model, position, station)."""

@@ -12,7 +12,8 @@ Ordinary units take one shuffle: the routed rows are hash-partitioned by
 ``unit_id``; the unit windows, the visit windows and every later grouping whose
 key contains ``unit_id`` reuse that partitioning.
 
-Hot units are split. A unit holding more than ``max(hot_unit_rows, all rows /
+Hot units are split. They are measured first, with one aggregation whose
+result is bounded and fetched to the driver. A unit holding more than ``max(hot_unit_rows, all rows /
 max_hot_units)`` rows (golden samples tested all day, every day) would put all
 of its history in one task. Its rows are cut into time buckets sized to about
 ``hot_unit_rows`` rows each, the windows run per bucket, and the values that
@@ -241,29 +242,31 @@ def hot_unit_list(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS, max_hot_u
     )
 
 
+def find_hot_units(
+    routed: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS, max_hot_units: int = MAX_HOT_UNITS
+) -> list[tuple[str, int]]:
+    """The hot units and their bucket widths, fetched once; never more than ``max_hot_units``."""
+    return [(r["unit_id"], r["_bucket_s"]) for r in hot_unit_list(routed, hot_unit_rows, max_hot_units).collect()]
+
+
 def segment_frame(
     routed: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     retry_code: str = RETRY_CODE,
-    hot_unit_rows: int = HOT_UNIT_ROWS,
-    max_hot_units: int = MAX_HOT_UNITS,
+    hot_units: list[tuple[str, int]] | None = None,
 ) -> DataFrame:
     """All routed rows with sessions, retry groups and the intermediate values.
 
-    Output keeps the event columns plus ``position``, ``step``, ``unit_prev_step``,
-    ``gap_s``, ``opens_session``, ``session_id``, ``prev_step``,
-    ``prev_error_code``, ``opens_retry``, ``retry_id`` and ``fixture``.
+    ``hot_units`` lists (unit_id, bucket seconds) of units to segment in time
+    buckets; by default it is measured with :func:`find_hot_units`. With no hot
+    unit the plan is a single shuffle by ``unit_id``.
+
+    Output keeps the routed columns plus ``unit_prev_step``, ``gap_s``,
+    ``opens_session``, ``session_id``, ``prev_step``, ``prev_error_code``,
+    ``opens_retry``, ``retry_id`` and ``fixture``.
     """
-    hot = hot_unit_list(routed, hot_unit_rows, max_hot_units)
-    flagged = routed.join(F.broadcast(hot), "unit_id", "left")
-    normal = _normal_units(flagged.where(F.col("_bucket_s").isNull()).drop("_bucket_s"), gap_seconds, retry_code)
-    heavy = _hot_units(
-        flagged.where(F.col("_bucket_s").isNotNull()).withColumn(
-            "_bucket", F.floor(F.col("epoch_s") / F.col("_bucket_s"))
-        ),
-        gap_seconds,
-        retry_code,
-    )
+    if hot_units is None:
+        hot_units = find_hot_units(routed)
     keep = list(routed.columns) + [
         "unit_prev_step",
         "gap_s",
@@ -274,11 +277,20 @@ def segment_frame(
         "opens_retry",
         "retry_id",
     ]
-    return (
-        normal.select(*keep)
-        .unionByName(heavy.select(*keep))
-        .withColumn("fixture", fixture_id("reader_ip", "jig"))
-    )
+    if not hot_units:
+        out = _normal_units(routed, gap_seconds, retry_code).select(*keep)
+    else:
+        hot = routed.sparkSession.createDataFrame(hot_units, "unit_id string, _bucket_s long")
+        normal = _normal_units(routed.join(F.broadcast(hot), "unit_id", "left_anti"), gap_seconds, retry_code)
+        heavy = _hot_units(
+            routed.join(F.broadcast(hot), "unit_id", "inner").withColumn(
+                "_bucket", F.floor(F.col("epoch_s") / F.col("_bucket_s"))
+            ),
+            gap_seconds,
+            retry_code,
+        )
+        out = normal.select(*keep).unionByName(heavy.select(*keep))
+    return out.withColumn("fixture", fixture_id("reader_ip", "jig"))
 
 
 def segment_attempts(segmented: DataFrame) -> DataFrame:

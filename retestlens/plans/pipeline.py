@@ -8,6 +8,7 @@ summarise them. Nothing runs until a caller acts on one of its frames.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from retestlens.operators.params import (
     VOLUME_STATION,
 )
 from retestlens.operators.route import RouteModel
-from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, routed_steps, segment_frame
+from retestlens.operators.bounded import materialize_small
+from retestlens.operators.profile import LogProfile, profile_log
+from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot_units, routed_steps, segment_frame
 from retestlens.sources.schema import REPORT_COLUMNS
 
 
@@ -50,10 +53,60 @@ class Analysis:
         events: DataFrame | None = None,
     ):
         self.events = events if events is not None else normalize(raw, start, end)
-        self.learned = RouteModel(self.events, top_n, volume_station, retry_code, min_route_length)
-        self.route = route if route is not None else self.learned.route
-        self.routed = routed_steps(self.events, self.route, linked_stations, broadcast_route=route is None)
-        self.segmented = segment_frame(self.routed, gap_seconds, retry_code, hot_unit_rows, max_hot_units)
+        self.top_n = top_n
+        self.volume_station = volume_station
+        self.retry_code = retry_code
+        self.min_route_length = min_route_length
+        self.linked_stations = tuple(linked_stations)
+        self.gap_seconds = gap_seconds
+        self.hot_unit_rows = hot_unit_rows
+        self.max_hot_units = max_hot_units
+        self.given_route = route
+
+    # A learned route has one row per (top model, position); far below this bound.
+    MAX_ROUTE_ROWS = 100_000
+
+    @cached_property
+    def learned(self) -> RouteModel:
+        """Route learning as one lazy plan (no job runs until it is used)."""
+        return RouteModel(self.events, self.top_n, self.volume_station, self.retry_code, self.min_route_length)
+
+    @cached_property
+    def profile(self) -> LogProfile:
+        """Station activity and hot units, measured in one scan."""
+        return profile_log(self.events, self.retry_code, self.hot_unit_rows, self.max_hot_units)
+
+    @cached_property
+    def route(self) -> DataFrame:
+        """The route in use: the supplied one, or the learned one fetched once as a literal table."""
+        if self.given_route is not None:
+            self._route_is_small = False
+            return self.given_route
+        model = RouteModel(
+            self.events,
+            self.top_n,
+            self.volume_station,
+            self.retry_code,
+            self.min_route_length,
+            activity=self.profile.activity,
+        ).materialized()
+        route, self._route_is_small = materialize_small(model.route, self.MAX_ROUTE_ROWS)
+        return route
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        route = self.route
+        return routed_steps(self.events, route, self.linked_stations, broadcast_route=self._route_is_small)
+
+    @cached_property
+    def hot_units(self) -> list[tuple[str, int]]:
+        if self.given_route is None:
+            return self.profile.hot_units
+        return find_hot_units(self.routed, self.hot_unit_rows, self.max_hot_units)
+
+    @cached_property
+    def segmented(self) -> DataFrame:
+        return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units)
 
     def episodes(self, grain: str = "retry") -> DataFrame:
         return ep.episodes(self.segmented, grain)

@@ -68,7 +68,7 @@ def position_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_route(spark: SparkSession, root: str) -> DataFrame:
-    return analysis(spark, root).learned.route
+    return analysis(spark, root).route
 
 
 def route_listing(spark: SparkSession, root: str) -> DataFrame:
