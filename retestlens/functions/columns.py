@@ -71,9 +71,15 @@ def utc_hour(ts: str | Column) -> Column:
 
 
 def ratio_2dp(numerator: str | Column, denominator: str | Column) -> Column:
-    """numerator / denominator rounded half-up to 2 places, 0 when the divisor is 0 or NULL."""
-    q = F.try_divide(col_of(numerator).cast("double"), col_of(denominator).cast("double"))
-    return F.coalesce(F.round(q, 2), F.lit(0.0))
+    """numerator / denominator rounded half-up to 2 places, 0 when the divisor is 0 or NULL.
+
+    Durations are decimal texts, so their sums are taken back to 9 decimal
+    places before dividing: 41.76 + 41.75 is 83.51, whose half is 41.755 and
+    rounds up, although the floating-point sum falls just below it.
+    """
+    dec = "decimal(38,9)"
+    q = F.try_divide(col_of(numerator).cast(dec), col_of(denominator).cast(dec))
+    return F.coalesce(F.round(q, 2).cast("double"), F.lit(0.0))
 
 
 def null_safe_equal_all(left, right, columns) -> Column:

@@ -18,10 +18,12 @@ models forms one episode, credited to the model of its first attempt.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retestlens.operators.segments import ORDER
+from retestlens.operators.segments import ORDER, ORDER_AFTER_TIME
 
 RETRY_KEY = ("unit_id", "station", "session_id", "retry_id")
 RETEST_KEY = ("unit_id", "station", "session_id")
@@ -40,9 +42,9 @@ def alarm_class(n, p, f):
     )
 
 
-def episode_frame(segmented: DataFrame, grain: str = "retry") -> DataFrame:
+def episode_frame(segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = ()) -> DataFrame:
     """One row per episode at ``grain``, dropped episodes included (alarm NULL)."""
-    key = GRAIN_KEYS[grain]
+    key = (*scope, *GRAIN_KEYS[grain])
     order = F.struct(*[F.col(c) for c in ORDER])
     first = F.min_by(F.struct(*FIRST_ATTEMPT_COLUMNS), order)
     agg = segmented.groupBy(*key).agg(
@@ -69,10 +71,10 @@ def episode_frame(segmented: DataFrame, grain: str = "retry") -> DataFrame:
     )
 
 
-def episodes(segmented: DataFrame, grain: str = "retry") -> DataFrame:
+def episodes(segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = ()) -> DataFrame:
     """Classified episodes at ``grain`` in the published column order; dropped ones left out."""
-    key = GRAIN_KEYS[grain]
-    return episode_frame(segmented, grain).where(F.col("alarm").isNotNull()).select(
+    key = (*scope, *GRAIN_KEYS[grain])
+    return episode_frame(segmented, grain, scope).where(F.col("alarm").isNotNull()).select(
         *key,
         "model",
         "first_at",
@@ -123,3 +125,81 @@ def fixture_changed_episodes(segmented: DataFrame) -> DataFrame:
     )
     alarm = F.coalesce(alarm_class(F.col("_n"), F.col("_p"), F.col("_f")), F.lit("dropped"))
     return agg.where(F.size("fixtures") > 1).select(*key, alarm.alias("alarm"), "fixtures")
+
+
+# Reference SQL (DuckDB) for episodes, with ordered aggregates; extends the segmentation CTEs.
+_FIRST_ORDER_SQL = "ORDER BY inspected_at, " + ", ".join(f"{c} NULLS FIRST" for c in ORDER_AFTER_TIME)
+
+
+def episodes_cte(name: str, keys: str) -> str:
+    """CTEs ``{name}_all`` (every episode, alarm NULL when dropped) and ``{name}`` (classified only)."""
+    return f"""
+{name}_all AS (
+    SELECT {keys},
+           first(model {_FIRST_ORDER_SQL}) AS model,
+           first(inspected_at {_FIRST_ORDER_SQL}) AS first_at,
+           first(test_name {_FIRST_ORDER_SQL}) AS test_name,
+           first(fail_item {_FIRST_ORDER_SQL}) AS first_item,
+           first(fixture {_FIRST_ORDER_SQL}) AS first_fixture,
+           first(line {_FIRST_ORDER_SQL}) AS first_line,
+           count(result)::BIGINT AS attempts,
+           count(*) FILTER (WHERE result = 'PASS') AS p,
+           count(*) FILTER (WHERE result = 'FAIL') AS f,
+           coalesce(sum(duration), 0)::DOUBLE AS duration,
+           count(DISTINCT fixture) > 1 AS fixture_changed
+    FROM retry_groups_full
+    GROUP BY {keys}
+),
+{name}_classed AS (
+    SELECT *, CASE WHEN f = attempts AND attempts > 1 THEN 'true'
+                   WHEN p > 0 AND f > 0 THEN 'false'
+                   WHEN p = attempts AND attempts > 0 THEN 'none' END AS alarm
+    FROM {name}_all
+),
+{name} AS (
+    SELECT {keys}, model, first_at, test_name,
+           CASE WHEN alarm = 'none' THEN station ELSE first_item END AS first_fail_item,
+           alarm, attempts, duration, fixture_changed, first_fixture, first_line
+    FROM {name}_classed WHERE alarm IS NOT NULL
+)"""
+
+
+EPISODE_CTES = (
+    """
+retry_groups_full AS (
+    SELECT *, concat_ws('_', reader_ip, jig) AS fixture FROM retry_groups
+),"""
+    + episodes_cte("retry_episodes", "unit_id, station, session_id, retry_id")
+    + ","
+    + episodes_cte("retest_episodes", "unit_id, station, session_id")
+)
+
+
+def episode_sql(select: str) -> str:
+    from retestlens.operators.normalize import NORMALIZED_EVENTS_CTE
+    from retestlens.operators.route import ROUTE_CTES
+    from retestlens.operators.segments import SEGMENT_CTES
+
+    return "WITH " + ",".join([NORMALIZED_EVENTS_CTE, ROUTE_CTES, SEGMENT_CTES, EPISODE_CTES]) + "\n" + select
+
+
+_EPISODE_OUT = "model, first_at, test_name, first_fail_item, alarm, attempts, duration, fixture_changed"
+RETRY_EPISODES_SQL = episode_sql(
+    f"SELECT unit_id, station, session_id, retry_id, {_EPISODE_OUT} FROM retry_episodes"
+)
+RETEST_EPISODES_SQL = episode_sql(f"SELECT unit_id, station, session_id, {_EPISODE_OUT} FROM retest_episodes")
+EPISODE_CLASS_COUNTS_SQL = episode_sql(
+    """SELECT 'retry' AS grain, coalesce(alarm, 'dropped') AS alarm, count(*)::BIGINT AS episodes,
+       sum(attempts)::BIGINT AS attempts FROM retry_episodes_classed GROUP BY 2
+UNION ALL
+SELECT 'retest', coalesce(alarm, 'dropped'), count(*)::BIGINT, sum(attempts)::BIGINT
+FROM retest_episodes_classed GROUP BY 2"""
+)
+FIXTURE_CHANGED_EPISODES_SQL = episode_sql(
+    """SELECT unit_id, station, session_id, coalesce(any_value(alarm), 'dropped') AS alarm,
+       list_sort(list(DISTINCT fixture)) AS fixtures
+FROM retry_groups_full g
+LEFT JOIN retest_episodes_classed c USING (unit_id, station, session_id)
+GROUP BY unit_id, station, session_id
+HAVING count(DISTINCT fixture) > 1"""
+)

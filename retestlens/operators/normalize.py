@@ -77,3 +77,29 @@ def row_count(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.coalesce(keep, F.lit(False))).alias("normalized_rows"),
     )
+
+
+# Reference SQL (DuckDB) for the typed, windowed log; tables are registered as views by name.
+NORMALIZED_EVENTS_CTE = """
+events AS (
+    SELECT dt, ts AS inspected_at, CAST(epoch(ts) AS BIGINT) AS epoch_s, unit_id, model, line, reader_ip, jig,
+           test_name, upper(result) AS result, fail_item, station, error_code,
+           TRY_CAST(duration AS DOUBLE) AS duration
+    FROM (
+        SELECT *, CASE WHEN regexp_full_match(inspected_at, '[0-9]{14}')
+                       THEN try_strptime(inspected_at, '%Y%m%d%H%M%S') END AS ts
+        FROM inspection_log
+    )
+    WHERE ts IS NOT NULL
+      AND NOT (unit_id IS NULL OR unit_id IN ('', 'null'))
+      AND ts BETWEEN TIMESTAMP '2025-07-07 07:00:00' AND TIMESTAMP '2025-08-09 07:00:00'
+)"""
+
+NORMALIZE_LOG_SQL = "WITH " + NORMALIZED_EVENTS_CTE + "\nSELECT * FROM events"
+
+ROW_COUNT_SQL = (
+    "WITH "
+    + NORMALIZED_EVENTS_CTE
+    + """
+SELECT (SELECT count(*) FROM inspection_log)::BIGINT AS raw_rows, (SELECT count(*) FROM events)::BIGINT AS normalized_rows"""
+)

@@ -12,6 +12,7 @@ checked before they are fetched.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,16 +27,23 @@ from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot
 MAX_ACTIVITY_ROWS = 1_000_000
 
 
-def tagged_counts(events: DataFrame, retry_code: str = RETRY_CODE, hot_unit_rows: int = HOT_UNIT_ROWS) -> DataFrame:
-    """Rows per (model, station) with retest counts, plus units with more than ``hot_unit_rows`` rows."""
+def tagged_counts(
+    events: DataFrame, retry_code: str = RETRY_CODE, hot_unit_rows: int = HOT_UNIT_ROWS, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Rows per (model, station) with retest counts, plus units with more than ``hot_unit_rows`` rows.
+
+    Scope columns are kept on the station rows; unit rows count a unit over all scopes.
+    """
     by_station = F.struct(
         F.lit(0).alias("kind"),
+        *[F.col(c) for c in scope],
         F.col("model"),
         F.col("station"),
         F.lit(None).cast("string").alias("unit_id"),
     )
     by_unit = F.struct(
         F.lit(1).alias("kind"),
+        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in scope],
         F.lit(None).cast("string").alias("model"),
         F.lit(None).cast("string").alias("station"),
         F.col("unit_id"),
@@ -45,7 +53,7 @@ def tagged_counts(events: DataFrame, retry_code: str = RETRY_CODE, hot_unit_rows
         (F.col("error_code") == retry_code).alias("_retest"),
         "epoch_s",
     ).select("_t.*", "_retest", "epoch_s")
-    agg = tagged.groupBy("kind", "model", "station", "unit_id").agg(
+    agg = tagged.groupBy("kind", *scope, "model", "station", "unit_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("_retest").alias("retests"),
         F.min("epoch_s").alias("first_s"),
@@ -65,6 +73,7 @@ def profile_log(
     retry_code: str = RETRY_CODE,
     hot_unit_rows: int = HOT_UNIT_ROWS,
     max_hot_units: int = MAX_HOT_UNITS,
+    scope: Sequence[str] = (),
 ) -> LogProfile:
     """Station activity (as a literal table) and the hot units with their bucket widths.
 
@@ -75,18 +84,21 @@ def profile_log(
     """
     spark = events.sparkSession
     bound = MAX_ACTIVITY_ROWS + max_hot_units
-    rows = tagged_counts(events, retry_code, hot_unit_rows).limit(bound + 1).collect()
+    counts = tagged_counts(events, retry_code, hot_unit_rows, scope)
+    rows = counts.limit(bound + 1).collect()
     if len(rows) > bound:
         return LogProfile(
-            station_activity(events, retry_code), find_hot_units(events, hot_unit_rows, max_hot_units)
+            station_activity(events, retry_code, scope), find_hot_units(events, hot_unit_rows, max_hot_units)
         )
-    stations = [(r["model"], r["station"], r["attempts"], r["retests"]) for r in rows if r["kind"] == 0]
-    total = sum(r[2] for r in stations)
+    names = [*scope, "model", "station", "attempts", "retests"]
+    stations = [tuple(r[c] for c in names) for r in rows if r["kind"] == 0]
+    total = sum(r["attempts"] for r in rows if r["kind"] == 0)
     limit = max(hot_unit_rows, math.ceil(total / max_hot_units))
     hot = [
         (r["unit_id"], max(1, math.ceil((r["last_s"] - r["first_s"] + 1) * hot_unit_rows / r["attempts"])))
         for r in rows
         if r["kind"] == 1 and r["attempts"] > limit
     ]
-    activity = spark.createDataFrame(stations, "model string, station string, attempts bigint, retests bigint")
+    schema = counts.select(*names).schema
+    activity = spark.createDataFrame(stations, schema)
     return LogProfile(activity, hot)

@@ -9,6 +9,8 @@ bounded by models x test names x stations x items, not by the log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ SUMMARY_COLUMNS = (
 BASELINE_COLUMNS = ("no_alarm_episodes", "no_alarm_attempts", "no_alarm_duration", "no_alarm_avg_duration")
 
 
-def alarm_summary(episodes: DataFrame, null_item: str | None = None) -> DataFrame:
+def alarm_summary(episodes: DataFrame, null_item: str | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """Per-class episode, attempt and duration totals per summary key.
 
     With ``null_item`` set, a missing first item is replaced by that label
@@ -59,24 +61,24 @@ def alarm_summary(episodes: DataFrame, null_item: str | None = None) -> DataFram
             F.coalesce(F.sum(F.when(hit, F.col("duration"))), F.lit(0.0)).alias(f"{name}_duration"),
         ]
     aggs.append(F.count_if(F.col("fixture_changed")).alias("fixture_changes"))
-    summary = episodes.groupBy(*SUMMARY_KEY).agg(*aggs)
+    summary = episodes.groupBy(*scope, *SUMMARY_KEY).agg(*aggs)
     for _, name in CLASSES:
         summary = summary.withColumn(f"{name}_avg_duration", ratio_2dp(f"{name}_duration", f"{name}_attempts"))
     summary = summary.withColumn(
         "reproduction_rate",
         ratio_2dp("true_alarm_episodes", F.col("true_alarm_episodes") + F.col("false_alarm_episodes")),
     )
-    return summary.select(*SUMMARY_COLUMNS)
+    return summary.select(*scope, *SUMMARY_COLUMNS)
 
 
-def station_baseline(summary: DataFrame) -> DataFrame:
+def station_baseline(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Clean-pass baseline rows: summary groups whose first item is the station code."""
     return summary.where(F.col("first_fail_item") == F.col("station")).select(
-        "model", "test_name", "station", *BASELINE_COLUMNS
+        *scope, "model", "test_name", "station", *BASELINE_COLUMNS
     )
 
 
-def defect_report(summary: DataFrame) -> DataFrame:
+def defect_report(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Defect rows with the baseline of their (model, station); NULL baseline when none.
 
     A defect row meets every baseline row of its (model, station), so several
@@ -86,18 +88,18 @@ def defect_report(summary: DataFrame) -> DataFrame:
     """
     is_base = F.col("first_fail_item") == F.col("station")
     baselines = F.collect_list(F.when(is_base, F.struct(*BASELINE_COLUMNS))).over(
-        Window.partitionBy("model", "station")
+        Window.partitionBy(*scope, "model", "station")
     )
     with_base = summary.withColumn("_baselines", baselines)
     defects = with_base.where(F.col("first_fail_item") != F.col("station")).drop(*BASELINE_COLUMNS)
     return defects.select("*", F.explode_outer("_baselines").alias("_b")).select(
-        *[F.col(f"_b.{c}").alias(c) if c in BASELINE_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
+        *scope, *[F.col(f"_b.{c}").alias(c) if c in BASELINE_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     )
 
 
-def report(episodes: DataFrame, null_item: str | None = None) -> DataFrame:
+def report(episodes: DataFrame, null_item: str | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """The full report from classified episodes."""
-    return defect_report(alarm_summary(episodes, null_item))
+    return defect_report(alarm_summary(episodes, null_item, scope), scope)
 
 
 def ranked_report(rep: DataFrame) -> DataFrame:
@@ -105,3 +107,72 @@ def ranked_report(rep: DataFrame) -> DataFrame:
     return rep.orderBy(
         F.desc_nulls_last("model"), F.desc_nulls_last("test_name"), F.desc_nulls_last("reproduction_rate")
     )
+
+
+# Reference SQL (DuckDB) for the summaries and reports; extends the episode CTEs.
+def _ratio_sql(num: str, den: str) -> str:
+    """Half-up rounding of the double quotient to 2 places, as Spark rounds it; 0 when undefined."""
+    return f"coalesce(CAST(round(CAST({num} / NULLIF({den}, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE), 0.0)"
+
+
+def summary_cte(name: str, source: str, item: str = "first_fail_item") -> str:
+    cols = []
+    for value, prefix in CLASSES:
+        cols += [
+            f"count(*) FILTER (WHERE alarm = '{value}')::BIGINT AS {prefix}_episodes",
+            f"coalesce(sum(attempts) FILTER (WHERE alarm = '{value}'), 0)::BIGINT AS {prefix}_attempts",
+            f"coalesce(sum(duration) FILTER (WHERE alarm = '{value}'), 0)::DOUBLE AS {prefix}_duration",
+        ]
+    body = ",\n           ".join(cols)
+    return f"""
+{name}_sums AS (
+    SELECT model, test_name, station, {item} AS first_fail_item,
+           {body},
+           count(*) FILTER (WHERE fixture_changed)::BIGINT AS fixture_changes
+    FROM {source}
+    GROUP BY model, test_name, station, {item}
+),
+{name} AS (
+    SELECT model, test_name, station, first_fail_item,
+           true_alarm_episodes, false_alarm_episodes, no_alarm_episodes,
+           true_alarm_attempts, false_alarm_attempts, no_alarm_attempts,
+           true_alarm_duration, false_alarm_duration, no_alarm_duration, fixture_changes,
+           {_ratio_sql("true_alarm_duration", "true_alarm_attempts")} AS true_alarm_avg_duration,
+           {_ratio_sql("false_alarm_duration", "false_alarm_attempts")} AS false_alarm_avg_duration,
+           {_ratio_sql("no_alarm_duration", "no_alarm_attempts")} AS no_alarm_avg_duration,
+           {_ratio_sql("true_alarm_episodes", "true_alarm_episodes + false_alarm_episodes")} AS reproduction_rate
+    FROM {name}_sums
+)"""
+
+
+def report_select(summary: str) -> str:
+    return f"""SELECT d.model, d.station, d.test_name, d.first_fail_item,
+       d.true_alarm_episodes, d.false_alarm_episodes, d.true_alarm_attempts, d.false_alarm_attempts,
+       d.true_alarm_duration, d.false_alarm_duration, d.fixture_changes,
+       d.true_alarm_avg_duration, d.false_alarm_avg_duration, d.reproduction_rate,
+       b.no_alarm_episodes, b.no_alarm_attempts, b.no_alarm_duration, b.no_alarm_avg_duration
+FROM {summary} d
+LEFT JOIN (SELECT * FROM {summary} WHERE first_fail_item = station) b
+  ON d.model = b.model AND d.station = b.station
+WHERE d.first_fail_item <> d.station"""
+
+
+def _report_sql(source: str, item: str = "first_fail_item") -> str:
+    from retestlens.operators.episodes import episode_sql
+
+    return episode_sql(report_select("s")).replace(
+        "\nSELECT d.model", "," + summary_cte("s", source, item) + "\nSELECT d.model", 1
+    )
+
+
+ALARM_SUMMARY_SQL = _report_sql("retry_episodes").split("\nSELECT d.model")[0] + "\nSELECT * FROM s"
+STATION_BASELINE_SQL = ALARM_SUMMARY_SQL.replace(
+    "\nSELECT * FROM s",
+    """
+SELECT model, test_name, station, no_alarm_episodes, no_alarm_attempts, no_alarm_duration, no_alarm_avg_duration
+FROM s WHERE first_fail_item = station""",
+)
+RETRY_REPORT_SQL = _report_sql("retry_episodes")
+RETEST_REPORT_SQL = _report_sql("retest_episodes")
+RETRY_REPORT_LABELLED_ITEMS_SQL = _report_sql("retry_episodes", "coalesce(first_fail_item, '0')")
+RETEST_REPORT_LABELLED_ITEMS_SQL = _report_sql("retest_episodes", "coalesce(first_fail_item, '0')")

@@ -37,7 +37,20 @@ from retestlens.operators.params import GAP_SECONDS, LINKED_STATIONS, RETRY_CODE
 from retestlens.sources.schema import SEGMENT_COLUMNS
 
 # Time order of a unit's attempts: the instant, then these columns ascending, NULLs first.
-ORDER_AFTER_TIME = ("step", "station", "result", "error_code", "fail_item", "test_name")
+# The columns after test_name only make the order total for otherwise identical attempts.
+ORDER_AFTER_TIME = (
+    "step",
+    "station",
+    "result",
+    "error_code",
+    "fail_item",
+    "test_name",
+    "reader_ip",
+    "jig",
+    "line",
+    "duration",
+    "dt",
+)
 ORDER = ("epoch_s",) + ORDER_AFTER_TIME
 VISIT = ("model", "unit_id", "step", "station", "session_id")
 
@@ -52,6 +65,7 @@ def routed_steps(
     route: DataFrame,
     linked_stations: Sequence[str] = LINKED_STATIONS,
     broadcast_route: bool = True,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the route position and step to every attempt on the route.
 
@@ -60,10 +74,10 @@ def routed_steps(
     as its step. A learned route has at most top_n x stations rows and is
     broadcast; a caller-supplied route is left to the adaptive planner.
     """
-    r = route.select("model", "station", F.col("position").cast("int").alias("position"))
+    r = route.select(*scope, "model", "station", F.col("position").cast("int").alias("position"))
     if broadcast_route:
         r = F.broadcast(r)
-    return events.join(r, ["model", "station"], "inner").withColumn(
+    return events.join(r, [*scope, "model", "station"], "inner").withColumn(
         "step", (F.col("position") - F.col("station").isin(list(linked_stations)).cast("int")).cast("int")
     )
 
@@ -109,12 +123,12 @@ def _first_last(cols: Sequence[str]):
     return [F.min_by(F.struct(*cols), key).alias("_first"), F.max_by(F.struct(*cols), key).alias("_last")]
 
 
-def _normal_units(rows: DataFrame, gap_seconds: int, retry_code: str) -> DataFrame:
+def _normal_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequence[str]) -> DataFrame:
     part = rows.repartition("unit_id")
-    s = _session_pass(part, ("model", "unit_id"), gap_seconds).withColumn(
+    s = _session_pass(part, (*scope, "model", "unit_id"), gap_seconds).withColumn(
         "session_id", F.col("_session_local").cast("long")
     )
-    r = _retry_pass(s, VISIT, retry_code)
+    r = _retry_pass(s, (*scope, *VISIT), retry_code)
     return r.select(
         "*",
         F.coalesce("_lag_step", F.lit(0)).cast("int").alias("unit_prev_step"),
@@ -127,14 +141,14 @@ def _normal_units(rows: DataFrame, gap_seconds: int, retry_code: str) -> DataFra
     )
 
 
-def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str) -> DataFrame:
+def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequence[str]) -> DataFrame:
     """Segmentation of hot units in time buckets with carried boundary values."""
-    unit_b = ("model", "unit_id", "_bucket")
+    unit_b = (*scope, "model", "unit_id", "_bucket")
     s = _session_pass(rows, unit_b, gap_seconds)
 
     # Carry across buckets of a unit: last attempt's step and time, session openings.
     sb = s.groupBy(*unit_b).agg(*_first_last(["epoch_s", "step"]), F.sum("_opens_session").alias("_local_opens"))
-    wb = Window.partitionBy("model", "unit_id").orderBy("_bucket")
+    wb = Window.partitionBy(*scope, "model", "unit_id").orderBy("_bucket")
     prev_last = F.lag("_last").over(wb)
     sb = (
         sb.withColumn("_prev_epoch", prev_last["epoch_s"])
@@ -174,10 +188,11 @@ def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str) -> DataFrame:
     )
 
     # Carry across buckets of a visit: last error code, whether the visit began earlier, retry openings.
-    visit_b = VISIT + ("_bucket",)
+    visit = (*scope, *VISIT)
+    visit_b = visit + ("_bucket",)
     r = _retry_pass(s, visit_b, retry_code)
     vb = r.groupBy(*visit_b).agg(*_first_last(["error_code"]), F.sum("_opens_retry").alias("_local_opens"))
-    wv = Window.partitionBy(*VISIT).orderBy("_bucket")
+    wv = Window.partitionBy(*visit).orderBy("_bucket")
     vb = (
         vb.withColumn("_has_prev", F.lag("_bucket").over(wv).isNotNull())
         .withColumn("_prev_err", F.lag("_last").over(wv)["error_code"])
@@ -254,6 +269,7 @@ def segment_frame(
     gap_seconds: int = GAP_SECONDS,
     retry_code: str = RETRY_CODE,
     hot_units: list[tuple[str, int]] | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """All routed rows with sessions, retry groups and the intermediate values.
 
@@ -278,16 +294,19 @@ def segment_frame(
         "retry_id",
     ]
     if not hot_units:
-        out = _normal_units(routed, gap_seconds, retry_code).select(*keep)
+        out = _normal_units(routed, gap_seconds, retry_code, scope).select(*keep)
     else:
         hot = routed.sparkSession.createDataFrame(hot_units, "unit_id string, _bucket_s long")
-        normal = _normal_units(routed.join(F.broadcast(hot), "unit_id", "left_anti"), gap_seconds, retry_code)
+        normal = _normal_units(
+            routed.join(F.broadcast(hot), "unit_id", "left_anti"), gap_seconds, retry_code, scope
+        )
         heavy = _hot_units(
             routed.join(F.broadcast(hot), "unit_id", "inner").withColumn(
                 "_bucket", F.floor(F.col("epoch_s") / F.col("_bucket_s"))
             ),
             gap_seconds,
             retry_code,
+            scope,
         )
         out = normal.select(*keep).unionByName(heavy.select(*keep))
     return out.withColumn("fixture", fixture_id("reader_ip", "jig"))
@@ -321,3 +340,73 @@ def retry_groups(segmented: DataFrame) -> DataFrame:
     return segmented.select(
         "inspected_at", "unit_id", "model", "station", "session_id", "prev_error_code", "error_code", "retry_id"
     )
+
+
+# Reference SQL (DuckDB) for segmentation, written with windows over whole units; extends the route CTEs.
+_ORDER_SQL = "inspected_at, " + ", ".join(f"{c} NULLS FIRST" for c in ORDER_AFTER_TIME)
+SEGMENT_CTES = f"""
+routed_steps AS (
+    SELECT e.*, r.position,
+           CAST(r.position - CASE WHEN e.station IN ('TOP31', 'TOP51') THEN 1 ELSE 0 END AS INTEGER) AS step
+    FROM events e JOIN infer_route r ON e.model = r.model AND e.station = r.station
+),
+attempt_gaps AS (
+    SELECT *,
+           CAST(coalesce(lag(step) OVER unit_w, 0) AS INTEGER) AS unit_prev_step,
+           epoch_s - lag(epoch_s) OVER unit_w AS gap_s
+    FROM routed_steps
+    WINDOW unit_w AS (PARTITION BY model, unit_id ORDER BY {_ORDER_SQL})
+),
+retest_sessions AS (
+    SELECT *,
+           CAST(sum(CASE WHEN gap_s > 3600 AND unit_prev_step >= step THEN 1 ELSE 0 END)
+                OVER (PARTITION BY model, unit_id ORDER BY epoch_s RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                AS BIGINT) AS session_id
+    FROM attempt_gaps
+),
+visit_rows AS (
+    SELECT *,
+           lag(error_code) OVER visit_w AS prev_error_code,
+           lag(step) OVER visit_w AS prev_step,
+           row_number() OVER visit_w AS visit_row
+    FROM retest_sessions
+    WINDOW visit_w AS (PARTITION BY model, unit_id, step, station, session_id ORDER BY {_ORDER_SQL})
+),
+retry_groups AS (
+    SELECT *,
+           CAST(sum(CASE WHEN error_code = 'E034' AND visit_row > 1
+                          AND (prev_error_code IS NULL OR prev_error_code IN ('', 'null')) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY model, unit_id, step, station, session_id ORDER BY epoch_s
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS retry_id
+    FROM visit_rows
+),
+segment_attempts AS (
+    SELECT inspected_at, unit_id, model, concat_ws('_', reader_ip, jig) AS fixture, station, test_name,
+           CAST(prev_step AS INTEGER) AS prev_step, step, session_id, retry_id, result, prev_error_code,
+           error_code, fail_item, duration, epoch_s, line
+    FROM retry_groups
+)"""
+
+
+def _segment_sql(select: str) -> str:
+    from retestlens.operators.normalize import NORMALIZED_EVENTS_CTE
+    from retestlens.operators.route import ROUTE_CTES
+
+    return "WITH " + NORMALIZED_EVENTS_CTE + "," + ROUTE_CTES + "," + SEGMENT_CTES + "\n" + select
+
+
+ROUTED_STEPS_SQL = _segment_sql(
+    "SELECT inspected_at, unit_id, model, station, result, error_code, position, step FROM routed_steps"
+)
+ATTEMPT_GAPS_SQL = _segment_sql(
+    "SELECT inspected_at, unit_id, model, station, step, unit_prev_step AS prev_step, gap_s FROM attempt_gaps"
+)
+RETEST_SESSIONS_SQL = _segment_sql(
+    "SELECT inspected_at, unit_id, model, station, step, session_id FROM retest_sessions"
+)
+RETRY_GROUPS_SQL = _segment_sql(
+    "SELECT inspected_at, unit_id, model, station, session_id, prev_error_code, error_code, retry_id FROM retry_groups"
+)
+SEGMENT_ATTEMPTS_SQL = _segment_sql(
+    "SELECT " + ", ".join(SEGMENT_COLUMNS) + " FROM segment_attempts"
+)

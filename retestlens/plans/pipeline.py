@@ -51,6 +51,7 @@ class Analysis:
         hot_unit_rows: int = HOT_UNIT_ROWS,
         max_hot_units: int = MAX_HOT_UNITS,
         events: DataFrame | None = None,
+        scope: Sequence[str] = (),
     ):
         self.events = events if events is not None else normalize(raw, start, end)
         self.top_n = top_n
@@ -62,6 +63,7 @@ class Analysis:
         self.hot_unit_rows = hot_unit_rows
         self.max_hot_units = max_hot_units
         self.given_route = route
+        self.scope = tuple(scope)
 
     # A learned route has one row per (top model, position); far below this bound.
     MAX_ROUTE_ROWS = 100_000
@@ -69,12 +71,14 @@ class Analysis:
     @cached_property
     def learned(self) -> RouteModel:
         """Route learning as one lazy plan (no job runs until it is used)."""
-        return RouteModel(self.events, self.top_n, self.volume_station, self.retry_code, self.min_route_length)
+        return RouteModel(
+            self.events, self.top_n, self.volume_station, self.retry_code, self.min_route_length, scope=self.scope
+        )
 
     @cached_property
     def profile(self) -> LogProfile:
         """Station activity and hot units, measured in one scan."""
-        return profile_log(self.events, self.retry_code, self.hot_unit_rows, self.max_hot_units)
+        return profile_log(self.events, self.retry_code, self.hot_unit_rows, self.max_hot_units, self.scope)
 
     @cached_property
     def route(self) -> DataFrame:
@@ -89,6 +93,7 @@ class Analysis:
             self.retry_code,
             self.min_route_length,
             activity=self.profile.activity,
+            scope=self.scope,
         ).materialized()
         route, self._route_is_small = materialize_small(model.route, self.MAX_ROUTE_ROWS)
         return route
@@ -96,7 +101,9 @@ class Analysis:
     @cached_property
     def routed(self) -> DataFrame:
         route = self.route
-        return routed_steps(self.events, route, self.linked_stations, broadcast_route=self._route_is_small)
+        return routed_steps(
+            self.events, route, self.linked_stations, broadcast_route=self._route_is_small, scope=self.scope
+        )
 
     @cached_property
     def hot_units(self) -> list[tuple[str, int]]:
@@ -106,16 +113,16 @@ class Analysis:
 
     @cached_property
     def segmented(self) -> DataFrame:
-        return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units)
+        return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units, self.scope)
 
     def episodes(self, grain: str = "retry") -> DataFrame:
-        return ep.episodes(self.segmented, grain)
+        return ep.episodes(self.segmented, grain, self.scope)
 
     def summary(self, grain: str = "retry", null_item: str | None = None) -> DataFrame:
-        return rp.alarm_summary(self.episodes(grain), null_item)
+        return rp.alarm_summary(self.episodes(grain), null_item, self.scope)
 
     def report(self, grain: str = "retry", null_item: str | None = None) -> DataFrame:
-        return rp.report(self.episodes(grain), null_item)
+        return rp.report(self.episodes(grain), null_item, self.scope)
 
     def both_reports(self) -> DataFrame:
         """Retry and retest reports stacked, tagged by ``grain``.
@@ -124,6 +131,7 @@ class Analysis:
         shuffles instead of segmenting twice.
         """
         parts = [
-            self.report(g).select(F.lit(g).alias("grain"), *REPORT_COLUMNS) for g in ("retry", "retest")
+            self.report(g).select(*self.scope, F.lit(g).alias("grain"), *REPORT_COLUMNS)
+            for g in ("retry", "retest")
         ]
         return parts[0].unionByName(parts[1])

@@ -1,0 +1 @@
+"""Helpers to compare query results with reference SQL results."""

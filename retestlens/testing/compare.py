@@ -1,0 +1,66 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+import pandas as pd
+from pyspark.sql import DataFrame
+
+TABLES = ("inspection_log", "late_attempts", "line_info", "report_windows", "error_code_info")
+
+
+def duck_with_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each table of ``folder`` registered as a view under its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def rows_of(records) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in records]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    return rows_of([tuple(r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    res = con.sql(sql)
+    return rows_of(res.fetchall())
+
+
+def diff(df: DataFrame, con, sql: str, limit: int = 5) -> str | None:
+    """None when equal as multisets of rows, else a short description of the difference."""
+    a = spark_rows(df)
+    b = duck_rows(con, sql)
+    if a == b:
+        return None
+    from collections import Counter
+
+    ca, cb = Counter(a), Counter(b)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return f"spark {len(a)} rows, sql {len(b)} rows\n only spark: {only_a}\n only sql: {only_b}"
