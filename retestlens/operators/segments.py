@@ -172,9 +172,10 @@ def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequen
         )
         .select(*unit_b, "_prev_epoch", "_prev_step", "_first_opens", "_opens_before")
     )
-    bucket_first = F.col("_lag_epoch").isNull()
+    bucket_first = F.col("_bucket_first")
     s = (
         s.join(sb, list(unit_b), "inner")
+        .withColumn("_bucket_first", F.col("_lag_epoch").isNull())
         .withColumn("_lag_step", F.when(bucket_first, F.col("_prev_step")).otherwise(F.col("_lag_step")))
         .withColumn("_lag_epoch", F.when(bucket_first, F.col("_prev_epoch")).otherwise(F.col("_lag_epoch")))
         .withColumn(
@@ -184,7 +185,7 @@ def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequen
             "session_id",
             (F.col("_opens_before") + F.col("_first_opens") + F.col("_session_local")).cast("long"),
         )
-        .drop("_prev_epoch", "_prev_step", "_first_opens", "_opens_before")
+        .drop("_prev_epoch", "_prev_step", "_first_opens", "_opens_before", "_bucket_first")
     )
 
     # Carry across buckets of a visit: last error code, whether the visit began earlier, retry openings.
