@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
 from retestlens.operators import reports as rp
 from retestlens.operators import segments as sg
 from retestlens.operators.normalize import normalize, row_count as count_rows
 from retestlens.operators.route import route_listing as listing
 from retestlens.plans.pipeline import Analysis
-from retestlens.sources.readers import read_raw_log, table_path
+from retestlens.sources.readers import read_raw_log, read_table, table_path
 
 
 def raw_log(spark: SparkSession, root: str) -> DataFrame:
@@ -140,3 +141,63 @@ def retest_report_labelled_items(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_retry_report(spark: SparkSession, root: str) -> DataFrame:
     return rp.ranked_report(analysis(spark, root).report("retry"))
+
+
+# Diagnostics.
+
+
+def station_volume(spark: SparkSession, root: str) -> DataFrame:
+    a = analysis(spark, root)
+    return dg.station_volume(a.events, a.learned.top)
+
+
+def error_code_list(spark: SparkSession, root: str) -> DataFrame:
+    return dg.error_code_list(normalize(raw_log(spark, root)))
+
+
+def quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return dg.quality_profile(raw_log(spark, root))
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return dg.duplicate_rows(raw_log(spark, root))
+
+
+def late_loaded_rows(spark: SparkSession, root: str) -> DataFrame:
+    return dg.late_loaded_rows(raw_log(spark, root))
+
+
+def unknown_codes(spark: SparkSession, root: str) -> DataFrame:
+    return dg.unknown_codes(
+        raw_log(spark, root),
+        read_table(spark, table_path(root, "line_info")),
+        read_table(spark, table_path(root, "error_code_info")),
+    )
+
+
+def shared_unit_ids(spark: SparkSession, root: str) -> DataFrame:
+    return dg.shared_unit_ids(normalize(raw_log(spark, root)))
+
+
+def test_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    return dg.test_name_changes(normalize(raw_log(spark, root)))
+
+
+def golden_unit_activity(spark: SparkSession, root: str) -> DataFrame:
+    return dg.golden_unit_activity(normalize(raw_log(spark, root)))
+
+
+def error_history(spark: SparkSession, root: str) -> DataFrame:
+    return dg.error_history(analysis(spark, root).segmented)
+
+
+def units_with_retest(spark: SparkSession, root: str) -> DataFrame:
+    return dg.units_with_retest(analysis(spark, root).segmented)
+
+
+def units_with_repeat(spark: SparkSession, root: str) -> DataFrame:
+    return dg.units_with_repeat(analysis(spark, root).segmented)
+
+
+def audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    return dg.audit_trail(analysis(spark, root).segmented)
