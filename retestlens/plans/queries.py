@@ -9,6 +9,7 @@ the default parameters. They are thin: the work lives in ``retestlens.operators`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
@@ -16,8 +17,11 @@ from retestlens.operators import reports as rp
 from retestlens.operators import segments as sg
 from retestlens.operators.normalize import normalize, row_count as count_rows
 from retestlens.operators.route import route_listing as listing
+from retestlens.plans import jobs
 from retestlens.plans.pipeline import Analysis
-from retestlens.sources.readers import read_raw_log, read_table, table_path
+from retestlens.sources import ingest, late, readers, sinks
+from retestlens.sources.lineage import shared_work_folder
+from retestlens.sources.readers import read_late_attempts, read_raw_log, read_table, table_path
 
 
 def raw_log(spark: SparkSession, root: str) -> DataFrame:
@@ -201,3 +205,71 @@ def units_with_repeat(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return dg.audit_trail(analysis(spark, root).segmented)
+
+
+# Sources, sinks and jobs.
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.rejected_rows(raw_log(spark, root))
+
+
+def ingest_log(spark: SparkSession, root: str) -> DataFrame:
+    work = shared_work_folder(spark, "ingest")
+    ingest.ingest_log(spark, table_path(root, "inspection_log"), f"{work}/log", f"{work}/quarantine")
+    return ingest.read_log_table(spark, f"{work}/log")
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_late_attempts(spark, table_path(root, "late_attempts"))
+
+
+def late_arrival_merge(spark: SparkSession, root: str) -> DataFrame:
+    work = shared_work_folder(spark, "late-merge")
+    ingest.stage_raw_log(spark, table_path(root, "inspection_log"), f"{work}/log")
+    late.merge_late_into_table(spark, f"{work}/log", late_rows(spark, root))
+    return ingest.read_raw_table(spark, f"{work}/log")
+
+
+def report_job(spark: SparkSession, root: str) -> DataFrame:
+    work = shared_work_folder(spark, "reports")
+    return jobs.report_job(spark, table_path(root, "inspection_log"), f"{work}/output")
+
+
+def late_rerun_reports(spark: SparkSession, root: str) -> DataFrame:
+    work = shared_work_folder(spark, "late-reports")
+    merged = late.late_arrival_merge(raw_log(spark, root), late_rows(spark, root))
+    return jobs.report_job(spark, "", f"{work}/output", raw=merged)
+
+
+def window_reports(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.window_reports(
+        raw_log(spark, root),
+        read_table(spark, table_path(root, "line_info")),
+        read_table(spark, table_path(root, "report_windows")),
+    )
+
+
+def site_retest_reports(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.site_retest_reports(raw_log(spark, root), read_table(spark, table_path(root, "line_info")))
+
+
+def pruned_load(spark: SparkSession, root: str) -> DataFrame:
+    return readers.pruned_load(spark, table_path(root, "inspection_log"))
+
+
+def single_file_export(spark: SparkSession, root: str) -> DataFrame:
+    rep = analysis(spark, root).report("retry")
+    order = [F.desc_nulls_last("model"), F.desc_nulls_last("test_name"), F.desc_nulls_last("reproduction_rate")]
+    sinks.export_single_csv(rep, shared_work_folder(spark, "export"), order)
+    return rep.orderBy(*order)
+
+
+def retry_report_given_route(spark: SparkSession, root: str) -> DataFrame:
+    a = analysis(spark, root)
+    return analysis(spark, root, route=a.learned.route).report("retry")
+
+
+def retest_report_given_route(spark: SparkSession, root: str) -> DataFrame:
+    a = analysis(spark, root)
+    return analysis(spark, root, route=a.learned.route).report("retest")

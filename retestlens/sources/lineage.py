@@ -25,3 +25,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def shared_work_folder(spark, name: str) -> str:
+    """A new folder name under the shared checkpoint folder, for a job's outputs."""
+    from retestlens.sources.sinks import fresh_folder
+
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+    return fresh_folder(folder, name)

@@ -57,3 +57,7 @@ def pruned_load(
     if stations is not None:
         df = df.where(F.col("station").isin(list(stations)))
     return df
+
+
+# Reference SQL (DuckDB) for the pruned load with default parameters.
+PRUNED_LOAD_SQL = "SELECT * FROM inspection_log WHERE dt BETWEEN 20250705 AND 20250810"
