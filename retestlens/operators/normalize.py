@@ -10,12 +10,13 @@ from retestlens.operators.params import DEFAULT_END, DEFAULT_START
 from retestlens.sources.schema import EVENT_COLUMNS
 
 
-def typed_projection(raw: DataFrame) -> DataFrame:
+def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project the 13 raw columns to the 14 typed event columns.
 
     ``inspected_at`` becomes a timestamp (NULL when it is not strict
     ``yyyyMMddHHmmss``), ``epoch_s`` the same instant in seconds, ``result`` is
-    upper-cased without trimming and ``duration`` becomes a double.
+    upper-cased without trimming and ``duration`` becomes a double. Columns in
+    ``keep`` are carried along unchanged.
     """
     ts = parse_time("inspected_at")
     return raw.select(
@@ -33,6 +34,7 @@ def typed_projection(raw: DataFrame) -> DataFrame:
         "station",
         "error_code",
         parse_duration("duration").alias("duration"),
+        *keep,
     )
 
 

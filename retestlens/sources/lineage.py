@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session, else the context's, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
