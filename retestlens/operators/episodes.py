@@ -30,7 +30,7 @@ RETEST_KEY = ("unit_id", "station", "session_id")
 GRAIN_KEYS = {"retry": RETRY_KEY, "retest": RETEST_KEY}
 
 # Values taken from the episode's first attempt.
-FIRST_ATTEMPT_COLUMNS = ("model", "inspected_at", "test_name", "fail_item", "fixture", "line")
+FIRST_ATTEMPT_COLUMNS = ("model", "inspected_at", "test_name", "fail_item", "fixture", "line", "result")
 
 
 def alarm_class(n, p, f):
@@ -68,6 +68,7 @@ def episode_frame(segmented: DataFrame, grain: str = "retry", scope: Sequence[st
         "fixture_changed",
         F.col("_first.fixture").alias("first_fixture"),
         F.col("_first.line").alias("first_line"),
+        F.col("_first.result").alias("first_result"),
     )
 
 

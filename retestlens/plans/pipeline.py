@@ -115,6 +115,10 @@ class Analysis:
     def segmented(self) -> DataFrame:
         return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units, self.scope)
 
+    def episode_frame(self, grain: str = "retry") -> DataFrame:
+        """Every episode, dropped ones included, with first-attempt fixture, line and result."""
+        return ep.episode_frame(self.segmented, grain, self.scope)
+
     def episodes(self, grain: str = "retry") -> DataFrame:
         return ep.episodes(self.segmented, grain, self.scope)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retestlens.operators import analytics as an
 from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
 from retestlens.operators import reports as rp
@@ -273,3 +274,76 @@ def retry_report_given_route(spark: SparkSession, root: str) -> DataFrame:
 def retest_report_given_route(spark: SparkSession, root: str) -> DataFrame:
     a = analysis(spark, root)
     return analysis(spark, root, route=a.learned.route).report("retest")
+
+
+# Analyses.
+
+
+def first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
+    return an.first_pass_yield(normalize(raw_log(spark, root)))
+
+
+def fixture_false_alarms(spark: SparkSession, root: str) -> DataFrame:
+    return an.fixture_false_alarms(analysis(spark, root).episode_frame("retry"))
+
+
+def daily_alarm_trend(spark: SparkSession, root: str) -> DataFrame:
+    return an.daily_alarm_trend(analysis(spark, root).episodes("retry"))
+
+
+def retry_time_cost(spark: SparkSession, root: str) -> DataFrame:
+    return an.retry_time_cost(analysis(spark, root).episodes("retry"))
+
+
+def top_reproducing_items(spark: SparkSession, root: str) -> DataFrame:
+    return an.top_reproducing_items(analysis(spark, root).report("retry"))
+
+
+def line_alarm_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return an.line_alarm_comparison(
+        analysis(spark, root).episode_frame("retry"), read_table(spark, table_path(root, "line_info"))
+    )
+
+
+def unit_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    return an.unit_cycle_time(analysis(spark, root).segmented)
+
+
+def route_deviations(spark: SparkSession, root: str) -> DataFrame:
+    return an.route_deviations(analysis(spark, root).segmented)
+
+
+def attempts_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return an.attempts_histogram(analysis(spark, root).episodes("retry"))
+
+
+def hourly_station_load(spark: SparkSession, root: str) -> DataFrame:
+    return an.hourly_station_load(normalize(raw_log(spark, root)))
+
+
+def approx_units(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_units(normalize(raw_log(spark, root)))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_duration_quantiles(normalize(raw_log(spark, root)))
+
+
+def sampled_unit_histories(spark: SparkSession, root: str) -> DataFrame:
+    return an.sampled_unit_histories(analysis(spark, root).segmented)
+
+
+def multi_window_rates(spark: SparkSession, root: str) -> DataFrame:
+    return an.multi_window_rates(window_reports(spark, root))
+
+
+def reproduction_predictor(spark: SparkSession, root: str) -> DataFrame:
+    return an.reproduction_predictor(analysis(spark, root).episode_frame("retry"))
+
+
+def skip_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    a = analysis(spark, root)
+    both = a.summary("retry").withColumn("grain", F.lit("retry")).unionByName(
+        a.summary("retest").withColumn("grain", F.lit("retest"))
+    )
+    return an.skip_recommendation(both)
