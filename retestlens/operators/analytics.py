@@ -170,10 +170,16 @@ def hourly_station_load(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_units(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Distinct units per (day, model, station) estimated with HyperLogLog++; exact attempt counts."""
+def approx_units(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct units per (day, model, station) from a mergeable HLL sketch; exact attempt counts.
+
+    The sketch keeps small groups as a list of 26-bit hashes, so they are
+    counted almost exactly, and with 2^14 buckets large groups stay within
+    about 1% (a 5% miss would be six standard errors). Sketches merge
+    map-side, so a group's units are never gathered in one place.
+    """
     return events.groupBy(utc_date("inspected_at").alias("day"), "model", "station").agg(
-        F.approx_count_distinct("unit_id", relative_error).alias("units"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("unit_id", lg_k)).alias("units"),
         F.count(F.lit(1)).alias("attempts"),
     )
 
@@ -213,7 +219,7 @@ def multi_window_rates(window_report: DataFrame) -> DataFrame:
 
 
 def reproduction_predictor(
-    retry_frame: DataFrame, split_at: str = "2025-08-01 00:00:00", prior_weight: float = 5.0
+    retry_frame: DataFrame, split_at: str = "2025-08-01 00:00:00", prior_weight: float = 50.0
 ) -> DataFrame:
     """Predict from a first failure whether its retry group will reproduce it.
 
