@@ -309,7 +309,7 @@ def skip_recommendation(
     )
 
 
-# Reference SQL (DuckDB) for the analyses with exact results.
+# Check SQL (DuckDB) for the analyses with exact results.
 def _episodes_sql(select: str) -> str:
     from retestlens.operators.episodes import episode_sql
 

@@ -77,7 +77,7 @@ def unknown_codes(raw: DataFrame, line_info: DataFrame, error_codes: DataFrame)
     """Line codes missing from line_info and error codes missing from error_code_info.
 
     Values are counted first, so the anti-joins compare one row per value
-    against the reference tables, which are small and fixed and are broadcast.
+    against the lookup tables, which are small and fixed and are broadcast.
     """
     lines = (
         raw.where(F.col("line").isNotNull())
@@ -177,7 +177,7 @@ def audit_trail(segmented: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the diagnostics.
+# Check SQL (DuckDB) for the diagnostics.
 def _events_sql(select: str) -> str:
     from retestlens.operators.normalize import NORMALIZED_EVENTS_CTE
     from retestlens.operators.route import ROUTE_CTES

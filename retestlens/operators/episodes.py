@@ -128,7 +128,7 @@ def fixture_changed_episodes(segmented: DataFrame) -> DataFrame:
     return agg.where(F.size("fixtures") > 1).select(*key, alarm.alias("alarm"), "fixtures")
 
 
-# Reference SQL (DuckDB) for episodes, with ordered aggregates; extends the segmentation CTEs.
+# Check SQL (DuckDB) for episodes, with ordered aggregates; extends the segmentation CTEs.
 _FIRST_ORDER_SQL = "ORDER BY inspected_at, " + ", ".join(f"{c} NULLS FIRST" for c in ORDER_AFTER_TIME)
 
 

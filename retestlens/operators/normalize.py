@@ -81,7 +81,7 @@ def row_count(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
     )
 
 
-# Reference SQL (DuckDB) for the typed, windowed log; tables are registered as views by name.
+# Check SQL (DuckDB) for the typed, windowed log; tables are registered as views by name.
 NORMALIZED_EVENTS_CTE = """
 events AS (
     SELECT dt, ts AS inspected_at, CAST(epoch(ts) AS BIGINT) AS epoch_s, unit_id, model, line, reader_ip, jig,

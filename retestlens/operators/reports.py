@@ -109,7 +109,7 @@ def ranked_report(rep: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the summaries and reports; extends the episode CTEs.
+# Check SQL (DuckDB) for the summaries and reports; extends the episode CTEs.
 def _ratio_sql(num: str, den: str) -> str:
     """Half-up rounding of the double quotient to 2 places, as Spark rounds it; 0 when undefined."""
     return f"coalesce(CAST(round(CAST({num} / NULLIF({den}, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE), 0.0)"

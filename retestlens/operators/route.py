@@ -253,7 +253,7 @@ def route_listing(route: DataFrame, modal: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for route learning, written with windows over rows; extends the events CTE.
+# Check SQL (DuckDB) for route learning, written with windows over rows; extends the events CTE.
 ROUTE_CTES = """
 model_volume AS (
     SELECT model, count(*)::BIGINT AS attempts FROM events WHERE station = 'TOP42' GROUP BY model

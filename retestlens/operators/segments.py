@@ -343,7 +343,7 @@ def retry_groups(segmented: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for segmentation, written with windows over whole units; extends the route CTEs.
+# Check SQL (DuckDB) for segmentation, written with windows over whole units; extends the route CTEs.
 _ORDER_SQL = "inspected_at, " + ", ".join(f"{c} NULLS FIRST" for c in ORDER_AFTER_TIME)
 SEGMENT_CTES = f"""
 routed_steps AS (

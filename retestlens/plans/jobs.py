@@ -55,7 +55,7 @@ def report_job(
 def scoped_events(raw: DataFrame, line_info: DataFrame, windows: DataFrame) -> DataFrame:
     """Usable rows tagged with every window whose site owns their line and whose period holds them.
 
-    The reference tables are small and fixed and are broadcast; a row belongs
+    The lookup tables are small and fixed and are broadcast; a row belongs
     to as many windows as cover it. NULL or unknown lines belong to no site.
     """
     events = accepted(typed_projection(raw))
@@ -119,7 +119,7 @@ def site_retest_reports(
     return a.report("retest").select("site", *REPORT_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the job outputs: both reports stacked.
+# Check SQL (DuckDB) for the job outputs: both reports stacked.
 def _stacked(retry_sql: str, retest_sql: str) -> str:
     return f"SELECT 'retry' AS grain, * FROM ({retry_sql})\nUNION ALL\nSELECT 'retest' AS grain, * FROM ({retest_sql})"
 

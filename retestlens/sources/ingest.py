@@ -57,7 +57,7 @@ def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table).select(*RAW_COLUMNS)
 
 
-# Reference SQL (DuckDB) for ingestion.
+# Check SQL (DuckDB) for ingestion.
 _RAW_TS_SQL = "CASE WHEN regexp_full_match(inspected_at, '[0-9]{14}') THEN try_strptime(inspected_at, '%Y%m%d%H%M%S') END"
 
 REJECTED_ROWS_SQL = f"""SELECT reason, {", ".join(RAW_COLUMNS)} FROM (

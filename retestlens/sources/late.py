@@ -44,7 +44,7 @@ def merge_late_into_table(spark: SparkSession, table: str, late: DataFrame) -> N
     write_partitioned(new, table, mode="append")
 
 
-# Reference SQL (DuckDB) for the merged log: set difference treats NULLs as equal.
+# Check SQL (DuckDB) for the merged log: set difference treats NULLs as equal.
 _COLS = ", ".join(RAW_COLUMNS)
 MERGED_LOG_CTE = f"""
 merged_log AS (

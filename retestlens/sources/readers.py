@@ -1,4 +1,4 @@
-"""Readers for the inspection log and its reference tables.
+"""Readers for the inspection log and its lookup tables.
 
 Every reader takes a path or URI; any Hadoop file system the session can reach
 works. The raw log is always read under the explicit 13-column schema so that a
@@ -31,7 +31,7 @@ def read_late_attempts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a reference table (line_info, report_windows, error_code_info) as stored."""
+    """Read a lookup table (line_info, report_windows, error_code_info) as stored."""
     return spark.read.parquet(path)
 
 
@@ -59,5 +59,5 @@ def pruned_load(
     return df
 
 
-# Reference SQL (DuckDB) for the pruned load with default parameters.
+# Check SQL (DuckDB) for the pruned load with default parameters.
 PRUNED_LOAD_SQL = "SELECT * FROM inspection_log WHERE dt BETWEEN 20250705 AND 20250810"

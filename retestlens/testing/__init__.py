@@ -1 +1 @@
-"""Helpers to compare query results with reference SQL results."""
+"""Helpers to compare query results with check SQL results."""
