@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retestlens.functions.columns import epoch_seconds, is_blank, parse_duration, parse_time, utc_epoch
@@ -16,13 +16,14 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``inspected_at`` becomes a timestamp (NULL when it is not strict
     ``yyyyMMddHHmmss``), ``epoch_s`` the same instant in seconds, ``result`` is
     upper-cased without trimming and ``duration`` becomes a double. Columns in
-    ``keep`` are carried along unchanged.
+    ``keep`` are carried along unchanged. The text is parsed once, into epoch
+    seconds, and the timestamp is derived from those.
     """
-    ts = parse_time("inspected_at")
+    epoch = epoch_seconds(parse_time("inspected_at"))
     return raw.select(
         "dt",
-        ts.alias("inspected_at"),
-        epoch_seconds(ts).alias("epoch_s"),
+        F.timestamp_seconds(epoch).alias("inspected_at"),
+        epoch.alias("epoch_s"),
         "unit_id",
         "model",
         "line",
@@ -40,7 +41,23 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def accepted(typed: DataFrame) -> DataFrame:
     """Keep rows with a parsed time and a unit id that is not blank."""
-    return typed.where(F.col("inspected_at").isNotNull() & ~is_blank("unit_id"))
+    return typed.where(F.col("epoch_s").isNotNull() & ~is_blank("unit_id"))
+
+
+def _compact(when: str) -> str:
+    return when.replace("-", "").replace(" ", "").replace(":", "")
+
+
+def window_prefilter(start: str, end: str) -> Column:
+    """A cheap necessary condition on the raw text for an attempt to lie in [start, end].
+
+    For 14-digit texts, text order is time order, so a string range excludes
+    every row outside the window without parsing it, and Parquet can skip row
+    groups by their min/max statistics. The exact test still follows on the
+    parsed time.
+    """
+    c = F.col("inspected_at")
+    return (F.length(c) == 14) & c.between(_compact(start), _compact(end))
 
 
 def time_range(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -57,10 +74,10 @@ def normalize(raw: DataFrame, start: str | None = DEFAULT_START, end: str | None
 
     Repeated rows are kept. With ``start`` and ``end`` both None no window is applied.
     """
-    events = accepted(typed_projection(raw))
-    if start is not None and end is not None:
-        events = time_range(events, start, end)
-    return events.select(*EVENT_COLUMNS)
+    if start is None or end is None:
+        return accepted(typed_projection(raw)).select(*EVENT_COLUMNS)
+    pre = raw.where(window_prefilter(start, end) & ~is_blank("unit_id"))
+    return time_range(typed_projection(pre), start, end).select(*EVENT_COLUMNS)
 
 
 def row_count(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -71,7 +88,7 @@ def row_count(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
     """
     typed = typed_projection(raw)
     keep = (
-        F.col("inspected_at").isNotNull()
+        F.col("epoch_s").isNotNull()
         & ~is_blank("unit_id")
         & F.col("epoch_s").between(utc_epoch(start), utc_epoch(end))
     )

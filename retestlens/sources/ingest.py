@@ -28,7 +28,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """Usable rows, typed; no time window."""
     typed = typed_projection(raw)
-    return typed.where(F.col("inspected_at").isNotNull() & ~is_blank("unit_id")).select(*EVENT_COLUMNS)
+    return typed.where(F.col("epoch_s").isNotNull() & ~is_blank("unit_id")).select(*EVENT_COLUMNS)
 
 
 def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
