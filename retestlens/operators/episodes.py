@@ -10,8 +10,9 @@ PASS and f the FAIL results among them:
 * anything else (a lone FAIL, FAIL with ABORT, all NULL) is ``dropped``.
 
 Episodes are built with one grouping whose aggregates are all decomposable
-(counts, sums, min/max and ``min_by`` on the time order), so Spark combines
-them map-side and a hot unit's thousands of attempts never meet in one task.
+(counts, sums, min/max, and the minimum of the attempt's time-order key), so
+Spark combines them map-side and a hot unit's thousands of attempts never
+meet in one task; retest episodes are rolled up from the retry groups.
 Model is deliberately not part of the episode key: a serial reused by two
 models forms one episode, credited to the model of its first attempt.
 """
@@ -42,40 +43,68 @@ def alarm_class(n, p, f):
     )
 
 
-def episode_frame(segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = ()) -> DataFrame:
-    """One row per episode at ``grain``, dropped episodes included (alarm NULL)."""
-    key = (*scope, *GRAIN_KEYS[grain])
-    order = F.struct(*[F.col(c) for c in ORDER])
-    first = F.min_by(F.struct(*FIRST_ATTEMPT_COLUMNS), order)
-    agg = segmented.groupBy(*key).agg(
+def retry_partials(segmented: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per retry group: the first attempt (with its order key) and the decomposable counts.
+
+    Retest episodes are unions of retry groups, so they are rolled up from
+    these rows instead of re-reading the attempts; queries that need both
+    grains share one pass over the segmented history.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in ORDER], *[F.col(c).alias(f"_{c}") for c in FIRST_ATTEMPT_COLUMNS]))
+    return segmented.groupBy(*scope, *RETRY_KEY).agg(
         first.alias("_first"),
-        F.count("result").alias("attempts"),
+        F.count("result").alias("_n"),
         F.count_if(F.col("result") == "PASS").alias("_p"),
         F.count_if(F.col("result") == "FAIL").alias("_f"),
-        F.coalesce(F.sum("duration"), F.lit(0.0)).alias("duration"),
-        (F.min("fixture") != F.max("fixture")).alias("fixture_changed"),
+        F.sum("duration").alias("_d"),
+        F.min("fixture").alias("_fx_lo"),
+        F.max("fixture").alias("_fx_hi"),
+    )
+
+
+def _roll_up(partials: DataFrame, key: Sequence[str]) -> DataFrame:
+    return partials.groupBy(*key).agg(
+        F.min("_first").alias("_first"),
+        F.sum("_n").alias("_n"),
+        F.sum("_p").alias("_p"),
+        F.sum("_f").alias("_f"),
+        F.sum("_d").alias("_d"),
+        F.min("_fx_lo").alias("_fx_lo"),
+        F.max("_fx_hi").alias("_fx_hi"),
     )
-    alarm = alarm_class(F.col("attempts"), F.col("_p"), F.col("_f"))
+
+
+def episode_frame(
+    segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = (), partials: DataFrame | None = None
+) -> DataFrame:
+    """One row per episode at ``grain``, dropped episodes included (alarm NULL)."""
+    key = (*scope, *GRAIN_KEYS[grain])
+    parts = partials if partials is not None else retry_partials(segmented, scope)
+    agg = parts if grain == "retry" else _roll_up(parts, key)
+    n = F.col("_n")
+    alarm = alarm_class(n, F.col("_p"), F.col("_f"))
     return agg.select(
         *key,
-        F.col("_first.model").alias("model"),
-        F.col("_first.inspected_at").alias("first_at"),
-        F.col("_first.test_name").alias("test_name"),
-        F.when(alarm == "none", F.col("station")).otherwise(F.col("_first.fail_item")).alias("first_fail_item"),
+        F.col("_first._model").alias("model"),
+        F.col("_first._inspected_at").alias("first_at"),
+        F.col("_first._test_name").alias("test_name"),
+        F.when(alarm == "none", F.col("station")).otherwise(F.col("_first._fail_item")).alias("first_fail_item"),
         alarm.alias("alarm"),
-        "attempts",
-        "duration",
-        "fixture_changed",
-        F.col("_first.fixture").alias("first_fixture"),
-        F.col("_first.line").alias("first_line"),
-        F.col("_first.result").alias("first_result"),
+        n.cast("long").alias("attempts"),
+        F.coalesce(F.col("_d"), F.lit(0.0)).alias("duration"),
+        (F.col("_fx_lo") != F.col("_fx_hi")).alias("fixture_changed"),
+        F.col("_first._fixture").alias("first_fixture"),
+        F.col("_first._line").alias("first_line"),
+        F.col("_first._result").alias("first_result"),
     )
 
 
-def episodes(segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = ()) -> DataFrame:
+def episodes(
+    segmented: DataFrame, grain: str = "retry", scope: Sequence[str] = (), partials: DataFrame | None = None
+) -> DataFrame:
     """Classified episodes at ``grain`` in the published column order; dropped ones left out."""
     key = (*scope, *GRAIN_KEYS[grain])
-    return episode_frame(segmented, grain, scope).where(F.col("alarm").isNotNull()).select(
+    return episode_frame(segmented, grain, scope, partials).where(F.col("alarm").isNotNull()).select(
         *key,
         "model",
         "first_at",
@@ -100,10 +129,11 @@ def retest_episodes(segmented: DataFrame) -> DataFrame:
 
 def episode_class_counts(segmented: DataFrame) -> DataFrame:
     """Episodes and attempts per (grain, class), dropped episodes counted as 'dropped'."""
+    partials = retry_partials(segmented)
     parts = []
     for grain in ("retry", "retest"):
         parts.append(
-            episode_frame(segmented, grain)
+            episode_frame(segmented, grain, partials=partials)
             .groupBy(F.coalesce("alarm", F.lit("dropped")).alias("alarm"))
             .agg(F.count(F.lit(1)).alias("episodes"), F.sum("attempts").alias("attempts"))
             .select(F.lit(grain).alias("grain"), "alarm", "episodes", "attempts")

@@ -22,12 +22,13 @@ from retestlens.sources.sinks import write_report_pair
 def both_reports(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, **params) -> DataFrame:
     """Retry and retest reports of one raw log, stacked with a ``grain`` column.
 
-    The segmented history both reports read is cut from its lineage (in the
-    shared checkpoint folder when one is configured), so it is computed once
-    and a lost executor recomputes from there, not from the raw log.
+    Both reports are built from the retry-group aggregates, which are cut from
+    their lineage (in the shared checkpoint folder when one is configured):
+    they are computed once, and a lost executor recomputes from there, not
+    from the raw log.
     """
     a = Analysis(raw, start, end, **params)
-    a.segmented = cut_lineage(a.segmented)
+    a.partials = cut_lineage(a.partials)
     return a.both_reports()
 
 

@@ -115,12 +115,17 @@ class Analysis:
     def segmented(self) -> DataFrame:
         return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units, self.scope)
 
+    @cached_property
+    def partials(self) -> DataFrame:
+        """Retry-group aggregates both episode grains are built from."""
+        return ep.retry_partials(self.segmented, self.scope)
+
     def episode_frame(self, grain: str = "retry") -> DataFrame:
         """Every episode, dropped ones included, with first-attempt fixture, line and result."""
-        return ep.episode_frame(self.segmented, grain, self.scope)
+        return ep.episode_frame(self.segmented, grain, self.scope, self.partials)
 
     def episodes(self, grain: str = "retry") -> DataFrame:
-        return ep.episodes(self.segmented, grain, self.scope)
+        return ep.episodes(self.segmented, grain, self.scope, self.partials)
 
     def summary(self, grain: str = "retry", null_item: str | None = None) -> DataFrame:
         return rp.alarm_summary(self.episodes(grain), null_item, self.scope)
