@@ -96,14 +96,19 @@ def _session_pass(df: DataFrame, part: Sequence[str], gap_seconds: int) -> DataF
     return (
         df.withColumn("_lag_step", F.lag("step").over(w))
         .withColumn("_lag_epoch", F.lag("epoch_s").over(w))
+        .withColumn("_seq", F.row_number().over(w))
         .withColumn("_opens_session", F.when(opens, 1).otherwise(0))
         .withColumn("_session_local", F.sum("_opens_session").over(w_time))
     )
 
 
 def _retry_pass(df: DataFrame, part: Sequence[str], retry_code: str) -> DataFrame:
-    """Per-visit lag of the error code and running retry-group count (local to ``part``)."""
-    w = Window.partitionBy(*part).orderBy(*_order(ORDER))
+    """Per-visit lag of the error code and running retry-group count (local to ``part``).
+
+    Identical attempts are ordered as in the unit pass (``_seq``), so a copy
+    that came second in its unit also comes second in its visit.
+    """
+    w = Window.partitionBy(*part).orderBy(*_order(ORDER), "_seq")
     w_time = Window.partitionBy(*part).orderBy("epoch_s")
     return (
         df.withColumn("_lag_err", F.lag("error_code").over(w))
@@ -354,7 +359,8 @@ routed_steps AS (
 attempt_gaps AS (
     SELECT *,
            CAST(coalesce(lag(step) OVER unit_w, 0) AS INTEGER) AS unit_prev_step,
-           epoch_s - lag(epoch_s) OVER unit_w AS gap_s
+           epoch_s - lag(epoch_s) OVER unit_w AS gap_s,
+           row_number() OVER unit_w AS unit_row
     FROM routed_steps
     WINDOW unit_w AS (PARTITION BY model, unit_id ORDER BY {_ORDER_SQL})
 ),
@@ -371,7 +377,7 @@ visit_rows AS (
            lag(step) OVER visit_w AS prev_step,
            row_number() OVER visit_w AS visit_row
     FROM retest_sessions
-    WINDOW visit_w AS (PARTITION BY model, unit_id, step, station, session_id ORDER BY {_ORDER_SQL})
+    WINDOW visit_w AS (PARTITION BY model, unit_id, step, station, session_id ORDER BY {_ORDER_SQL}, unit_row)
 ),
 retry_groups AS (
     SELECT *,
