@@ -44,7 +44,10 @@ def accepted(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("epoch_s").isNotNull() & ~is_blank("unit_id"))
 
 
-def _compact(when: str) -> str:
+def _compact(when) -> str:
+    """``yyyyMMddHHmmss`` text of a ``yyyy-MM-dd HH:mm:ss`` text or a datetime."""
+    if not isinstance(when, str):
+        when = when.strftime("%Y-%m-%d %H:%M:%S")
     return when.replace("-", "").replace(" ", "").replace(":", "")
 
 
