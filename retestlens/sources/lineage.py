@@ -28,10 +28,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def shared_work_folder(spark, name: str) -> str:
-    """A new folder name under the shared checkpoint folder, for a job's outputs."""
+    """A new folder name under the shared checkpoint folder, for a job's outputs.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``), since
+    every executor has to reach it. Only a local-mode session without one gets
+    a new temporary folder, which its single machine can always reach.
+    """
     from retestlens.sources.sinks import fresh_folder
 
     folder = checkpoint_dir(spark)
     if folder is None:
-        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retestlens-"))
+        folder = sc.getCheckpointDir()
     return fresh_folder(folder, name)
