@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -33,8 +32,16 @@ def export_single_csv(report: DataFrame, uri: str, order: Sequence[Column]) -> s
     A report has one row per defect item, not per attempt, so one task can hold it.
     """
     report.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(uri)
-    files = [f for f in os.listdir(uri) if f.startswith("part-") and f.endswith(".csv")]
-    return os.path.join(uri, files[0]) if len(files) == 1 else uri
+    files = [f for f in list_files(report.sparkSession, uri) if f.rsplit("/", 1)[-1].startswith("part-")]
+    return files[0] if len(files) == 1 else uri
+
+
+def list_files(spark, uri: str) -> list[str]:
+    """Paths of the files directly under ``uri``, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.listStatus(path) if st.isFile()]
 
 
 def write_partitioned(df: DataFrame, uri: str, mode: str = "overwrite") -> None:

@@ -101,7 +101,8 @@ def test_single_file_export_is_one_sorted_file(spark, work):
     order = [F.desc_nulls_last("model"), F.desc_nulls_last("test_name"), F.desc_nulls_last("reproduction_rate")]
     path = export_single_csv(rep, f"{work}/export", order)
     parts = glob.glob(f"{work}/export/part-*.csv")
-    assert len(parts) == 1 and path == parts[0]
+    assert len(parts) == 1 and path.replace("file:", "") == parts[0]
+    path = parts[0]
     lines = open(path).read().splitlines()
     assert lines[0].split(",") == list(REPORT_COLUMNS)
     assert len(lines) - 1 == rep.count()
