@@ -31,10 +31,25 @@ def reclassify_touched_units(
     batch_id: int,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    lookback_days: int | None = None,
 ) -> None:
-    """Re-segment the units present in ``batch`` from the log table and store their episodes as version ``batch_id``."""
+    """Re-segment the units present in ``batch`` from the log table and store their episodes as version ``batch_id``.
+
+    By default a unit's whole stored history is re-read (exact). With
+    ``lookback_days`` only load dates that many days before the batch's
+    earliest one are read, which prunes the table's ``dt`` partitions; a unit
+    whose history is longer then has its older sessions left out.
+    """
     touched = rejection_reason(batch).where(F.col("reason").isNull()).select("unit_id").distinct()
-    history = time_range(read_ingested(spark, table).join(touched, "unit_id", "left_semi"), start, end)
+    log = read_ingested(spark, table)
+    if lookback_days is not None:
+        first_day = batch.agg(F.min(F.to_date(F.col("dt").cast("string"), "yyyyMMdd"))).first()[0]
+        if first_day is not None:
+            from datetime import timedelta
+
+            floor = int((first_day - timedelta(days=lookback_days)).strftime("%Y%m%d"))
+            log = log.where(F.col("dt") >= floor)
+    history = time_range(log.join(touched, "unit_id", "left_semi"), start, end)
     episodes = Analysis(None, events=history, route=route).episodes("retry")
     episodes.write.mode("overwrite").parquet(f"{episodes_out.rstrip('/')}/version={batch_id}")
 
@@ -48,12 +63,13 @@ def stream_retry_episodes(
     route: DataFrame,
     checkpoint: str,
     available_now: bool = True,
+    lookback_days: int | None = None,
 ) -> StreamingQuery:
     """Ingest arriving files and keep every touched unit's retry episodes current."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(spark, batch, table, quarantine, batch_id)
-        reclassify_touched_units(spark, batch, table, route, episodes_out, batch_id)
+        reclassify_touched_units(spark, batch, table, route, episodes_out, batch_id, lookback_days=lookback_days)
 
     writer = raw_file_stream(spark, landing).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

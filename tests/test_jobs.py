@@ -124,3 +124,16 @@ def test_pruned_load_reads_only_the_range(spark, work):
 def test_event_columns_of_ingested_table(spark, work):
     ingest.ingest_log(spark, table_path(SMALL, "inspection_log"), f"{work}/log", f"{work}/q")
     assert ingest.read_log_table(spark, f"{work}/log").columns == list(EVENT_COLUMNS)
+
+
+def test_window_reports_are_written_one_folder_per_window(spark, work):
+    raw = read_raw_log(spark, table_path(SMALL, "inspection_log"))
+    lines = read_table(spark, table_path(SMALL, "line_info"))
+    windows = read_table(spark, table_path(SMALL, "report_windows"))
+    report = jobs.window_reports(raw, lines, windows)
+    jobs.write_window_reports(report, windows, f"{work}/windows")
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{work}/windows/report=*"))
+    with_rows = {r["window_id"] for r in report.select("window_id").distinct().collect()}
+    assert len(folders) == len(with_rows)
+    assert all(f.startswith("report=retry_") for f in folders)
+    assert "report=retry_north_2025-07-07_2025-08-09_1" in folders or 1 not in with_rows
