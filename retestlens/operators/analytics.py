@@ -422,3 +422,57 @@ HOURLY_STATION_LOAD_SQL = _events_sql(
        count(DISTINCT concat_ws('_', reader_ip, jig))::BIGINT AS fixtures
 FROM events GROUP BY 1, 2"""
 )
+
+
+def fixture_weekly_false_alarms(retry_frame: DataFrame) -> DataFrame:
+    """True and false alarms per (station, fixture, week of the first attempt), with the false share.
+
+    A fixture whose false share climbs week over week is failing good units;
+    the week starts on Monday (UTC).
+    """
+    week = F.date_trunc("week", F.to_timestamp(utc_date("first_at"))).cast("date")
+    return (
+        _alarms(retry_frame)
+        .groupBy("station", F.col("first_fixture").alias("fixture"), week.alias("week"))
+        .agg(
+            F.count_if(F.col("alarm") == "true").alias("true_alarms"),
+            F.count_if(F.col("alarm") == "false").alias("false_alarms"),
+        )
+        .withColumn("false_share", F.col("false_alarms") / (F.col("true_alarms") + F.col("false_alarms")))
+    )
+
+
+def golden_unit_stability(events: DataFrame, threshold: int = 50) -> DataFrame:
+    """Daily results of reference units at each station: attempts, pass share, mean and spread of test time.
+
+    Reference (golden sample) units are those with more than ``threshold``
+    attempts in the log; their results should not move from day to day, so a
+    drift points at the rig, not at the product. Both sides are aggregated
+    (map-side) before the units are matched, so a unit tested all day long
+    reaches the join as a few rows per day.
+    """
+    busy = events.groupBy("model", "unit_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
+    daily = events.groupBy("model", "unit_id", "station", utc_date("inspected_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        (F.count_if(F.col("result") == "PASS") / F.count(F.lit(1))).alias("pass_share"),
+        F.avg("duration").alias("mean_duration"),
+        F.stddev_samp("duration").alias("sd_duration"),
+    )
+    return daily.join(busy.select("model", "unit_id"), ["model", "unit_id"], "left_semi")
+
+
+FIXTURE_WEEKLY_FALSE_ALARMS_SQL = _episodes_sql(
+    """SELECT station, first_fixture AS fixture, CAST(date_trunc('week', CAST(first_at AS DATE)) AS DATE) AS week,
+       count(*) FILTER (WHERE alarm = 'true')::BIGINT AS true_alarms,
+       count(*) FILTER (WHERE alarm = 'false')::BIGINT AS false_alarms,
+       count(*) FILTER (WHERE alarm = 'false') / count(*) AS false_share
+FROM retry_episodes WHERE alarm IN ('true', 'false') GROUP BY 1, 2, 3"""
+)
+GOLDEN_UNIT_STABILITY_SQL = _events_sql(
+    """SELECT model, unit_id, station, CAST(inspected_at AS DATE) AS day, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE result = 'PASS') / count(*) AS pass_share,
+       avg(duration) AS mean_duration, stddev_samp(duration) AS sd_duration
+FROM events
+WHERE (model, unit_id) IN (SELECT (model, unit_id) FROM events GROUP BY model, unit_id HAVING count(*) > 50)
+GROUP BY 1, 2, 3, 4"""
+)

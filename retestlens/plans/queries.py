@@ -347,3 +347,11 @@ def skip_recommendation(spark: SparkSession, root: str) -> DataFrame:
         a.summary("retest").withColumn("grain", F.lit("retest"))
     )
     return an.skip_recommendation(both)
+
+
+def fixture_weekly_false_alarms(spark: SparkSession, root: str) -> DataFrame:
+    return an.fixture_weekly_false_alarms(analysis(spark, root).episode_frame("retry"))
+
+
+def golden_unit_stability(spark: SparkSession, root: str) -> DataFrame:
+    return an.golden_unit_stability(normalize(raw_log(spark, root)))
