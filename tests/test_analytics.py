@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retestlens.functions.columns import utc_date
 from retestlens.operators import analytics as an
-from retestlens.operators.normalize import normalize
 from retestlens.plans import queries as q
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.readers import read_raw_log, table_path
