@@ -232,8 +232,12 @@ class RouteModel:
         return clean_unit_passes(self.unit_stations, self.modal, self.scope)
 
     def materialized(self) -> "RouteModel":
-        """Fetch the tally once (size checked) and rebuild the small tables from it."""
-        tally, _ = materialize_small(self.tally, self.MAX_TALLY_ROWS)
+        """Fetch the tally once (size checked) and rebuild the small tables from it.
+
+        ``tally_is_small`` records whether the bound held; when it did, every
+        table derived from the tally, the route included, is bounded too.
+        """
+        tally, self.tally_is_small = materialize_small(self.tally, self.MAX_TALLY_ROWS)
         self._from_tally(tally)
         return self
 

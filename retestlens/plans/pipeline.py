@@ -27,7 +27,6 @@ from retestlens.operators.params import (
     VOLUME_STATION,
 )
 from retestlens.operators.route import RouteModel
-from retestlens.operators.bounded import materialize_small
 from retestlens.operators.profile import LogProfile, profile_log
 from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot_units, routed_steps, segment_frame
 from retestlens.sources.schema import REPORT_COLUMNS
@@ -65,9 +64,6 @@ class Analysis:
         self.given_route = route
         self.scope = tuple(scope)
 
-    # A learned route has one row per (top model, position); far below this bound.
-    MAX_ROUTE_ROWS = 100_000
-
     @cached_property
     def learned(self) -> RouteModel:
         """Route learning as one lazy plan (no job runs until it is used)."""
@@ -82,7 +78,11 @@ class Analysis:
 
     @cached_property
     def route(self) -> DataFrame:
-        """The route in use: the supplied one, or the learned one fetched once as a literal table."""
+        """The route in use: the supplied one, or the one learned from the fetched tally.
+
+        The learned route is derived from a literal, size-checked tally, so it
+        is a small plan that is broadcast into every query that uses it.
+        """
         if self.given_route is not None:
             self._route_is_small = False
             return self.given_route
@@ -95,8 +95,8 @@ class Analysis:
             activity=self.profile.activity,
             scope=self.scope,
         ).materialized()
-        route, self._route_is_small = materialize_small(model.route, self.MAX_ROUTE_ROWS)
-        return route
+        self._route_is_small = model.tally_is_small
+        return model.route
 
     @cached_property
     def routed(self) -> DataFrame:
