@@ -26,3 +26,18 @@ def test_hot_list_is_bounded(spark):
     raw = raw_log(spark, data_dir("sf0.001"))
     a = Analysis(raw, hot_unit_rows=1, max_hot_units=7)
     assert len(a.hot_units) <= 7
+
+
+def test_results_hold_when_small_tables_exceed_their_bounds(spark, monkeypatch):
+    from retestlens.operators import profile
+    from retestlens.operators.route import RouteModel
+
+    raw = raw_log(spark, data_dir("sf0.001"))
+    expected = spark_rows(Analysis(raw).report("retry"))
+    # Force both fetch bounds to fail so the lazy, size-agnostic plans are used instead.
+    monkeypatch.setattr(profile, "MAX_ACTIVITY_ROWS", 1)
+    monkeypatch.setattr(RouteModel, "MAX_TALLY_ROWS", 1)
+    lazy = Analysis(raw)
+    assert lazy.profile.hot_units == []
+    assert spark_rows(lazy.report("retry")) == expected
+    assert lazy._route_is_small is False
