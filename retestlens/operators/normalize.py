@@ -16,14 +16,20 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``inspected_at`` becomes a timestamp (NULL when it is not strict
     ``yyyyMMddHHmmss``), ``epoch_s`` the same instant in seconds, ``result`` is
     upper-cased without trimming and ``duration`` becomes a double. Columns in
-    ``keep`` are carried along unchanged. The text is parsed once, into epoch
-    seconds, and the timestamp is derived from those.
+    ``keep`` are carried along unchanged.
+
+    The time text is parsed exactly once per row. The parsed seconds come out
+    of a one-element ``explode``: a filter on them (the time window, the
+    validity check) cannot be pushed below a generator, so it tests the parsed
+    value instead of parsing the text a second time, and the timestamp is
+    derived from the same seconds. Other columns pass through the generator
+    and are still pruned at the scan.
     """
-    epoch = epoch_seconds(parse_time("inspected_at"))
-    return raw.select(
+    parsed = raw.select("*", F.explode(F.array(epoch_seconds(parse_time("inspected_at")))).alias("epoch_s"))
+    return parsed.select(
         "dt",
-        F.timestamp_seconds(epoch).alias("inspected_at"),
-        epoch.alias("epoch_s"),
+        F.timestamp_seconds("epoch_s").alias("inspected_at"),
+        "epoch_s",
         "unit_id",
         "model",
         "line",
