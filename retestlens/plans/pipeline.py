@@ -27,6 +27,7 @@ from retestlens.operators.params import (
     VOLUME_STATION,
 )
 from retestlens.operators.route import RouteModel
+from retestlens.operators.bounded import materialize_small
 from retestlens.operators.profile import LogProfile, profile_log
 from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot_units, routed_steps, segment_frame
 from retestlens.sources.schema import REPORT_COLUMNS
@@ -78,11 +79,7 @@ class Analysis:
 
     @cached_property
     def route(self) -> DataFrame:
-        """The route in use: the supplied one, or the one learned from the fetched tally.
-
-        The learned route is derived from a literal, size-checked tally, so it
-        is a small plan that is broadcast into every query that uses it.
-        """
+        """The route in use: the supplied one, or the learned one fetched once as a literal table."""
         if self.given_route is not None:
             self._route_is_small = False
             return self.given_route
@@ -95,8 +92,13 @@ class Analysis:
             activity=self.profile.activity,
             scope=self.scope,
         ).materialized()
-        self._route_is_small = model.tally_is_small
-        return model.route
+        if not model.tally_is_small:
+            self._route_is_small = False
+            return model.route
+        # Derived from a bounded tally, the route is bounded too; fetching it keeps its
+        # small plan out of every query that joins it.
+        route, self._route_is_small = materialize_small(model.route, RouteModel.MAX_TALLY_ROWS)
+        return route
 
     @cached_property
     def routed(self) -> DataFrame:
