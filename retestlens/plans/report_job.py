@@ -1,9 +1,10 @@
 """Command line for the report job.
 
-    spark-submit -m retestlens.plans.report_job --source LOG --output ROOT \\
+    python -m retestlens.plans.report_job --source LOG --output ROOT \\
         [--site north] [--start "2025-07-07 07:00:00"] [--end "2025-08-09 07:00:00"]
 
-or ``python -m retestlens.plans.report_job ...`` with a local session.
+or ``spark-submit --py-files retestlens.zip retestlens/plans/report_job.py ...``
+on a cluster.
 """
 
 from __future__ import annotations
