@@ -137,3 +137,15 @@ def test_window_reports_are_written_one_folder_per_window(spark, work):
     assert len(folders) == len(with_rows)
     assert all(f.startswith("report=retry_") for f in folders)
     assert "report=retry_north_2025-07-07_2025-08-09_1" in folders or 1 not in with_rows
+
+
+def test_report_job_cuts_lineage_before_the_reports(spark):
+    from retestlens.sources.lineage import checkpoint_dir, cut_lineage
+
+    assert checkpoint_dir(spark) is not None
+    raw = read_raw_log(spark, table_path(SMALL, "inspection_log"))
+    a = Analysis(raw)
+    cut = cut_lineage(a.partials)
+    plan = cut._jdf.queryExecution().analyzed().toString()
+    assert "Relation" not in plan or "parquet" not in plan.lower()
+    assert spark_rows(cut) == spark_rows(a.partials)
