@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(spark) -> str | None:
-    """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session, else the context's, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set on the context if it was not.
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor only recomputes from there.
-
-    Uses a reliable checkpoint (never a local one). Without a configured
-    ``spark.checkpoint.dir`` the frame is returned unchanged and lost work is
-    recomputed from its lineage.
+    It is ``spark.checkpoint.dir`` of the session, else the context's. Only a
+    local-mode session without either gets a new temporary folder, which its
+    single machine can always reach; on a cluster a missing setting is an error,
+    since every executor has to reach the folder.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        return df
     sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="retestlens-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    return folder
 
 
-def shared_work_folder(spark, name: str) -> str:
-    """A new folder name under the shared checkpoint folder, for a job's outputs.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder so a lost executor only recomputes from there.
 
-    On a cluster the folder must be configured (``spark.checkpoint.dir``), since
-    every executor has to reach it. Only a local-mode session without one gets
-    a new temporary folder, which its single machine can always reach.
+    Uses a reliable checkpoint, never a local one.
     """
-    from retestlens.sources.sinks import fresh_folder
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
-        import tempfile
 
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retestlens-"))
-        folder = sc.getCheckpointDir()
-    return fresh_folder(folder, name)
+def shared_work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder, for a job's outputs."""
+    from retestlens.sources.sinks import fresh_folder
+
+    return fresh_folder(checkpoint_dir(spark), name)
