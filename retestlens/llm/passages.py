@@ -28,6 +28,8 @@ GRAM = 8
 INDEX_WORDS = 1 << 20  # words in one index, more only where they share an anchor
 ODD = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["doc", "copy"]
+CUT = "deal anchor content doc copy start count copied"
+STRETCH = "deal long, anchor long, content long, doc long, copy int, start int, count int, copied boolean"
 
 
 def stretches(hashes: np.ndarray, doc: np.ndarray, length: int):
@@ -74,7 +76,12 @@ def _table(names: str, *columns) -> pa.RecordBatch:
 
 
 def _cut(length: int):
-    """Texts to their stretches."""
+    """Texts to their stretches.
+
+    A stretch that follows an equal one in the same piece is known to be
+    ``copied``, so it need not meet its anchor's others: it is dealt out at
+    random, which keeps endlessly repeated words from piling up in one task.
+    """
 
     def cut(batches):
         for piece in pieces(batches, "text"):
@@ -85,7 +92,14 @@ def _cut(length: int):
                 own = np.searchsorted(begin + counts, start, "right")
                 keys = [piece.column(k).to_numpy()[own] for k in (0, 1)]
                 place = (start - begin[own]).astype(np.int32)
-                yield _table("anchor content doc copy start count", anchor.view(np.int64), content.view(np.int64), *keys, place, count.astype(np.int32))
+                order = np.lexsort((place, keys[1], keys[0], content))
+                new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
+                first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+                copied = np.zeros(len(order), bool)
+                copied[order] = np.logical_or.reduce([x[order] != x[first] for x in (*keys, place)])
+                deal = np.where(copied, mixed(np.arange(len(order), dtype=np.uint64) + content), anchor)
+                columns = [x.view(np.int64) for x in (deal, anchor, content)]
+                yield _table(CUT, *columns, *keys, place, count.astype(np.int32), copied)
 
     return cut
 
@@ -103,16 +117,18 @@ def _shared(batches):
         if rows is None:
             return
         rows = rows.combine_chunks().to_batches()[0]
-        anchor, content, *place = (rows.column(k).to_numpy() for k in range(5))
+        anchor, content, *place = (rows.column(k).to_numpy() for k in range(1, 6))
+        known = rows.column("copied").to_numpy(zero_copy_only=False)
         equal = lambda x: np.concatenate([[False], x[1:] == x[:-1]])
         same = equal(anchor)
         copied = same & equal(content)
         again = copied & np.logical_and.reduce([equal(x) for x in place])
-        pick = (same | np.append(same[1:], False)) & ~again
+        copied |= known
+        pick = (same | np.append(same[1:], False) | known) & ~again
         end = len(anchor) - (batch is not None)
         pick[:judged], pick[end:] = False, False
         found = rows.filter(pa.array(pick))
-        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(~copied[pick])], names=[*found.schema.names, "first"])
+        yield _table("anchor doc copy start count first", *(found.column(k) for k in (1, 3, 4, 5, 6)), ~copied[pick])
         judged = int(end > 0)
         held = rows.slice(max(end - 1, 0))
 
@@ -207,12 +223,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     columns are ignored.
     """
     rows = _rows(docs, id_col, text_col)
-    cut = rows.mapInArrow(_cut(length), "anchor long, content long, doc long, copy int, start int, count int")
+    cut = rows.mapInArrow(_cut(length), STRETCH)
     order = ["anchor", "content", "doc", "copy", "start"]
     shared = cut_lineage(
-        cut.repartition("anchor")
+        cut.repartition("deal")
         .sortWithinPartitions(*order)
-        .mapInArrow(_shared, "anchor long, content long, doc long, copy int, start int, count int, first boolean")
+        .mapInArrow(_shared, "anchor long, doc long, copy int, start int, count int, first boolean")
     )
     size = (F.col("count") + (length - 1)).alias("size")
     to_index = shared.where("first").groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "count", size)).alias("spans"))
