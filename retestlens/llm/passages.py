@@ -151,6 +151,9 @@ def _search(length: int):
 
     def later(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).sort_by([(k, "ascending") for k in (*KEY, "start")])
+        # Rows that repeat in the input bring the same stretches; one of each is enough.
+        places = [rows.column(k).to_numpy() for k in (*KEY, "start")]
+        rows = rows.filter(pa.array(np.logical_or.reduce([np.append(True, x[1:] != x[:-1]) for x in places])))
         doc, copy, start, count = (rows.column(k).to_numpy() for k in (*KEY, "start", "count"))
         size = count + length - 1
         hashes = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint64)
