@@ -22,6 +22,7 @@ from retestlens.llm.batches import pieces, word_codes, words_of
 WORD_SLOTS = 1 << 18
 SHAPES = (r"[#*$%&|]", r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$", r"[0-9]")  # signs inside, capitals only, digits
 N_SHARES = len(SHAPES) + 1
+MIN_STEPS = 4000  # gradient steps, however few texts are labelled
 MIN_TEXTS = 5  # labelled texts that a word must occur in to get a weight
 WORD_VALUE = 0.3  # what a word that occurs counts, next to shares of up to 5
 
@@ -65,8 +66,9 @@ def fit(slots: list[np.ndarray], shares: np.ndarray, grades: np.ndarray, rounds:
     dense = np.arange(WORD_SLOTS, WORD_SLOTS + N_SHARES)
     order = np.random.default_rng(seed)
     slots = [s[usable[s]] for s in slots]
-    for _ in range(rounds if len(slots) else 0):
-        for some in np.array_split(order.permutation(len(slots)), max(1, len(slots) // 64)):
+    parts = max(1, len(slots) // 64)
+    for _ in range(max(rounds, MIN_STEPS // parts) if len(slots) else 0):
+        for some in np.array_split(order.permutation(len(slots)), parts):
             where = np.concatenate([np.concatenate([slots[i], dense]) for i in some])
             size = np.array([len(slots[i]) + N_SHARES for i in some])
             value = np.concatenate([np.concatenate([np.full(len(slots[i]), WORD_VALUE), 5 * shares[i]]) for i in some])
