@@ -17,6 +17,9 @@ BLANK_TEXTS = ("", "null")
 # Attempt times are written as 14 digits: year, month, day, hour, minute, second.
 TIME_PATTERN = "yyyyMMddHHmmss"
 
+# A decimal number; a plain cast would also take NaN, Infinity and type suffixes.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,8 +49,8 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 
 def parse_duration(c: str | Column) -> Column:
-    """Duration text as a double, NULL where the text is not a number."""
-    return col_of(c).try_cast("double")
+    """Duration text as a double, NULL where the text is not a decimal number."""
+    return F.when(col_of(c).rlike(DECIMAL_PATTERN), col_of(c).try_cast("double"))
 
 
 def fixture_id(reader_ip: str | Column = "reader_ip", jig: str | Column = "jig") -> Column:
@@ -75,10 +78,11 @@ def ratio_2dp(numerator: str | Column, denominator: str | Column) -> Column:
 
     Durations are decimal texts, so their sums are taken back to 9 decimal
     places before dividing: 41.76 + 41.75 is 83.51, whose half is 41.755 and
-    rounds up, although the floating-point sum falls just below it.
+    rounds up, although the floating-point sum falls just below it. The
+    denominator is a count; as a narrow decimal it leaves the quotient enough
+    places to be rounded only once.
     """
-    dec = "decimal(38,9)"
-    q = F.try_divide(col_of(numerator).cast(dec), col_of(denominator).cast(dec))
+    q = F.try_divide(col_of(numerator).cast("decimal(28,9)"), col_of(denominator).cast("decimal(18,0)"))
     return F.coalesce(F.round(q, 2).cast("double"), F.lit(0.0))
 
 

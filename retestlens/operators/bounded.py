@@ -1,8 +1,7 @@
 """Small derived tables that are safe to hold on the driver and broadcast.
 
 Some results of the analysis are dimensions, not data: the learned route has
-at most top models x stations rows, the hot-unit list at most
-``max_hot_units``. Materialising such a table once turns it into a literal
+at most top models x stations rows. Materialising such a table once turns it into a literal
 relation, so every plan that uses it is small and the table is broadcast
 without guessing its size. The row count is always checked against a bound;
 beyond it the lazy frame is kept and the adaptive planner picks the join.

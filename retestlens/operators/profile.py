@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retestlens.operators.params import RETRY_CODE
 from retestlens.operators.route import station_activity
-from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot_units
+from retestlens.operators.segments import HOT_UNIT_ROWS, find_hot_units
 
 # The (model, station) aggregate has one row per model and station code; this
 # bound is far above any real shop floor.
@@ -72,32 +72,28 @@ def profile_log(
     events: DataFrame,
     retry_code: str = RETRY_CODE,
     hot_unit_rows: int = HOT_UNIT_ROWS,
-    max_hot_units: int = MAX_HOT_UNITS,
     scope: Sequence[str] = (),
 ) -> LogProfile:
     """Station activity (as a literal table) and the hot units with their bucket widths.
 
-    A unit is hot above ``max(hot_unit_rows, all rows / max_hot_units)`` rows,
-    so there are never more than ``max_hot_units``. If more rows than the bound
+    A unit is hot above ``hot_unit_rows`` rows. If more rows than the bound
     would come back, the activity stays a lazy frame and the hot units are
     found with a separate top-k query instead.
     """
     spark = events.sparkSession
-    bound = MAX_ACTIVITY_ROWS + max_hot_units
+    bound = MAX_ACTIVITY_ROWS
     counts = tagged_counts(events, retry_code, hot_unit_rows, scope)
     rows = counts.limit(bound + 1).collect()
     if len(rows) > bound:
         return LogProfile(
-            station_activity(events, retry_code, scope), find_hot_units(events, hot_unit_rows, max_hot_units)
+            station_activity(events, retry_code, scope), find_hot_units(events, hot_unit_rows)
         )
     names = [*scope, "model", "station", "attempts", "retests"]
     stations = [tuple(r[c] for c in names) for r in rows if r["kind"] == 0]
-    total = sum(r["attempts"] for r in rows if r["kind"] == 0)
-    limit = max(hot_unit_rows, math.ceil(total / max_hot_units))
     hot = [
         (r["unit_id"], max(1, math.ceil((r["last_s"] - r["first_s"] + 1) * hot_unit_rows / r["attempts"])))
         for r in rows
-        if r["kind"] == 1 and r["attempts"] > limit
+        if r["kind"] == 1 and r["attempts"] > hot_unit_rows
     ]
     schema = counts.select(*names).schema
     activity = spark.createDataFrame(stations, schema)

@@ -54,10 +54,8 @@ ORDER_AFTER_TIME = (
 ORDER = ("epoch_s",) + ORDER_AFTER_TIME
 VISIT = ("model", "unit_id", "step", "station", "session_id")
 
-# Default skew limits: a unit is hot above this many rows, and never more than
-# this many units are treated as hot.
+# Default skew limit: a unit is hot above this many rows, however large the log.
 HOT_UNIT_ROWS = 2_000_000
-MAX_HOT_UNITS = 10_000
 
 
 def routed_steps(
@@ -72,7 +70,7 @@ def routed_steps(
     Rows of other models or off-route stations drop out; a station that holds
     two positions yields a row for each. A linked station takes position - 1
     as its step. A learned route has at most top_n x stations rows and is
-    broadcast; a caller-supplied route is left to the adaptive planner.
+    broadcast, and so is a supplied one of such a size.
     """
     r = route.select(*scope, "model", "station", F.col("position").cast("int").alias("position"))
     if broadcast_route:
@@ -235,22 +233,19 @@ def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequen
     )
 
 
-def hot_unit_list(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS, max_hot_units: int = MAX_HOT_UNITS) -> DataFrame:
-    """Units with more than ``max(hot_unit_rows, all rows / max_hot_units)`` rows.
+def hot_unit_list(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS) -> DataFrame:
+    """Units with more than ``hot_unit_rows`` rows.
 
-    At most ``max_hot_units`` units can each hold more than 1/max_hot_units of
-    all rows, so the result never exceeds that many rows. Each hot unit also
+    There are at most as many as the log has multiples of that number of rows,
+    so the list stays small. Each hot unit also
     gets the width in seconds of its time buckets, chosen so that a bucket holds
     about ``hot_unit_rows`` rows if its attempts are spread evenly in time.
     """
     per_unit = rows.groupBy("unit_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi")
     )
-    total = per_unit.agg(F.sum("_rows").alias("_total"))
-    limit = F.greatest(F.lit(hot_unit_rows), F.ceil(F.col("_total") / F.lit(max_hot_units)))
     return (
-        per_unit.crossJoin(F.broadcast(total))
-        .where(F.col("_rows") > limit)
+        per_unit.where(F.col("_rows") > hot_unit_rows)
         .select(
             "unit_id",
             F.greatest(
@@ -263,11 +258,9 @@ def hot_unit_list(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS, max_hot_u
     )
 
 
-def find_hot_units(
-    routed: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS, max_hot_units: int = MAX_HOT_UNITS
-) -> list[tuple[str, int]]:
-    """The hot units and their bucket widths, fetched once; never more than ``max_hot_units``."""
-    return [(r["unit_id"], r["_bucket_s"]) for r in hot_unit_list(routed, hot_unit_rows, max_hot_units).collect()]
+def find_hot_units(routed: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS) -> list[tuple[str, int]]:
+    """The hot units and their bucket widths, fetched once."""
+    return [(r["unit_id"], r["_bucket_s"]) for r in hot_unit_list(routed, hot_unit_rows).collect()]
 
 
 def segment_frame(

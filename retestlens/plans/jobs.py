@@ -7,10 +7,12 @@ job stopped part-way is finished by running it again with the same arguments.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retestlens.operators.normalize import accepted, time_range, typed_projection
+from retestlens.operators.normalize import accepted, time_range, typed_projection, window_prefilter
 from retestlens.operators.params import DEFAULT_END, DEFAULT_START, TOP_N
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.lineage import cut_lineage
@@ -40,13 +42,18 @@ def report_job(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     raw: DataFrame | None = None,
+    top_n: int = TOP_N,
+    load_dates: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Read the raw log, build both reports and write them as CSV folders under ``output_root``.
 
-    ``site`` names the output folders. Returns both reports stacked with ``grain``.
+    ``site`` names the output folders. ``load_dates`` (first and last ``yyyyMMdd``)
+    limits the load dates that are read; leave room for late rows. Returns both reports stacked with ``grain``.
     """
     raw = raw if raw is not None else read_raw_log(spark, source)
-    reports = both_reports(raw, start, end)
+    if load_dates is not None:
+        raw = raw.where(F.col("dt").between(*load_dates))
+    reports = both_reports(raw, start, end, top_n=top_n)
     retry = reports.where(F.col("grain") == "retry").select(*REPORT_COLUMNS)
     retest = reports.where(F.col("grain") == "retest").select(*REPORT_COLUMNS)
     write_report_pair(retry, retest, output_root, site, start, end)
@@ -59,6 +66,9 @@ def scoped_events(raw: DataFrame, line_info: DataFrame, windows: DataFrame) -> D
     The lookup tables are small and fixed and are broadcast; a row belongs
     to as many windows as cover it. NULL or unknown lines belong to no site.
     """
+    span = windows.agg(F.min(F.unix_seconds("start_at")), F.max(F.unix_seconds("end_at"))).first()
+    if None not in span:
+        raw = raw.where(window_prefilter(*[f"{datetime.fromtimestamp(s, timezone.utc):%Y-%m-%d %H:%M:%S}" for s in span]))
     events = accepted(typed_projection(raw))
     lines = F.broadcast(line_info.select("line", "site"))
     w = F.broadcast(
@@ -89,7 +99,7 @@ def window_reports(raw: DataFrame, line_info: DataFrame, windows: DataFrame) ->
 
 
 def write_window_reports(report: DataFrame, windows: DataFrame, output_root: str) -> None:
-    """Write one CSV folder per window, named ``retry_{site}_{start date}_{end date}``."""
+    """Write one CSV folder per window, named by site, dates and window; other windows' folders stay as they are."""
     names = windows.select(
         "window_id",
         F.concat_ws(
@@ -104,6 +114,7 @@ def write_window_reports(report: DataFrame, windows: DataFrame, output_root: str
     (
         report.join(F.broadcast(names), "window_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .partitionBy("report")
         .csv(output_root)
@@ -114,7 +125,7 @@ def site_retest_reports(
     raw: DataFrame, line_info: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, top_n: int = TOP_N
 ) -> DataFrame:
     """The retest report of each factory site on its own rows, in one pass with ``site`` as scope."""
-    events = accepted(typed_projection(raw)).join(F.broadcast(line_info.select("line", "site")), "line", "inner")
+    events = accepted(typed_projection(raw.where(window_prefilter(start, end)))).join(F.broadcast(line_info.select("line", "site")), "line", "inner")
     events = time_range(events, start, end).select(*EVENT_COLUMNS, "site")
     a = Analysis(raw, events=events, scope=("site",), top_n=top_n)
     return a.report("retest").select("site", *REPORT_COLUMNS)

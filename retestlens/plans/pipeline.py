@@ -2,7 +2,8 @@
 
 ``Analysis`` wires the steps together: normalise the log, learn the routes
 (or take a supplied one), segment every unit's history, classify episodes and
-summarise them. Nothing runs until a caller acts on one of its frames.
+summarise them. Small tables (the route, the busiest units) are measured while
+a plan is built; everything else waits until a caller acts on a frame.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from retestlens.operators.params import (
 from retestlens.operators.route import RouteModel
 from retestlens.operators.bounded import materialize_small
 from retestlens.operators.profile import LogProfile, profile_log
-from retestlens.operators.segments import HOT_UNIT_ROWS, MAX_HOT_UNITS, find_hot_units, routed_steps, segment_frame
+from retestlens.operators.segments import HOT_UNIT_ROWS, find_hot_units, routed_steps, segment_frame
 from retestlens.sources.schema import REPORT_COLUMNS
 
 
@@ -49,7 +50,6 @@ class Analysis:
         gap_seconds: int = GAP_SECONDS,
         route: DataFrame | None = None,
         hot_unit_rows: int = HOT_UNIT_ROWS,
-        max_hot_units: int = MAX_HOT_UNITS,
         events: DataFrame | None = None,
         scope: Sequence[str] = (),
     ):
@@ -61,7 +61,6 @@ class Analysis:
         self.linked_stations = tuple(linked_stations)
         self.gap_seconds = gap_seconds
         self.hot_unit_rows = hot_unit_rows
-        self.max_hot_units = max_hot_units
         self.given_route = route
         self.scope = tuple(scope)
 
@@ -75,14 +74,14 @@ class Analysis:
     @cached_property
     def profile(self) -> LogProfile:
         """Station activity and hot units, measured in one scan."""
-        return profile_log(self.events, self.retry_code, self.hot_unit_rows, self.max_hot_units, self.scope)
+        return profile_log(self.events, self.retry_code, self.hot_unit_rows, self.scope)
 
     @cached_property
     def route(self) -> DataFrame:
         """The route in use: the supplied one, or the learned one fetched once as a literal table."""
         if self.given_route is not None:
-            self._route_is_small = False
-            return self.given_route
+            route, self._route_is_small = materialize_small(self.given_route, RouteModel.MAX_TALLY_ROWS)
+            return route
         model = RouteModel(
             self.events,
             self.top_n,
@@ -111,7 +110,7 @@ class Analysis:
     def hot_units(self) -> list[tuple[str, int]]:
         if self.given_route is None:
             return self.profile.hot_units
-        return find_hot_units(self.routed, self.hot_unit_rows, self.max_hot_units)
+        return find_hot_units(self.routed, self.hot_unit_rows)
 
     @cached_property
     def segmented(self) -> DataFrame:

@@ -21,7 +21,7 @@ from retestlens.operators.route import route_listing as listing
 from retestlens.plans import jobs
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources import ingest, late, readers, sinks
-from retestlens.sources.lineage import shared_work_folder
+from retestlens.sources.lineage import cut_lineage, shared_work_folder
 from retestlens.sources.readers import read_late_attempts, read_raw_log, read_table, table_path
 
 
@@ -288,17 +288,17 @@ def report_job(spark: SparkSession, root: str) -> DataFrame:
 def late_rerun_reports(spark: SparkSession, root: str) -> DataFrame:
     """Runs the report job over the log merged with late rows; returns both reports."""
     work = shared_work_folder(spark, "late-reports")
-    merged = late.late_arrival_merge(raw_log(spark, root), late_rows(spark, root))
+    # The merged log is read several times; it is merged and written once.
+    merged = cut_lineage(late.late_arrival_merge(raw_log(spark, root), late_rows(spark, root)))
     return jobs.report_job(spark, "", f"{work}/output", raw=merged)
 
 
 def window_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The retry report of every requested site and period, in one pass."""
-    return jobs.window_reports(
-        raw_log(spark, root),
-        read_table(spark, table_path(root, "line_info")),
-        read_table(spark, table_path(root, "report_windows")),
-    )
+    """The retry report of every requested site and period, in one pass, also written as a folder each."""
+    windows = read_table(spark, table_path(root, "report_windows"))
+    report = cut_lineage(jobs.window_reports(raw_log(spark, root), read_table(spark, table_path(root, "line_info")), windows))
+    jobs.write_window_reports(report, windows, f"{shared_work_folder(spark, 'window-reports')}/output")
+    return report
 
 
 def site_retest_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +313,7 @@ def pruned_load(spark: SparkSession, root: str) -> DataFrame:
 
 def single_file_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the retry report as one sorted CSV file; returns the sorted report."""
-    rep = analysis(spark, root).report("retry")
+    rep = cut_lineage(analysis(spark, root).report("retry"))
     order = [F.desc_nulls_last("model"), F.desc_nulls_last("test_name"), F.desc_nulls_last("reproduction_rate")]
     sinks.export_single_csv(rep, shared_work_folder(spark, "export"), order)
     return rep.orderBy(*order)

@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from retestlens.operators.params import DEFAULT_END, DEFAULT_START
+from retestlens.operators.params import DEFAULT_END, DEFAULT_START, TOP_N
 from retestlens.plans.jobs import report_job
 
 
@@ -24,9 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--site", default="north", help="factory site, used in the output folder names")
     p.add_argument("--start", default=DEFAULT_START, help="window start, UTC, inclusive")
     p.add_argument("--end", default=DEFAULT_END, help="window end, UTC, inclusive")
+    p.add_argument("--top-n", type=int, default=TOP_N, help="how many highest-volume models to analyse")
+    p.add_argument("--load-dates", type=int, nargs=2, metavar=("FIRST", "LAST"), help="load dates (yyyyMMdd) to read")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("retest-report").getOrCreate()
-    report_job(spark, args.source, args.output, args.site, args.start, args.end)
+    dates = tuple(args.load_dates) if args.load_dates else None
+    report_job(
+        spark, args.source, args.output, args.site, args.start, args.end, top_n=args.top_n, load_dates=dates
+    )
     spark.stop()
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retestlens.operators.normalize import time_range
-from retestlens.operators.params import DEFAULT_END, DEFAULT_START
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.ingest import rejection_reason
 from retestlens.streaming.log_stream import raw_file_stream, read_ingested, upsert_batch
@@ -29,29 +28,23 @@ def reclassify_touched_units(
     route: DataFrame,
     episodes_out: str,
     batch_id: int,
-    start: str = DEFAULT_START,
-    end: str = DEFAULT_END,
-    lookback_days: int | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> None:
     """Re-segment the units present in ``batch`` from the log table and store their episodes as version ``batch_id``.
 
-    By default a unit's whole stored history is re-read (exact). With
-    ``lookback_days`` only load dates that many days before the batch's
-    earliest one are read, which prunes the table's ``dt`` partitions; a unit
-    whose history is longer then has its older sessions left out.
+    A unit's whole stored history is read, or the part between ``start`` and
+    ``end`` if both are given. The touched units are stored beside the episodes,
+    so a unit that is left without any replaces its earlier ones too.
     """
     touched = rejection_reason(batch).where(F.col("reason").isNull()).select("unit_id").distinct()
-    log = read_ingested(spark, table)
-    if lookback_days is not None:
-        first_day = batch.agg(F.min(F.to_date(F.col("dt").cast("string"), "yyyyMMdd"))).first()[0]
-        if first_day is not None:
-            from datetime import timedelta
-
-            floor = int((first_day - timedelta(days=lookback_days)).strftime("%Y%m%d"))
-            log = log.where(F.col("dt") >= floor)
-    history = time_range(log.join(touched, "unit_id", "left_semi"), start, end)
+    history = read_ingested(spark, table).join(touched, "unit_id", "left_semi")
+    if start is not None and end is not None:
+        history = time_range(history, start, end)
+    root = episodes_out.rstrip("/")
     episodes = Analysis(None, events=history, route=route).episodes("retry")
-    episodes.write.mode("overwrite").parquet(f"{episodes_out.rstrip('/')}/version={batch_id}")
+    episodes.write.mode("overwrite").parquet(f"{root}/episodes/version={batch_id}")
+    touched.write.mode("overwrite").parquet(f"{root}/units/version={batch_id}")
 
 
 def stream_retry_episodes(
@@ -63,13 +56,14 @@ def stream_retry_episodes(
     route: DataFrame,
     checkpoint: str,
     available_now: bool = True,
-    lookback_days: int | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> StreamingQuery:
     """Ingest arriving files and keep every touched unit's retry episodes current."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(spark, batch, table, quarantine, batch_id)
-        reclassify_touched_units(spark, batch, table, route, episodes_out, batch_id, lookback_days=lookback_days)
+        reclassify_touched_units(spark, batch, table, route, episodes_out, batch_id, start, end)
 
     writer = raw_file_stream(spark, landing).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -77,7 +71,7 @@ def stream_retry_episodes(
 
 
 def current_retry_episodes(spark: SparkSession, episodes_out: str) -> DataFrame:
-    """Each unit's episodes from its newest version."""
-    versions = spark.read.parquet(episodes_out)
-    newest = versions.groupBy("unit_id").agg(F.max("version").alias("version"))
-    return versions.join(newest, ["unit_id", "version"], "left_semi").drop("version")
+    """Each unit's episodes from the newest version that touched it."""
+    root = episodes_out.rstrip("/")
+    newest = spark.read.parquet(f"{root}/units").groupBy("unit_id").agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{root}/episodes").join(newest, ["unit_id", "version"], "left_semi").drop("version")

@@ -42,7 +42,9 @@ def raw_row_key() -> Column:
 def _read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(KEYED_SCHEMA).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -100,7 +102,8 @@ def stream_ingest(
 
 def station_failure_counts(rows: DataFrame, retry_code: str = RETRY_CODE) -> DataFrame:
     """Attempts, failures and retest requests per (UTC hour, station)."""
-    return rows.groupBy(F.date_trunc("hour", "inspected_at").alias("hour"), "station").agg(
+    hour = F.timestamp_seconds(F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600)))
+    return rows.groupBy(hour.alias("hour"), "station").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("result") == "FAIL").alias("fails"),
         F.count_if(F.col("error_code") == retry_code).alias("retests"),

@@ -106,3 +106,39 @@ def test_wait_before_a_linked_station_opens_a_session(spark):
     got = {(r["unit_id"], r["station"]): r["session_id"] for r in seg.collect()}
     assert got[("U", "TOP31")] == 1 and got[("U", "TOP42")] == 0
     assert got[("V", "TOP42")] == 0
+
+
+def test_rates_are_rounded_once(spark):
+    from retestlens.functions.columns import ratio_2dp
+
+    rows = spark.createDataFrame([(100.0, 20001), (83.51, 2), (1.0, 0), (1.0, 3)], "a double, b long")
+    assert [r[0] for r in rows.select(ratio_2dp("a", "b")).collect()] == [0.0, 41.76, 0.0, 0.33]
+
+
+def test_durations_are_decimal_numbers(spark):
+    from retestlens.functions.columns import parse_duration
+
+    texts = ["12.5", "-1", "0", ".5", "NaN", "Infinity", "12d", "0x1p3", "n/a", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "d string").select(parse_duration("d"))
+    assert [r[0] for r in rows.collect()] == [12.5, -1.0, 0.0, 0.5] + [None] * 7
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark):
+    from retestlens.streaming.log_stream import station_failure_counts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = spark.createDataFrame([(7200 + 59, "TOP10", "FAIL", None)], "epoch_s long, station string, result string, error_code string")
+        assert station_failure_counts(rows).selectExpr("unix_seconds(hour)").first()[0] == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_supplied_route_is_broadcast(spark):
+    from retestlens.plans.pipeline import Analysis
+
+    events = spark.createDataFrame([("M", "TOP10", "u")], "model string, station string, unit_id string")
+    route = spark.createDataFrame([("M", "TOP10", 1)], "model string, station string, position int")
+    plan = Analysis(None, events=events, route=route).routed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -5,7 +5,7 @@ import pytest
 from retestlens.plans.pipeline import Analysis
 from retestlens.plans.queries import raw_log
 from retestlens.sources.schema import SEGMENT_COLUMNS
-from retestlens.testing.compare import spark_rows
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 
@@ -22,10 +22,10 @@ def test_bucketed_segmentation_equals_plain(spark, folder):
     assert spark_rows(split.report("retry")) == spark_rows(plain.report("retry"))
 
 
-def test_hot_list_is_bounded(spark):
-    raw = raw_log(spark, data_dir("sf0.001"))
-    a = Analysis(raw, hot_unit_rows=1, max_hot_units=7)
-    assert len(a.hot_units) <= 7
+def test_every_unit_over_the_limit_is_hot(spark):
+    a = Analysis(raw_log(spark, data_dir("sf0.001")), hot_unit_rows=20)
+    rows = [r["count"] for r in a.events.groupBy("unit_id").count().collect()]
+    assert len(a.hot_units) == sum(n > 20 for n in rows) <= sum(rows) / 20
 
 
 def test_results_hold_when_small_tables_exceed_their_bounds(spark, monkeypatch):

@@ -14,7 +14,7 @@ from retestlens.sources import ingest, late
 from retestlens.sources.readers import read_late_attempts, read_raw_log, read_table, table_path
 from retestlens.sources.schema import EVENT_COLUMNS, REPORT_COLUMNS
 from retestlens.sources.sinks import export_single_csv
-from retestlens.testing.compare import spark_rows
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 SMALL = data_dir("sf0.001")
@@ -37,7 +37,7 @@ def test_window_reports_equal_one_analysis_per_window(spark):
         rows = raw.where(F.col("line").isin(site_lines))
         a = Analysis(rows, start=w["start_at"].strftime("%Y-%m-%d %H:%M:%S"), end=w["end_at"].strftime("%Y-%m-%d %H:%M:%S"), top_n=w["top_n"])
         expected += [(w["window_id"],) + tuple(r) for r in a.report("retry").collect()]
-    from retestlens.testing.compare import rows_of
+    from tests.compare import rows_of
 
     assert spark_rows(together) == rows_of(expected)
     assert together.columns == ["window_id", *REPORT_COLUMNS]
@@ -52,7 +52,7 @@ def test_site_reports_equal_one_analysis_per_site(spark):
         site_lines = [r["line"] for r in lines.where(F.col("site") == site).collect()]
         a = Analysis(raw.where(F.col("line").isin(site_lines)))
         expected += [(site,) + tuple(r) for r in a.report("retest").collect()]
-    from retestlens.testing.compare import rows_of
+    from tests.compare import rows_of
 
     assert spark_rows(together) == rows_of(expected)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.readers import read_raw_log, table_path
-from retestlens.testing.compare import spark_rows
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 
