@@ -7,6 +7,7 @@ job stopped part-way is finished by running it again with the same arguments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from retestlens.plans.pipeline import Analysis
 from retestlens.sources.lineage import cut_lineage
 from retestlens.sources.readers import read_raw_log
 from retestlens.sources.schema import EVENT_COLUMNS, REPORT_COLUMNS
-from retestlens.sources.sinks import write_report_pair
+from retestlens.sources.sinks import CSV_OPTIONS, write_report_pair
 
 
 def both_reports(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, **params) -> DataFrame:
@@ -44,15 +45,20 @@ def report_job(
     raw: DataFrame | None = None,
     top_n: int = TOP_N,
     load_dates: tuple[int, int] | None = None,
+    stations: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read the raw log, build both reports and write them as CSV folders under ``output_root``.
 
     ``site`` names the output folders. ``load_dates`` (first and last ``yyyyMMdd``)
-    limits the load dates that are read; leave room for late rows. Returns both reports stacked with ``grain``.
+    limits the load dates that are read; leave room for late rows. ``stations`` limits the
+    analysis to those codes; without the volume station no model ranks and both reports
+    are empty. Returns both reports stacked with ``grain``.
     """
     raw = raw if raw is not None else read_raw_log(spark, source)
     if load_dates is not None:
         raw = raw.where(F.col("dt").between(*load_dates))
+    if stations is not None:
+        raw = raw.where(F.col("station").isin(list(stations)))
     reports = both_reports(raw, start, end, top_n=top_n)
     retry = reports.where(F.col("grain") == "retry").select(*REPORT_COLUMNS)
     retest = reports.where(F.col("grain") == "retest").select(*REPORT_COLUMNS)
@@ -60,6 +66,35 @@ def report_job(
     return reports
 
 
+def report_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Defect items whose alarm counts differ between two runs of the report job, or that only one run has.
+
+    The runs are stacked and grouped by item, which treats NULLs as equal. An
+    item that a report repeats for several baselines has the same counts in each.
+    """
+    entry = ("grain", "model", "station", "test_name", "first_fail_item")
+    counts = {"true": "true_alarm_episodes", "false": "false_alarm_episodes", "rate": "reproduction_rate"}
+    runs = {"before": before, "after": after}
+    stacked = None
+    for name, reports in runs.items():
+        rows = reports.select(*entry, *counts.values(), F.lit(name).alias("_run"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    both = stacked.groupBy(*entry).agg(
+        *[F.max(F.when(F.col("_run") == run, F.col(c))).alias(f"{n}_{run}") for n, c in counts.items() for run in runs]
+    )
+    change = (
+        F.when(F.col("true_before").isNull(), "added")
+        .when(F.col("true_after").isNull(), "removed")
+        .when((F.col("true_before") != F.col("true_after")) | (F.col("false_before") != F.col("false_after")), "changed")
+    )
+    return (
+        both.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .na.fill(0, ["true_before", "true_after", "false_before", "false_after"])
+        .select(*entry, "change", *[f"{n}_{run}" for n in counts for run in runs])
+    )
+
+
 def scoped_events(raw: DataFrame, line_info: DataFrame, windows: DataFrame) -> DataFrame:
     """Usable rows tagged with every window whose site owns their line and whose period holds them.
 
@@ -115,7 +150,7 @@ def write_window_reports(report: DataFrame, windows: DataFrame, output_root: str
         report.join(F.broadcast(names), "window_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .partitionBy("report")
         .csv(output_root)
     )
@@ -151,3 +186,18 @@ def _report_sqls():
 
 REPORT_JOB_SQL = _stacked(*_report_sqls())
 LATE_RERUN_REPORTS_SQL = _stacked(*[_over_merged_log(s) for s in _report_sqls()])
+PERIOD_REPORT_JOB_SQL = REPORT_JOB_SQL.replace(
+    "FROM inspection_log", "FROM (SELECT * FROM inspection_log WHERE dt BETWEEN 20250705 AND 20250810)"
+)
+_ENTRY = "grain, model, station, test_name, first_fail_item"
+_COUNTS = "true_alarm_episodes AS t, false_alarm_episodes AS f, reproduction_rate AS r"
+REPORT_REVISIONS_SQL = f"""WITH b AS (SELECT DISTINCT {_ENTRY}, {_COUNTS} FROM ({REPORT_JOB_SQL})),
+a AS (SELECT DISTINCT {_ENTRY}, {_COUNTS} FROM ({LATE_RERUN_REPORTS_SQL}))
+SELECT coalesce(a.grain, b.grain) AS grain, coalesce(a.model, b.model) AS model, coalesce(a.station, b.station) AS station,
+       coalesce(a.test_name, b.test_name) AS test_name, coalesce(a.first_fail_item, b.first_fail_item) AS first_fail_item,
+       CASE WHEN b.grain IS NULL THEN 'added' WHEN a.grain IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(b.t, 0) AS true_before, coalesce(a.t, 0) AS true_after,
+       coalesce(b.f, 0) AS false_before, coalesce(a.f, 0) AS false_after, b.r AS rate_before, a.r AS rate_after
+FROM b FULL JOIN a ON a.grain = b.grain AND a.model IS NOT DISTINCT FROM b.model AND a.station = b.station
+  AND a.test_name IS NOT DISTINCT FROM b.test_name AND a.first_fail_item = b.first_fail_item
+WHERE a.grain IS NULL OR b.grain IS NULL OR a.t <> b.t OR a.f <> b.f"""

@@ -8,7 +8,7 @@ the default parameters. They are thin: the work lives in ``retestlens.operators`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retestlens.operators import analytics as an
@@ -16,6 +16,7 @@ from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
 from retestlens.operators import reports as rp
 from retestlens.operators import segments as sg
+from retestlens.operators import shopfloor as sf
 from retestlens.operators.normalize import normalize, row_count as count_rows
 from retestlens.operators.route import route_listing as listing
 from retestlens.plans import jobs
@@ -311,12 +312,35 @@ def pruned_load(spark: SparkSession, root: str) -> DataFrame:
     return readers.pruned_load(spark, table_path(root, "inspection_log"))
 
 
+def period_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the report job over a range of load dates; returns both reports."""
+    output = f"{shared_work_folder(spark, 'period-reports')}/output"
+    return jobs.report_job(spark, table_path(root, "inspection_log"), output, load_dates=(20250705, 20250810))
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Defect items whose counts changed in the reports once late rows were merged."""
+    log = raw_log(spark, root)
+    merged = cut_lineage(late.late_arrival_merge(log, late_rows(spark, root)))
+    return jobs.report_revisions(jobs.both_reports(log), jobs.both_reports(merged))
+
+
+def _export_order() -> list[Column]:
+    return [F.desc_nulls_last(c) for c in ("model", "test_name", "reproduction_rate")]
+
+
 def single_file_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the retry report as one sorted CSV file; returns the sorted report."""
     rep = cut_lineage(analysis(spark, root).report("retry"))
-    order = [F.desc_nulls_last("model"), F.desc_nulls_last("test_name"), F.desc_nulls_last("reproduction_rate")]
-    sinks.export_single_csv(rep, shared_work_folder(spark, "export"), order)
-    return rep.orderBy(*order)
+    sinks.export_single_csv(rep, shared_work_folder(spark, "export"), _export_order())
+    return rep.orderBy(*_export_order())
+
+
+def retest_file_export(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the retest report as one sorted CSV file; returns the report."""
+    rep = cut_lineage(analysis(spark, root).report("retest"))
+    sinks.export_single_csv(rep, shared_work_folder(spark, "retest-export"), _export_order())
+    return rep
 
 
 def retry_report_given_route(spark: SparkSession, root: str) -> DataFrame:
@@ -334,6 +358,31 @@ def retest_report_given_route(spark: SparkSession, root: str) -> DataFrame:
 # Analyses.
 
 
+def defect_item_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's single defect items, ranked by the units they fail."""
+    return sf.defect_item_pareto(normalize(raw_log(spark, root)))
+
+
+def fixture_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Fixtures that failed several different units in a row."""
+    return sf.fixture_failure_streaks(normalize(raw_log(spark, root)))
+
+
+def station_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of units from station to station and their waits."""
+    return sf.station_flow(normalize(raw_log(spark, root)))
+
+
+def station_skip_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Test time that the agreed retest skips would have saved per station, and what they would have sent to repair."""
+    return sf.station_skip_savings(analysis(spark, root).segmented, read_table(spark, table_path(root, "skip_rules")))
+
+
+def reproduction_by_excess(spark: SparkSession, root: str) -> DataFrame:
+    """How often failures reproduce by how far the reading missed its limits."""
+    return sf.reproduction_by_excess(analysis(spark, root).episodes("retest"), read_table(spark, table_path(root, "readings")))
+
+
 def first_pass_yield(spark: SparkSession, root: str) -> DataFrame:
     """Share of units per model and station that passed at the first attempt."""
     return an.first_pass_yield(normalize(raw_log(spark, root)))

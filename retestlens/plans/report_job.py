@@ -26,11 +26,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--end", default=DEFAULT_END, help="window end, UTC, inclusive")
     p.add_argument("--top-n", type=int, default=TOP_N, help="how many highest-volume models to analyse")
     p.add_argument("--load-dates", type=int, nargs=2, metavar=("FIRST", "LAST"), help="load dates (yyyyMMdd) to read")
+    p.add_argument("--stations", nargs="+", help="station codes to analyse; all if left out")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("retest-report").getOrCreate()
     dates = tuple(args.load_dates) if args.load_dates else None
     report_job(
-        spark, args.source, args.output, args.site, args.start, args.end, top_n=args.top_n, load_dates=dates
+        spark,
+        args.source,
+        args.output,
+        args.site,
+        args.start,
+        args.end,
+        top_n=args.top_n,
+        load_dates=dates,
+        stations=args.stations,
     )
     spark.stop()
 

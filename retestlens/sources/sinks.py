@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
+#: Quotes inside text are doubled and spaces at its ends kept, so that it reads back unchanged.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, uri: str) -> None:
     """Write ``df`` as a CSV folder with a header, replacing that folder if it exists."""
-    df.write.mode("overwrite").option("header", True).csv(uri)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri)
 
 
 def report_folder(root: str, grain: str, site: str, start: str, end: str) -> str:
@@ -27,11 +31,11 @@ def write_report_pair(retry: DataFrame, retest: DataFrame, root: str, site: str,
 
 
 def export_single_csv(report: DataFrame, uri: str, order: Sequence[Column]) -> str:
-    """Write a small report as exactly one sorted CSV file with a header; returns the file path.
+    """Write a small report as exactly one sorted CSV file with a header, even if empty; returns the file path.
 
     A report has one row per defect item, not per attempt, so one task can hold it.
     """
-    report.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(uri)
+    write_csv(report.orderBy(*order).coalesce(1), uri)
     files = [f for f in list_files(report.sparkSession, uri) if f.rsplit("/", 1)[-1].startswith("part-")]
     return files[0] if len(files) == 1 else uri
 

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("inspection_log", "late_attempts", "line_info", "report_windows", "error_code_info")
+TABLES = ("inspection_log", "late_attempts", "line_info", "report_windows", "error_code_info", "readings", "skip_rules")
 
 
 def duck_with_tables(folder: str) -> duckdb.DuckDBPyConnection:
