@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retestlens.functions.columns import fixture_id, ratio_2dp, utc_date, utc_epoch, utc_hour
+from retestlens.functions.columns import fixture_id, is_blank, ratio_2dp, utc_date, utc_epoch, utc_hour
 from retestlens.operators.segments import ORDER
 from retestlens.sources.schema import SEGMENT_COLUMNS
 
@@ -224,20 +224,22 @@ def reproduction_predictor(
     """Predict from a first failure whether its retry group will reproduce it.
 
     Retry groups that start with a FAIL and were retried (true or false alarms)
-    before ``split_at`` train the model; those from ``split_at`` on are
-    predicted. The model is a reproduction rate per (model, station, item),
+    before ``split_at`` train the model. Predicted are those from ``split_at``
+    on, and with them first failures that still await their retry, whose
+    ``reproduced`` is NULL. The model is a reproduction rate per (model, station, item),
     shrunk towards its station's rate and that towards the overall rate with
     ``prior_weight`` pseudo-episodes. Training tables have one row per item
     and are joined, not collected.
     """
     cut = utc_epoch(split_at)
-    labelled = (
-        _alarms(retry_frame)
-        .where(F.col("first_result") == "FAIL")
+    retried = F.col("alarm").isin("true", "false")
+    awaiting = F.col("alarm").isNull() & (F.col("attempts") == 1)
+    failures = (
+        retry_frame.where((F.col("first_result") == "FAIL") & (retried | awaiting))
         .withColumn("reproduced", F.col("alarm") == "true")
-        .withColumn("_train", F.unix_seconds("first_at") < cut)
+        .withColumn("_early", F.unix_seconds("first_at") < cut)
     )
-    train = labelled.where("_train")
+    train = failures.where(F.col("_early") & F.col("reproduced").isNotNull())
     overall = train.agg(F.avg(F.col("reproduced").cast("double")).alias("_p0"))
     station = train.groupBy("model", "station").agg(
         F.count_if("reproduced").alias("_ts"), F.count(F.lit(1)).alias("_ns")
@@ -247,7 +249,7 @@ def reproduction_predictor(
     )
     a = F.lit(prior_weight)
     test = (
-        labelled.where(~F.col("_train"))
+        failures.where(~F.col("_early"))
         .crossJoin(F.broadcast(overall))
         .join(station, ["model", "station"], "left")
         .join(item, ["model", "station", "first_fail_item"], "left")
@@ -275,7 +277,8 @@ def skip_recommendation(
     """Recommend, per defect item and grain, whether retries or retests can be skipped.
 
     ``summaries`` holds the alarm summaries of both grains with a ``grain``
-    column. An item whose failures reproduce at least ``skip_rate`` of the time
+    column. Episodes without a named first item, mostly those that began with a
+    pass, get no advice. An item whose failures reproduce at least ``skip_rate`` of the time
     over at least ``min_episodes`` alarm episodes is a real defect: testing it
     again only repeats the failure, so the retry or retest can be skipped and
     the unit sent to repair ('skip'). One that reproduces at most
@@ -288,7 +291,7 @@ def skip_recommendation(
     rate = F.col("reproduction_rate")
     enough = episodes >= min_episodes
     return (
-        summaries.where(F.col("first_fail_item").isNotNull() & (F.col("first_fail_item") != F.col("station")))
+        summaries.where(~is_blank("first_fail_item") & (F.col("first_fail_item") != F.col("station")))
         .where(episodes > 0)
         .select(
             "grain",

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retestlens.functions.columns import is_blank, parse_duration, parse_time, utc_date, utc_date_int
-from retestlens.operators.segments import ORDER, VISIT
+from retestlens.operators.segments import VISIT
+from retestlens.sources.lineage import cut_lineage
 from retestlens.sources.schema import RAW_COLUMNS, SEGMENT_COLUMNS
 
 
@@ -144,18 +145,22 @@ def golden_unit_activity(events: DataFrame, threshold: int = 50) -> DataFrame:
 
 
 def error_history(segmented: DataFrame) -> DataFrame:
-    """The non-NULL error codes of each station visit, in time order."""
-    entries = F.collect_list(F.struct(*[F.col(c) for c in ORDER], F.col("error_code").alias("_code")))
+    """The non-NULL error codes of each station visit, in time order.
+
+    Within a visit, time, result and code settle the order of the codes, so
+    only these are gathered, and only for attempts that have a code.
+    """
+    coded = F.when(F.col("error_code").isNotNull(), F.struct("epoch_s", "result", "error_code"))
     return segmented.groupBy(*VISIT).agg(
-        F.transform(
-            F.filter(F.array_sort(entries), lambda e: e["_code"].isNotNull()), lambda e: e["_code"]
-        ).alias("error_codes")
+        F.transform(F.array_sort(F.collect_list(coded)), lambda e: e["error_code"]).alias("error_codes")
     )
 
 
 def _units_where(segmented: DataFrame, condition) -> DataFrame:
-    units = segmented.where(condition).select("model", "unit_id").distinct()
-    return segmented.join(units, ["model", "unit_id"], "left_semi").select(*SEGMENT_COLUMNS)
+    """Histories of units with a row that meets ``condition``; the log is segmented once, into the checkpoint folder."""
+    rows = cut_lineage(segmented.select(*SEGMENT_COLUMNS))
+    units = rows.where(condition).select("model", "unit_id").distinct()
+    return rows.join(units, ["model", "unit_id"], "left_semi").select(*SEGMENT_COLUMNS)
 
 
 def units_with_retest(segmented: DataFrame) -> DataFrame:

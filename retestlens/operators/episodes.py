@@ -128,17 +128,42 @@ def retest_episodes(segmented: DataFrame) -> DataFrame:
 
 
 def episode_class_counts(segmented: DataFrame) -> DataFrame:
-    """Episodes and attempts per (grain, class), dropped episodes counted as 'dropped'."""
-    partials = retry_partials(segmented)
-    parts = []
-    for grain in ("retry", "retest"):
-        parts.append(
-            episode_frame(segmented, grain, partials=partials)
-            .groupBy(F.coalesce("alarm", F.lit("dropped")).alias("alarm"))
-            .agg(F.count(F.lit(1)).alias("episodes"), F.sum("attempts").alias("attempts"))
-            .select(F.lit(grain).alias("grain"), "alarm", "episodes", "attempts")
-        )
-    return parts[0].unionByName(parts[1])
+    """Episodes and attempts per (grain, class), dropped episodes counted as 'dropped'.
+
+    Retry groups are counted by class while they are rolled up to their
+    session, so one pass over the attempts serves both grains.
+    """
+    groups = segmented.groupBy(*RETRY_KEY).agg(
+        F.count("result").alias("_n"),
+        F.count_if(F.col("result") == "PASS").alias("_p"),
+        F.count_if(F.col("result") == "FAIL").alias("_f"),
+    )
+    groups = groups.withColumn("_class", F.coalesce(alarm_class(F.col("_n"), F.col("_p"), F.col("_f")), F.lit("dropped")))
+    classes = ("true", "false", "none", "dropped")
+    sessions = groups.groupBy(*RETEST_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_p", "_f")],
+        *[
+            F.struct(
+                F.lit("retry").alias("grain"),
+                F.lit(c).alias("alarm"),
+                F.count_if(F.col("_class") == c).alias("episodes"),
+                F.coalesce(F.sum(F.when(F.col("_class") == c, F.col("_n"))), F.lit(0)).alias("attempts"),
+            ).alias(f"_{c}")
+            for c in classes
+        ],
+    )
+    session = F.struct(
+        F.lit("retest").alias("grain"),
+        F.coalesce(alarm_class(F.col("_n"), F.col("_p"), F.col("_f")), F.lit("dropped")).alias("alarm"),
+        F.lit(1).cast("long").alias("episodes"),
+        F.col("_n").alias("attempts"),
+    )
+    return (
+        sessions.select(F.inline(F.array(session, *[F.col(f"_{c}") for c in classes])))
+        .where(F.col("episodes") > 0)
+        .groupBy("grain", "alarm")
+        .agg(F.sum("episodes").alias("episodes"), F.sum("attempts").alias("attempts"))
+    )
 
 
 def fixture_changed_episodes(segmented: DataFrame) -> DataFrame:

@@ -13,16 +13,16 @@ Ordinary units take one shuffle: the routed rows are hash-partitioned by
 key contains ``unit_id`` reuse that partitioning.
 
 Hot units are split. They are measured first, with one aggregation whose
-result is bounded and fetched to the driver. A unit holding more than ``max(hot_unit_rows, all rows /
-max_hot_units)`` rows (golden samples tested all day, every day) would put all
+result is bounded and fetched to the driver. A unit holding more than
+``hot_unit_rows`` rows (golden samples tested all day, every day) would put all
 of its history in one task. Its rows are cut into time buckets sized to about
 ``hot_unit_rows`` rows each, the windows run per bucket, and the values that
 cross a bucket boundary - the previous attempt's step and time, the previous
 error code in the visit, and the running counts of sessions and retry groups -
 are carried from bucket to bucket through small per-bucket summaries. Buckets
 are whole seconds wide, so attempts of the same second never straddle two
-buckets. The hot-unit list has at most ``max_hot_units`` entries by
-construction, so broadcasting it is safe.
+buckets. The hot-unit list has at most all rows / ``hot_unit_rows`` entries, so
+broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from retestlens.functions.columns import fixture_id, is_blank
 from retestlens.operators.params import GAP_SECONDS, LINKED_STATIONS, RETRY_CODE
+from retestlens.sources.lineage import cut_lineage
 from retestlens.sources.schema import SEGMENT_COLUMNS
 
 # Time order of a unit's attempts: the instant, then these columns ascending, NULLs first.
@@ -274,7 +275,8 @@ def segment_frame(
 
     ``hot_units`` lists (unit_id, bucket seconds) of units to segment in time
     buckets; by default it is measured with :func:`find_hot_units`. With no hot
-    unit the plan is a single shuffle by ``unit_id``.
+    unit the plan is a single shuffle by ``unit_id``; rows of hot units are
+    written to the shared checkpoint folder first.
 
     Output keeps the routed columns plus ``unit_prev_step``, ``gap_s``,
     ``opens_session``, ``session_id``, ``prev_step``, ``prev_error_code``,
@@ -299,14 +301,13 @@ def segment_frame(
         normal = _normal_units(
             routed.join(F.broadcast(hot), "unit_id", "left_anti"), gap_seconds, retry_code, scope
         )
-        heavy = _hot_units(
+        # Bucket summaries are joined back to their rows; the rows come from the checkpoint, not the log again.
+        hot_rows = cut_lineage(
             routed.join(F.broadcast(hot), "unit_id", "inner").withColumn(
                 "_bucket", F.floor(F.col("epoch_s") / F.col("_bucket_s"))
-            ),
-            gap_seconds,
-            retry_code,
-            scope,
+            )
         )
+        heavy = _hot_units(hot_rows, gap_seconds, retry_code, scope)
         out = normal.select(*keep).unionByName(heavy.select(*keep))
     return out.withColumn("fixture", fixture_id("reader_ip", "jig"))
 

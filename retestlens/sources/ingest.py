@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retestlens.functions.columns import is_blank, parse_time
 from retestlens.operators.normalize import typed_projection
@@ -35,11 +37,32 @@ def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) ->
     """Load raw files under the fixed schema into ``table`` (typed, by dt) and ``quarantine`` (raw + reason).
 
     Both writes replace only the load dates present in the source, so loading
-    the same files again leaves each table as it was.
+    the same files again leaves each table as it was. Where a corrected file has
+    no bad rows left for a date, a single row without a reason replaces the old
+    ones; :func:`read_quarantine` leaves it out.
     """
     raw = read_raw_log(spark, source)
     write_partitioned(accepted_rows(raw), table)
-    write_partitioned(rejected_rows(raw), quarantine)
+    rejected = rejected_rows(raw)
+    loaded = raw.select("dt").distinct().where(F.col("dt").isin(_quarantined_dates(spark, quarantine)))
+    cleared = loaded.join(rejected, "dt", "left_anti")
+    write_partitioned(rejected.unionByName(cleared, allowMissingColumns=True), quarantine)
+
+
+def _quarantined_dates(spark: SparkSession, quarantine: str) -> list[int]:
+    """Load dates with rejected rows so far, one per calendar day at most."""
+    try:
+        return [r["dt"] for r in read_quarantine(spark, quarantine).select("dt").distinct().collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Rejected rows written by :func:`ingest_log`, with their reason."""
+    schema = StructType([StructField("reason", StringType()), *RAW_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(quarantine).where(F.col("reason").isNotNull()).select("reason", *RAW_COLUMNS)
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:

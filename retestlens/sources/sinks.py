@@ -48,8 +48,8 @@ def list_files(spark, uri: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(path) if st.isFile()]
 
 
-def write_partitioned(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
-    """Write a log table partitioned by load date.
+def write_partitioned(df: DataFrame, uri: str, mode: str = "overwrite", by: Sequence[str] = ("dt",)) -> None:
+    """Write a log table partitioned by load date, or by the columns ``by``.
 
     In overwrite mode only the load dates present in ``df`` are replaced
     (dynamic partition overwrite), so reloading the same files never doubles rows
@@ -58,7 +58,7 @@ def write_partitioned(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
     (
         df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
+        .partitionBy(*by)
         .parquet(uri)
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retestlens.operators.normalize import time_range
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.ingest import rejection_reason
-from retestlens.streaming.log_stream import raw_file_stream, read_ingested, upsert_batch
+from retestlens.streaming.log_stream import raw_file_stream, read_histories, upsert_batch
 
 
 def reclassify_touched_units(
@@ -38,7 +38,7 @@ def reclassify_touched_units(
     so a unit that is left without any replaces its earlier ones too.
     """
     touched = rejection_reason(batch).where(F.col("reason").isNull()).select("unit_id").distinct()
-    history = read_ingested(spark, table).join(touched, "unit_id", "left_semi")
+    history = read_histories(spark, table, touched)
     if start is not None and end is not None:
         history = time_range(history, start, end)
     root = episodes_out.rstrip("/")

@@ -2,7 +2,7 @@
 
 Log files land in a folder; Structured Streaming picks them up with the fixed
 13-column schema. Each micro-batch is merged into a table partitioned by load
-date with ``foreachBatch``:
+date and a hash of the unit with ``foreachBatch``:
 
 * accepted rows are appended unless an identical raw row (all 13 columns,
   NULL equal to NULL) is already in the table, so re-sent copies and replayed
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from retestlens.operators.normalize import typed_projection
@@ -31,7 +31,17 @@ from retestlens.sources.late import merge_late_into_table
 from retestlens.sources.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from retestlens.sources.sinks import write_partitioned
 
-KEYED_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("row_key", StringType(), True)])
+KEYED_SCHEMA = StructType(
+    EVENT_SCHEMA.fields + [StructField("row_key", StringType(), True), StructField("unit_bucket", IntegerType(), True)]
+)
+
+#: Units are spread over this many folders of each load date, so that a few units' history is read from few of them.
+UNIT_BUCKETS = 32
+
+
+def unit_bucket() -> Column:
+    """The folder number that holds a unit's rows."""
+    return F.pmod(F.xxhash64("unit_id"), F.lit(UNIT_BUCKETS)).cast("int")
 
 
 def raw_row_key() -> Column:
@@ -53,6 +63,13 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(KEYED_SCHEMA).parquet(table).select(*EVENT_COLUMNS)
 
 
+def read_histories(spark: SparkSession, table: str, units: DataFrame) -> DataFrame:
+    """All ingested rows of ``units``, read from their folders only; at most ``UNIT_BUCKETS`` folder numbers are fetched."""
+    folders = [r["unit_bucket"] for r in units.select(unit_bucket().alias("unit_bucket")).distinct().collect()]
+    stored = spark.read.schema(KEYED_SCHEMA).parquet(table).where(F.col("unit_bucket").isin(folders))
+    return stored.join(units, "unit_id", "left_semi").select(*EVENT_COLUMNS)
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
     """Merge one micro-batch of raw rows into the keyed log table and the quarantine."""
     tagged = rejection_reason(batch.select(*RAW_COLUMNS))
@@ -70,7 +87,10 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         days = rows.select("dt").distinct()
         seen = existing.join(days, "dt", "left_semi").select("dt", "row_key")
         rows = rows.join(seen, ["dt", "row_key"], "left_anti")
-    write_partitioned(typed_projection(rows, keep=("row_key",)), table, mode="append")
+    folders = ("dt", "unit_bucket")
+    typed = typed_projection(rows, keep=("row_key",)).withColumn("unit_bucket", unit_bucket())
+    # Rebalancing writes few files per folder and still splits a folder that most rows fall into.
+    write_partitioned(typed.hint("rebalance", *folders), table, mode="append", by=folders)
 
 
 def raw_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:

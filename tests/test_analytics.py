@@ -67,8 +67,10 @@ def test_sampled_histories_are_whole_and_sized(spark, analysis):
 
 
 def test_predictor_beats_majority_on_held_out_groups(spark, analysis):
-    pred = an.reproduction_predictor(analysis.episode_frame("retry")).collect()
+    scored = an.reproduction_predictor(analysis.episode_frame("retry")).collect()
+    pred = [r for r in scored if r["reproduced"] is not None]
     assert len(pred) > 50
+    assert len(scored) > len(pred), "first failures that await their retry are scored too"
     accuracy = sum(r["predicted"] == r["reproduced"] for r in pred) / len(pred)
     frame = analysis.episode_frame("retry")
     train = (
@@ -80,7 +82,7 @@ def test_predictor_beats_majority_on_held_out_groups(spark, analysis):
     majority = train >= 0.5
     baseline = sum(r["reproduced"] == majority for r in pred) / len(pred)
     assert accuracy >= baseline
-    assert all(0.0 <= r["probability"] <= 1.0 for r in pred)
+    assert all(0.0 <= r["probability"] <= 1.0 for r in scored)
 
 
 def test_multi_window_rates_take_the_largest_rate_per_window(spark):
@@ -98,6 +100,7 @@ def test_multi_window_rates_take_the_largest_rate_per_window(spark):
 def test_skip_recommendation_follows_rates(spark):
     rows = q.skip_recommendation(spark, data_dir("sf0.001")).collect()
     assert rows
+    assert all(r["first_fail_item"] for r in rows)
     for r in rows:
         assert r["grain"] in ("retry", "retest")
         if r["recommendation"] == "skip":

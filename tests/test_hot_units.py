@@ -22,6 +22,12 @@ def test_bucketed_segmentation_equals_plain(spark, folder):
     assert spark_rows(split.report("retry")) == spark_rows(plain.report("retry"))
 
 
+def test_hot_units_read_the_log_once(spark):
+    segmented = Analysis(raw_log(spark, data_dir("sf0.001")), hot_unit_rows=20).segmented
+    plan = segmented._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1, "hot rows come from the checkpoint"
+
+
 def test_every_unit_over_the_limit_is_hot(spark):
     a = Analysis(raw_log(spark, data_dir("sf0.001")), hot_unit_rows=20)
     rows = [r["count"] for r in a.events.groupBy("unit_id").count().collect()]

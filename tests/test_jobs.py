@@ -1,5 +1,6 @@
 """Jobs that write: layout of their outputs, reruns, and the one-pass window reports."""
 
+import csv
 import glob
 import os
 import tempfile
@@ -11,7 +12,7 @@ from retestlens.operators.normalize import accepted, typed_projection
 from retestlens.plans import jobs
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources import ingest, late
-from retestlens.sources.readers import read_late_attempts, read_raw_log, read_table, table_path
+from retestlens.sources.readers import read_late_attempts, read_raw_log, read_table, rows_source, table_path
 from retestlens.sources.schema import EVENT_COLUMNS, REPORT_COLUMNS
 from retestlens.sources.sinks import export_single_csv
 from tests.compare import spark_rows
@@ -149,3 +150,49 @@ def test_report_job_cuts_lineage_before_the_reports(spark):
     plan = cut._jdf.queryExecution().analyzed().toString()
     assert "Relation" not in plan or "parquet" not in plan.lower()
     assert spark_rows(cut) == spark_rows(a.partials)
+
+
+def test_corrected_file_clears_old_rejected_rows(spark, work):
+    # A made-up row with a bad time, then the same row corrected.
+    row = (20250801, "bad", "U1", "M1", "L1", "10.0.0.1", "J1", "T", "PASS", None, "TOP42", None, "1.0")
+    for name, at in (("first", "bad"), ("corrected", "20250801120000")):
+        rows_source(spark, [(row[0], at, *row[2:])]).write.parquet(f"{work}/{name}")
+        ingest.ingest_log(spark, f"{work}/{name}", f"{work}/log", f"{work}/quarantine")
+        rejected = ingest.read_quarantine(spark, f"{work}/quarantine").count()
+        assert rejected == (1 if name == "first" else 0)
+    assert ingest.read_log_table(spark, f"{work}/log").count() == 1
+
+
+def test_report_job_limits_dates_and_stations(spark, work):
+    source = table_path(SMALL, "inspection_log")
+    read_raw_log(spark, source).write.partitionBy("dt").parquet(f"{work}/log")
+    whole = jobs.report_job(spark, source, f"{work}/a")
+    wide = jobs.report_job(spark, f"{work}/log", f"{work}/b", load_dates=(20250101, 20251231))
+    assert spark_rows(wide) == spark_rows(whole)
+    without_volume = jobs.report_job(spark, f"{work}/log", f"{work}/c", stations=["TOP41"])
+    assert without_volume.count() == 0 and without_volume.columns == whole.columns
+
+
+def test_revisions_of_made_up_reports(spark):
+    columns = "grain string, model string, station string, test_name string, first_fail_item string, true_alarm_episodes long, false_alarm_episodes long, reproduction_rate double"
+    same = ("retry", None, "TOP42", None, "same", 1, 1, 0.5)
+    before = [same, same, ("retry", "M", "TOP42", "T", "gone", 2, 0, 1.0), ("retry", "M", "TOP42", "T", "more", 1, 0, 1.0)]
+    after = [same, ("retry", "M", "TOP42", "T", "more", 1, 1, 0.5), ("retest", "M", "TOP42", "T", "new", 0, 3, 0.0)]
+    got = jobs.report_revisions(spark.createDataFrame(before, columns), spark.createDataFrame(after, columns)).collect()
+    assert sorted(tuple(r)[4:] for r in got) == [
+        ("gone", "removed", 2, 0, 0, 0, 1.0, None),
+        ("more", "changed", 1, 1, 0, 1, 1.0, 0.5),
+        ("new", "added", 0, 0, 0, 3, None, 0.0),
+    ]
+
+
+def test_single_file_reads_back_unchanged(spark, work):
+    odd = [('a,"b"', 1), ("two\nlines", 2), (" spaced ", 3)]  # made up to need quoting
+    export_single_csv(spark.createDataFrame(odd, "item string, n int"), f"{work}/odd", [F.col("n")])
+    export_single_csv(spark.createDataFrame([], "item string, n int"), f"{work}/empty", [F.col("n")])
+    (odd_file,) = glob.glob(f"{work}/odd/part-*.csv")
+    (empty_file,) = glob.glob(f"{work}/empty/part-*.csv")
+    with open(odd_file, newline="") as f:
+        assert list(csv.reader(f)) == [["item", "n"], *[[item, str(n)] for item, n in odd]]
+    with open(empty_file) as f:
+        assert f.read() == "item,n\n"
