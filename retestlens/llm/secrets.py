@@ -29,13 +29,25 @@ HEX = re.compile("[0-9a-f]{32,}")
 
 #: Name parts that make an assigned literal sensitive, and how much.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.7, "secret": 1.0, "token": 0.9,
-    "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "key": 0.5, "salt": 0.5,
-}
+    "password": 1.0,
+    "passwd": 1.0,
+    "passphrase": 1.0,
+    "pwd": 0.9,
+    "pass": 0.7,
+    "secret": 1.0,
+    "token": 0.9,
+    "apikey": 1.0,
+    "credential": 0.9,
+    "credentials": 0.9,
+    "private": 0.6,
+    "auth": 0.6,
+    "key": 0.5,
+    "salt": 0.5,
+}
 
 PAIR = re.compile(
     r"""(?P<name>[A-Za-z_][\w.-]{0,80})["'\]]{0,2}[ \t]{0,20}(?:=>|:=|=|:)[ \t]{0,20}"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.){1,500})"|'(?P<single>(?:[^'\\\n]|\\.){1,500})'|(?P<bare>[^\s"'`,;(){}\[\]<>$]{1,500}))""",
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>$]++))""",
     re.ASCII,
 )
 NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
