@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -152,18 +152,23 @@ def spanning_links(points: np.ndarray, mask: np.uint64, allowed: int, max_bits:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """The id and ``fp``, the fingerprint as a signed number, of each row."""
-    rows = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text"))
-    schema = T.StructType([rows.schema[0], T.StructField("fp", T.LongType())])
+    """The id, ``copy``, a hash that tells texts of one id apart, and ``fp``, the fingerprint as a signed number, of each row."""
+    rows = docs.select(F.col(id_col), F.xxhash64(text_col).alias("copy"), F.col(text_col).cast("binary").alias("_text"))
+    schema = T.StructType([rows.schema[0], T.StructField("copy", T.LongType()), T.StructField("fp", T.LongType())])
 
     def hash_texts(batches):
         for piece in pieces(batches, "_text"):
-            out = np.array([fingerprint(t or b"", shingle) for t in piece.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(out.view(np.int64))], names=schema.names)
+            out = np.array([fingerprint(t or b"", shingle) for t in piece.column(2).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), pa.array(out.view(np.int64))], names=schema.names)
 
     return rows.mapInArrow(hash_texts, schema)
 
 
+def _row_key(id_: Column, copy: Column) -> Column:
+    """A row's id and text as one value; null ids come last."""
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), copy.alias("copy"))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int, shard: int = SHARD) -> DataFrame:
     """Links (a, b) between the fingerprints ``fp`` that connect all pairs within ``max_bits`` bits."""
     count = distinct.count()
@@ -189,6 +194,16 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, shard: int = SHARD) ->
     return dealt.groupBy("leaf").applyInArrow(pair, "a long, b long")
 
 
+def _group_firsts(prints: DataFrame, id_col: str, max_bits: int, shard: int) -> DataFrame:
+    """``fp`` and ``first``, the smallest row key of its group, for each distinct fingerprint."""
+    distinct = prints.groupBy("fp").agg(F.min(_row_key(F.col(id_col), F.col("copy"))).alias("own"))
+    roots = connected_components(fingerprint_links(distinct, max_bits, shard))
+    labelled = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "own", F.coalesce("component", "fp").alias("root")
+    )
+    return labelled.join(labelled.groupBy("root").agg(F.min("own").alias("first")), "root").select("fp", "first")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4, shard: int = SHARD
 ) -> DataFrame:
@@ -202,20 +217,21 @@ def near_duplicates(
     Rows may repeat; other columns are ignored.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
-    distinct = prints.groupBy("fp").agg(F.min(id_col).alias("first"))
-    roots = connected_components(fingerprint_links(distinct, max_bits, shard))
-    labelled = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("root")
-    )
-    groups = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = labelled.join(groups, "root").select("fp", "component_id")
-    return prints.join(of_print, "fp").select(
-        id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return prints.join(_group_firsts(prints, id_col, max_bits, shard), "fp").select(
+        id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id")
     )
 
 
-def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows, all columns unchanged, whose id is the smallest of their group of near duplicates."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["_first"]), "left_semi")
+def keep_first_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4, shard: int = SHARD
+) -> DataFrame:
+    """One row, its columns unchanged, of each group of near duplicates: the one of smallest id.
+
+    Where texts of one group share that id, or all its ids are null, one of them
+    stays; of rows that repeat both id and text, any one stays.
+    """
+    prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
+    first = _group_firsts(prints, id_col, max_bits, shard).select(F.col("first").alias("_row_key")).distinct()
+    # Repeated rows are combined before they are shuffled, and the join then finds them where they are.
+    rows = docs.withColumn("_row_key", _row_key(F.col(id_col), F.xxhash64(text_col))).dropDuplicates(["_row_key"])
+    return rows.join(first, "_row_key", "left_semi").select(docs.columns)
