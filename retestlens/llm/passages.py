@@ -28,8 +28,10 @@ GRAM = 8
 INDEX_WORDS = 1 << 20  # words in one index, more only where they share an anchor
 ODD = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["doc", "copy"]
-CUT = "deal anchor content doc copy start count copied"
-STRETCH = "deal long, anchor long, content long, doc long, copy int, start int, count int, copied boolean"
+# Stretches are many and small, so ``place`` holds four numbers in the bits of one:
+# copy (15), start (31), count (16) and whether the stretch is a known copy (1).
+STRETCH = "anchor long, content long, doc long, place long"
+MAX_LENGTH = (1 << 16) - 1
 
 
 def stretches(hashes: np.ndarray, doc: np.ndarray, length: int):
@@ -79,8 +81,8 @@ def _cut(length: int):
     """Texts to their stretches.
 
     A stretch that follows an equal one in the same piece is known to be
-    ``copied``, so it need not meet its anchor's others: it is dealt out at
-    random, which keeps endlessly repeated words from piling up in one task.
+    copied, so it need not meet its anchor's others: it is dealt out by its own
+    place, which keeps endlessly repeated words from piling up in one task.
     """
 
     def cut(batches):
@@ -91,15 +93,13 @@ def _cut(length: int):
             if len(start):
                 own = np.searchsorted(begin + counts, start, "right")
                 keys = [piece.column(k).to_numpy()[own] for k in (0, 1)]
-                place = (start - begin[own]).astype(np.int32)
-                order = np.lexsort((place, keys[1], keys[0], content))
+                place = keys[1].astype(np.int64) << 48 | (start - begin[own]) << 17 | count << 1
+                order = np.lexsort((place, keys[0], content))
                 new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
                 first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
                 copied = np.zeros(len(order), bool)
-                copied[order] = np.logical_or.reduce([x[order] != x[first] for x in (*keys, place)])
-                deal = np.where(copied, mixed(np.arange(len(order), dtype=np.uint64) + content), anchor)
-                columns = [x.view(np.int64) for x in (deal, anchor, content)]
-                yield _table(CUT, *columns, *keys, place, count.astype(np.int32), copied)
+                copied[order] = (keys[0][order] != keys[0][first]) | (place[order] != place[first])
+                yield _table("anchor content doc place", anchor.view(np.int64), content.view(np.int64), keys[0], place | copied)
 
     return cut
 
@@ -117,18 +117,19 @@ def _shared(batches):
         if rows is None:
             return
         rows = rows.combine_chunks().to_batches()[0]
-        anchor, content, *place = (rows.column(k).to_numpy() for k in range(1, 6))
-        known = rows.column("copied").to_numpy(zero_copy_only=False)
+        anchor, content, doc, place = (c.to_numpy() for c in rows.columns)
+        known = place & 1 == 1
         equal = lambda x: np.concatenate([[False], x[1:] == x[:-1]])
         same = equal(anchor)
         copied = same & equal(content)
-        again = copied & np.logical_and.reduce([equal(x) for x in place])
+        again = copied & equal(doc) & equal(place >> 1)
         copied |= known
         pick = (same | np.append(same[1:], False) | known) & ~again
         end = len(anchor) - (batch is not None)
         pick[:judged], pick[end:] = False, False
-        found = rows.filter(pa.array(pick))
-        yield _table("anchor doc copy start count first", *(found.column(k) for k in (1, 3, 4, 5, 6)), ~copied[pick])
+        found = place[pick]
+        parts = [x.astype(np.int32) for x in (found >> 48, found >> 17 & 0x7FFFFFFF, found >> 1 & MAX_LENGTH)]
+        yield _table("anchor doc copy start count first", anchor[pick], doc[pick], *parts, ~copied[pick])
         judged = int(end > 0)
         held = rows.slice(max(end - 1, 0))
 
@@ -225,12 +226,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     order, and rows that repeat both as one text, whose result each of them gets. Other
     columns are ignored.
     """
+    if not 0 < length <= MAX_LENGTH:
+        raise ValueError(f"length must be from 1 to {MAX_LENGTH} words")
     rows = _rows(docs, id_col, text_col)
     cut = rows.mapInArrow(_cut(length), STRETCH)
-    order = ["anchor", "content", "doc", "copy", "start"]
+    known_copy = F.col("place").bitwiseAND(F.lit(1)) == 1
+    deal = F.when(known_copy, F.xxhash64("content", "doc", "place")).otherwise(F.col("anchor"))
     shared = cut_lineage(
-        cut.repartition("deal")
-        .sortWithinPartitions(*order)
+        cut.repartition(deal)
+        .sortWithinPartitions("anchor", "content", "doc", "place")
         .mapInArrow(_shared, "anchor long, doc long, copy int, start int, count int, first boolean")
     )
     size = (F.col("count") + (length - 1)).alias("size")
