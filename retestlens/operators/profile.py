@@ -4,9 +4,8 @@ Before the heavy segmentation runs, the analysis needs two small facts about
 the log: attempts and retest requests per (model, station), which choose the
 models and stations, and which units are hot. Both come from a single scan:
 every row is tagged twice - once by (model, station), once by unit - and one
-aggregation, combined map-side, counts both. Only the station rows and the
-units above the absolute hot floor come back to the driver, and their number is
-checked before they are fetched.
+aggregation, combined map-side, counts both. Only the units above the absolute
+hot floor come back to the driver.
 """
 
 from __future__ import annotations
@@ -19,12 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retestlens.operators.params import RETRY_CODE
-from retestlens.operators.route import station_activity
-from retestlens.operators.segments import HOT_UNIT_ROWS, find_hot_units
-
-# The (model, station) aggregate has one row per model and station code; this
-# bound is far above any real shop floor.
-MAX_ACTIVITY_ROWS = 1_000_000
+from retestlens.operators.segments import HOT_UNIT_ROWS
+from retestlens.sources.lineage import cut_lineage
 
 
 def tagged_counts(
@@ -74,27 +69,15 @@ def profile_log(
     hot_unit_rows: int = HOT_UNIT_ROWS,
     scope: Sequence[str] = (),
 ) -> LogProfile:
-    """Station activity (as a literal table) and the hot units with their bucket widths.
+    """Station activity and the hot units with their bucket widths, from one scan.
 
-    A unit is hot above ``hot_unit_rows`` rows. If more rows than the bound
-    would come back, the activity stays a lazy frame and the hot units are
-    found with a separate top-k query instead.
+    A unit is hot above ``hot_unit_rows`` rows, so at most one row of the log in
+    that many can name one. The counts are written to the shared checkpoint
+    folder; only the hot units are fetched.
     """
-    spark = events.sparkSession
-    bound = MAX_ACTIVITY_ROWS
-    counts = tagged_counts(events, retry_code, hot_unit_rows, scope)
-    rows = counts.limit(bound + 1).collect()
-    if len(rows) > bound:
-        return LogProfile(
-            station_activity(events, retry_code, scope), find_hot_units(events, hot_unit_rows)
-        )
-    names = [*scope, "model", "station", "attempts", "retests"]
-    stations = [tuple(r[c] for c in names) for r in rows if r["kind"] == 0]
+    counts = cut_lineage(tagged_counts(events, retry_code, hot_unit_rows, scope))
     hot = [
         (r["unit_id"], max(1, math.ceil((r["last_s"] - r["first_s"] + 1) * hot_unit_rows / r["attempts"])))
-        for r in rows
-        if r["kind"] == 1 and r["attempts"] > hot_unit_rows
+        for r in counts.where("kind = 1").collect()
     ]
-    schema = counts.select(*names).schema
-    activity = spark.createDataFrame(stations, schema)
-    return LogProfile(activity, hot)
+    return LogProfile(counts.where("kind = 0").select(*scope, "model", "station", "attempts", "retests"), hot)

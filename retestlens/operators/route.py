@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retestlens.operators.bounded import materialize_small
 from retestlens.operators.params import MIN_ROUTE_LENGTH, RETRY_CODE, TOP_N, VOLUME_STATION
+from retestlens.sources.lineage import cut_lineage
 
 # Optional leading key columns (a report window, a site) that split one run into
 # independent analyses; every grouping, window and join carries them.
@@ -190,14 +190,10 @@ class RouteModel:
     """The intermediate tables of route learning, built lazily from one event frame.
 
     ``activity`` may be passed in when the per-(model, station) aggregate was
-    already computed. :meth:`materialized` fetches the bounded tally once, so
-    the route itself is derived from a literal table and no plan that uses the
-    route carries the route-learning plan inside it.
+    already computed. :meth:`materialized` computes the tally once, so no plan
+    that uses the route carries the route-learning plan inside it.
     """
 
-    # The tally has at most models x lengths x positions x stations rows.
-    MAX_TALLY_ROWS = 1_000_000
-
     def __init__(
         self,
         events: DataFrame,
@@ -232,13 +228,8 @@ class RouteModel:
         return clean_unit_passes(self.unit_stations, self.modal, self.scope)
 
     def materialized(self) -> "RouteModel":
-        """Fetch the tally once (size checked) and rebuild the small tables from it.
-
-        ``tally_is_small`` records whether the bound held; when it did, every
-        table derived from the tally, the route included, is bounded too.
-        """
-        tally, self.tally_is_small = materialize_small(self.tally, self.MAX_TALLY_ROWS)
-        self._from_tally(tally)
+        """Write the tally to the shared checkpoint folder and rebuild the small tables from it."""
+        self._from_tally(cut_lineage(self.tally))
         return self
 
 

@@ -63,20 +63,17 @@ def routed_steps(
     events: DataFrame,
     route: DataFrame,
     linked_stations: Sequence[str] = LINKED_STATIONS,
-    broadcast_route: bool = True,
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the route position and step to every attempt on the route.
 
     Rows of other models or off-route stations drop out; a station that holds
     two positions yields a row for each. A linked station takes position - 1
-    as its step. A learned route has at most top_n x stations rows and is
-    broadcast, and so is a supplied one of such a size.
+    as its step. A route has one row per model and position, whatever the size
+    of the log, and is broadcast.
     """
     r = route.select(*scope, "model", "station", F.col("position").cast("int").alias("position"))
-    if broadcast_route:
-        r = F.broadcast(r)
-    return events.join(r, [*scope, "model", "station"], "inner").withColumn(
+    return events.join(F.broadcast(r), [*scope, "model", "station"], "inner").withColumn(
         "step", (F.col("position") - F.col("station").isin(list(linked_stations)).cast("int")).cast("int")
     )
 

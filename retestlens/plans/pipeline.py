@@ -28,9 +28,9 @@ from retestlens.operators.params import (
     VOLUME_STATION,
 )
 from retestlens.operators.route import RouteModel
-from retestlens.operators.bounded import materialize_small
 from retestlens.operators.profile import LogProfile, profile_log
 from retestlens.operators.segments import HOT_UNIT_ROWS, find_hot_units, routed_steps, segment_frame
+from retestlens.sources.lineage import cut_lineage
 from retestlens.sources.schema import REPORT_COLUMNS
 
 
@@ -78,10 +78,9 @@ class Analysis:
 
     @cached_property
     def route(self) -> DataFrame:
-        """The route in use: the supplied one, or the learned one fetched once as a literal table."""
+        """The route in use, supplied or learned, computed once so that no query that joins it carries its plan."""
         if self.given_route is not None:
-            route, self._route_is_small = materialize_small(self.given_route, RouteModel.MAX_TALLY_ROWS)
-            return route
+            return cut_lineage(self.given_route)
         model = RouteModel(
             self.events,
             self.top_n,
@@ -91,20 +90,11 @@ class Analysis:
             activity=self.profile.activity,
             scope=self.scope,
         ).materialized()
-        if not model.tally_is_small:
-            self._route_is_small = False
-            return model.route
-        # Derived from a bounded tally, the route is bounded too; fetching it keeps its
-        # small plan out of every query that joins it.
-        route, self._route_is_small = materialize_small(model.route, RouteModel.MAX_TALLY_ROWS)
-        return route
+        return cut_lineage(model.route)
 
     @cached_property
     def routed(self) -> DataFrame:
-        route = self.route
-        return routed_steps(
-            self.events, route, self.linked_stations, broadcast_route=self._route_is_small, scope=self.scope
-        )
+        return routed_steps(self.events, self.route, self.linked_stations, scope=self.scope)
 
     @cached_property
     def hot_units(self) -> list[tuple[str, int]]:

@@ -34,16 +34,14 @@ def test_every_unit_over_the_limit_is_hot(spark):
     assert len(a.hot_units) == sum(n > 20 for n in rows) <= sum(rows) / 20
 
 
-def test_results_hold_when_small_tables_exceed_their_bounds(spark, monkeypatch):
-    from retestlens.operators import profile
-    from retestlens.operators.route import RouteModel
-
+@pytest.mark.parametrize("given", [False, True])
+def test_the_route_is_broadcast_whatever_its_estimated_size(spark, given):
     raw = raw_log(spark, data_dir("sf0.001"))
-    expected = spark_rows(Analysis(raw).report("retry"))
-    # Force both fetch bounds to fail so the lazy, size-agnostic plans are used instead.
-    monkeypatch.setattr(profile, "MAX_ACTIVITY_ROWS", 1)
-    monkeypatch.setattr(RouteModel, "MAX_TALLY_ROWS", 1)
-    lazy = Analysis(raw)
-    assert lazy.profile.hot_units == []
-    assert spark_rows(lazy.report("retry")) == expected
-    assert lazy._route_is_small is False
+    route = Analysis(raw).route if given else None
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = Analysis(raw, route=route).routed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
