@@ -28,9 +28,11 @@ GRAM = 8
 INDEX_WORDS = 1 << 20  # words in one index, more only where they share an anchor
 ODD = np.uint64(0x9E3779B97F4A7C15)
 KEY = ["doc", "copy"]
-# Stretches are many and small, so ``place`` holds four numbers in the bits of one:
-# copy (15), start (31), count (16) and whether the stretch is a known copy (1).
-STRETCH = "anchor long, content long, doc long, place long"
+# Stretches are many and small, so two columns hold two numbers each: ``anchor`` the upper 48 bits
+# of the anchor's hash and the count (16), ``place`` the start (32) and whether the stretch is a
+# known copy (32). Anchors that agree by chance only share an index. With ``place`` in front and
+# ``doc`` at the end, the zeros of neighbouring rows meet and compress well.
+STRETCH = "place long, anchor long, content long, copy long, doc long"
 MAX_LENGTH = (1 << 16) - 1
 
 
@@ -62,9 +64,8 @@ def stretches(hashes: np.ndarray, doc: np.ndarray, length: int):
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The key of each text: its id, null as the smallest, and a number that tells texts of one id apart."""
-    copy = F.xxhash64(text_col).bitwiseAND(F.lit(32767)).cast("int")
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), copy.alias("copy"), F.col(text_col).alias("text"))
+    """The key of each text: its id, null as the smallest, and the 64-bit hash of the text, which tells texts of one id apart."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
 
 
 def _word_hashes(texts: pa.Array):
@@ -92,14 +93,15 @@ def _cut(length: int):
             start, count, anchor, content = stretches(hashes, np.repeat(np.arange(len(counts)), counts), length)
             if len(start):
                 own = np.searchsorted(begin + counts, start, "right")
-                keys = [piece.column(k).to_numpy()[own] for k in (0, 1)]
-                place = keys[1].astype(np.int64) << 48 | (start - begin[own]) << 17 | count << 1
-                order = np.lexsort((place, keys[0], content))
+                doc, copy = (piece.column(k).to_numpy()[own] for k in (0, 1))
+                place = (start - begin[own]) << 32
+                order = np.lexsort((place, copy, doc, content))
                 new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
                 first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
                 copied = np.zeros(len(order), bool)
-                copied[order] = (keys[0][order] != keys[0][first]) | (place[order] != place[first])
-                yield _table("anchor content doc place", anchor.view(np.int64), content.view(np.int64), keys[0], place | copied)
+                copied[order] = np.logical_or.reduce([x[order] != x[first] for x in (doc, copy, place)])
+                anchor = anchor.view(np.int64) & ~MAX_LENGTH | count
+                yield _table("place anchor content copy doc", place | copied, anchor, content.view(np.int64), copy, doc)
 
     return cut
 
@@ -117,19 +119,19 @@ def _shared(batches):
         if rows is None:
             return
         rows = rows.combine_chunks().to_batches()[0]
-        anchor, content, doc, place = (c.to_numpy() for c in rows.columns)
+        place, anchor, content, copy, doc = (c.to_numpy() for c in rows.columns)
+        anchor, count = anchor & ~MAX_LENGTH, (anchor & MAX_LENGTH).astype(np.int32)
         known = place & 1 == 1
         equal = lambda x: np.concatenate([[False], x[1:] == x[:-1]])
         same = equal(anchor)
         copied = same & equal(content)
-        again = copied & equal(doc) & equal(place >> 1)
+        again = copied & equal(doc) & equal(copy) & equal(place >> 32)
         copied |= known
         pick = (same | np.append(same[1:], False) | known) & ~again
         end = len(anchor) - (batch is not None)
         pick[:judged], pick[end:] = False, False
-        found = place[pick]
-        parts = [x.astype(np.int32) for x in (found >> 48, found >> 17 & 0x7FFFFFFF, found >> 1 & MAX_LENGTH)]
-        yield _table("anchor doc copy start count first", anchor[pick], doc[pick], *parts, ~copied[pick])
+        start = (place >> 32).astype(np.int32)
+        yield _table("anchor doc copy start count first", *(x[pick] for x in (anchor, doc, copy, start, count, ~copied)))
         judged = int(end > 0)
         held = rows.slice(max(end - 1, 0))
 
@@ -231,21 +233,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = _rows(docs, id_col, text_col)
     cut = rows.mapInArrow(_cut(length), STRETCH)
     known_copy = F.col("place").bitwiseAND(F.lit(1)) == 1
-    deal = F.when(known_copy, F.xxhash64("content", "doc", "place")).otherwise(F.col("anchor"))
+    deal = F.when(known_copy, F.xxhash64("content", "doc", "copy", "place")).otherwise(F.shiftright("anchor", 16))
     shared = cut_lineage(
         cut.repartition(deal)
-        .sortWithinPartitions("anchor", "content", "doc", "place")
-        .mapInArrow(_shared, "anchor long, doc long, copy int, start int, count int, first boolean")
+        .sortWithinPartitions("anchor", "content", "doc", "copy", "place")
+        .mapInArrow(_shared, "anchor long, doc long, copy long, start int, count int, first boolean")
     )
     size = (F.col("count") + (length - 1)).alias("size")
     to_index = shared.where("first").groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "count", size)).alias("spans"))
     indexed = (
         rows.join(to_index, KEY)
         .select(*KEY, "text", "spans")
-        .mapInArrow(_take_words, "anchor long, doc long, copy int, start int, count int, words binary")
+        .mapInArrow(_take_words, "anchor long, doc long, copy long, start int, count int, words binary")
     )
     later = (
-        indexed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "doc long, copy int, start int, count int")
+        indexed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "doc long, copy long, start int, count int")
     )
     ranges = (
         shared.where("not first").select(*KEY, "start", "count").unionByName(later)
