@@ -1,7 +1,8 @@
 """Licence recognition by known sentences.
 
-A text is cut into sentences, each sentence is normalised (lower case, letters
-and digits only) and looked up among known licence sentences. The identifiers
+A text is normalised (lower case, letters and digits only) and searched for known
+licence sentences. These may be wrapped over lines, also in comments; each has to
+begin and end where a sentence or a line does. The identifiers
 found, in text order, are then matched against ordered licence rules: the first
 rule whose identifier sequence occurs wins its identifiers, so a full licence
 text is reported once and not again through one of its parts.
@@ -11,6 +12,8 @@ Everything is a column expression on the row itself: no shuffle, no join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,9 +65,30 @@ RULES = (
 MARKERS = "licen[sc]|permission|redistribut|warrant|copyright"
 
 
-def normalise_sentence(c: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
+# What stands between words, by what it ends: upper-case letters, which no normalised text has.
+SENTENCE_END, LINE_END = "S", "L"
+OTHER = r"[^\p{L}\p{N}]"
+#: A run between words that ends a sentence: with a sign before white space, or with a blank line.
+ENDS_SENTENCE = rf"(?<!{OTHER})(?:[^\p{{L}}\p{{N}}.?;:]*+[.?;:][^\p{{L}}\p{{N}}\s]*+\s|[^\p{{L}}\p{{N}}\n]*+\n[^\p{{L}}\p{{N}}\n]*+\n){OTHER}*+"
+#: Any other that holds a line break.
+ENDS_LINE = rf"(?<!{OTHER})[^\p{{L}}\p{{N}}\n]*+\n{OTHER}*+"
+#: Comment leaders that are words; all others are signs.
+LEADER = r"(?m)^[ \t]*+(?:dnl|rem)(?=\s|$)"
+
+
+def normalise(c: Column) -> Column:
+    """Lower-case words with one character between them: ``SENTENCE_END``, ``LINE_END`` or a space."""
+    c = F.regexp_replace(F.regexp_replace(F.lower(c), LEADER, ""), ENDS_SENTENCE, SENTENCE_END)
+    c = F.regexp_replace(c, ENDS_LINE, LINE_END)
+    return F.regexp_replace(c, OTHER + "++", " ")
+
+
+def sentence_pattern(bodies) -> str:
+    """Matches each of the normalised sentences, the longest first, between ends of sentences or lines."""
+    gap = f"[ {LINE_END}]"
+    either = "|".join(gap.join(map(re.escape, b.split())) for b in sorted(bodies, key=len, reverse=True))
+    edge = f"[{SENTENCE_END}{LINE_END}]"
+    return f"(?:(?<={edge})|^ ?)(?:{either})(?= ?$|{edge})"
 
 
 def scan_licenses(
@@ -78,25 +102,26 @@ def scan_licenses(
 
     ``sentence_ids`` lists the known sentences in text order, ``licenses`` the
     licences whose rules they satisfy (each once, in rule order), and
-    ``unknown_sentences`` counts sentences that speak of a licence but are not
-    known. Sentences without such a marker may stand between those of a rule.
-    Null and empty texts give empty lists; repeated rows are judged one by one;
-    other input columns are ignored.
+    ``unknown_sentences`` counts sentences, or what known ones leave of them,
+    that speak of a licence but are not known. Other sentences may stand
+    between those of a rule. Null and empty texts give empty lists; repeated
+    rows are judged one by one; other input columns are ignored.
     """
     text = F.col(text_col)
     known = F.create_map(*[F.lit(x) for name, body in sentences.items() for x in (body, name)])
-    cut = F.split(text, r"(?<=[.?;:])[^\p{L}\p{N}\s]*\s+|\n")
-    marked = F.filter(cut, lambda s: s.rlike("(?i)" + MARKERS))
-    found = F.when(text.rlike("(?i)" + MARKERS), F.transform(marked, normalise_sentence))
-    ids = F.transform(F.coalesce("_found", F.array().cast("array<string>")), lambda s: F.coalesce(F.try_element_at(known, s), F.lit("")))
-    # Identifiers are joined as |a|b|c|; a rule that applies takes its part out.
-    rest = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
-    out = docs.select(F.col(id_col), found.alias("_found")).select(F.col(id_col), ids.alias("_ids"))
+    pattern = F.lit(sentence_pattern(sentences.values()))
+    body = lambda s: F.trim(F.translate(s, SENTENCE_END + LINE_END, "  "))
+    none = F.array().cast("array<string>")
+    out = docs.select(F.col(id_col), F.when(text.rlike("(?i)" + MARKERS), normalise(text)).alias("_words"))
+    ids = F.transform(F.regexp_extract_all("_words", pattern, F.lit(0)), lambda s: F.try_element_at(known, body(s)))
+    others = F.split(F.regexp_replace("_words", pattern, F.lit(SENTENCE_END)), SENTENCE_END)
     out = out.select(
         id_col,
-        F.filter("_ids", lambda s: s != "").alias("sentence_ids"),
-        F.size(F.filter("_ids", lambda s: s == "")).cast("long").alias("unknown_sentences"),
+        F.coalesce(ids, none).alias("sentence_ids"),
+        F.size(F.filter(F.coalesce(others, none), lambda s: s.rlike(MARKERS))).cast("long").alias("unknown_sentences"),
     )
+    # Identifiers are joined as |a|b|c|; a rule that applies takes its part out.
+    rest = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
 
     def apply(state: Column, rule: Column) -> Column:
         hit = F.contains(state["rest"], rule["ids"])
@@ -111,5 +136,5 @@ def scan_licenses(
     rule_list = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("|" + "|".join(seq) + "|").alias("ids")) for name, seq in rules])
     start = F.struct(rest.alias("rest"), F.array().cast("array<string>").alias("found"))
     matched = F.aggregate(rule_list, start, apply, lambda s: F.array_distinct(s["found"]))
-    licenses = F.when(F.size("sentence_ids") > 0, matched).otherwise(F.array().cast("array<string>"))
+    licenses = F.when(F.size("sentence_ids") > 0, matched).otherwise(none)
     return out.select(id_col, "sentence_ids", licenses.alias("licenses"), "unknown_sentences")
