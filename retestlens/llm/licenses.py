@@ -85,7 +85,7 @@ def normalise(c: Column) -> Column:
 
 def sentence_pattern(bodies) -> str:
     """Matches each of the normalised sentences, the longest first, between ends of sentences or lines."""
-    gap = f"[ {LINE_END}]"
+    gap = f"[ {LINE_END}{SENTENCE_END}]"  # they may hold signs such as in "free software:" or "v. 2.0"
     either = "|".join(gap.join(map(re.escape, b.split())) for b in sorted(bodies, key=len, reverse=True))
     edge = f"[{SENTENCE_END}{LINE_END}]"
     return f"(?:(?<={edge})|^ ?)(?:{either})(?= ?$|{edge})"
