@@ -45,8 +45,15 @@ SENSITIVE = {
     "salt": 0.5,
 }
 
+# A type as in ``password: str | None = ...``, ``PASSWORD: &'static str = ...`` or ``password string = ...``.
+TYPE = r"""[&*]?(?:'\w{1,20}[ \t]{1,5})?(?:\[\w{0,20}\])?[A-Za-z_][\w.]{0,60}+(?:\[[^=\n"']{0,60}\]|<[^=\n"']{0,60}>)?[?!]?"""
+AFTER_COLON = rf"[ \t]{{0,20}}:[ \t]{{0,20}}(?P<type>{TYPE}(?:[ \t]{{0,5}}\|[ \t]{{0,5}}{TYPE}){{0,4}})"
+AFTER_SPACE = r"[ \t]{1,20}(?:[Aa]s[ \t]{1,20})?(?:[Ss]tring|\[\]byte)"
+# An unspaced sign before a bare word is part of a value, as in ``password: abc=def``.
+TYPED = rf"""(?:{AFTER_COLON}|{AFTER_SPACE})(?:[ \t]{{1,20}}:?=(?![=>])|:?=(?=[ \t]{{0,20}}["']))"""
+
 PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,80})["'\]]{0,2}[ \t]{0,20}(?:=>|:=|=|:)[ \t]{0,20}"""
+    rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)["'\]]{{0,2}}(?:\[\w{{0,40}}\]){{0,3}}(?:{TYPED}|[ \t]{{0,20}}(?:=>|:=|=|:))[ \t]{{0,20}}"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>$]++))""",
     re.ASCII,
 )
@@ -91,7 +98,8 @@ def sensitive_literals(text: str, min_score: float) -> list[Span]:
         if kind == "bare" and NAME.fullmatch(m[kind]) and m[kind] in constants:
             place = constants[m[kind]]
         constants[m["name"]] = place
-        if weight := name_weight(m["name"]):
+        # In ``note: password = ...`` the name stands where a type would.
+        if weight := max(name_weight(m["name"]), name_weight(m["type"] or "")):
             best[place] = max(best.get(place, 0.0), weight)
     return [Span(a, b, "literal", a) for (a, b), w in best.items() if w * randomness(text[a:b]) >= min_score]
 
