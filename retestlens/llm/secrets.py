@@ -2,8 +2,8 @@
 
 Assignments in source code and configuration files are read as pairs of a name
 and a literal. A literal reached through another name (``k = "..."`` and later
-``password = k``) counts under both names. Each literal is scored by how
-sensitive its names are and how random it looks.
+``password = k``) counts under both names. Each literal is scored by how random
+it looks and, if it is made of words, by how sensitive its names are.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ ASSIGN = re.compile(KEYWORDS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 
-#: Name parts that make an assigned literal sensitive, and how much.
+#: Name parts that make an assigned literal sensitive, and how much if it is made of words.
 SENSITIVE = {
     "password": 1.0,
     "passwd": 1.0,
@@ -59,6 +59,7 @@ PAIR = re.compile(
 )
 NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+DIGIT_INSIDE = re.compile("[A-Za-z][0-9]+[A-Za-z]")
 
 #: Texts without one of these need no closer look.
 MAY_HOLD = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|[A-Za-z0-9_][\"'\]]{0,2}[ \t]{0,20}[:=]>?[ \t]{0,20}[\"'A-Za-z0-9_+/-]"
@@ -88,8 +89,14 @@ def randomness(literal: str) -> float:
     return min(1.0, bits / math.log2(min(n, 40)))
 
 
+def made_of_words(literal: str) -> bool:
+    """Whether it reads like an identifier or a phrase: no digits inside words, and these not too short."""
+    parts = NAME_PART.findall(literal)
+    return not DIGIT_INSIDE.search(literal) and sum(map(len, parts)) >= 2.5 * len(parts)
+
+
 def sensitive_literals(text: str, min_score: float) -> list[Span]:
-    """Literals whose best name weight times randomness reaches ``min_score``."""
+    """Literals whose randomness reaches ``min_score``, if they are made of words after taking it times the best name weight."""
     constants: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
     for m in PAIR.finditer(text):
@@ -101,7 +108,12 @@ def sensitive_literals(text: str, min_score: float) -> list[Span]:
         # In ``note: password = ...`` the name stands where a type would.
         if weight := max(name_weight(m["name"]), name_weight(m["type"] or "")):
             best[place] = max(best.get(place, 0.0), weight)
-    return [Span(a, b, "literal", a) for (a, b), w in best.items() if w * randomness(text[a:b]) >= min_score]
+    found = []
+    for (a, b), weight in best.items():
+        score = randomness(text[a:b])
+        if score >= min_score and (weight * score >= min_score or not made_of_words(text[a:b])):
+            found.append(Span(a, b, "literal", a))
+    return found
 
 
 def find_secrets(text: str, min_score: float = 0.6) -> list[Span]:
