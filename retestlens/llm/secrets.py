@@ -52,17 +52,21 @@ AFTER_SPACE = r"[ \t]{1,20}(?:[Aa]s[ \t]{1,20})?(?:[Ss]tring|\[\]byte)"
 # An unspaced sign before a bare word is part of a value, as in ``password: abc=def``.
 TYPED = rf"""(?:{AFTER_COLON}|{AFTER_SPACE})(?:[ \t]{{1,20}}:?=(?![=>])|:?=(?=[ \t]{{0,20}}["']))"""
 
+SIGN = "(?:=>|:=|=|:)"
+NO_VALUE = r"\s`,;(){}\[\]<>$"  # what no value begins with
+
 PAIR = re.compile(
-    rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)["'\]]{{0,2}}(?:\[\w{{0,40}}\]){{0,3}}(?:{TYPED}|[ \t]{{0,20}}(?:=>|:=|=|:))[ \t]{{0,20}}"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>$]++))""",
+    rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)["'\]]{{0,2}}(?:\[\w{{0,40}}\]){{0,3}}(?:{TYPED}|[ \t]{{0,20}}{SIGN})[ \t]{{0,20}}"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|"""
+    rf"""(?P<bare>[^"'{NO_VALUE}]++))""",
     re.ASCII,
 )
 NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 DIGIT_INSIDE = re.compile("[A-Za-z][0-9]+[A-Za-z]")
 
-#: Texts without one of these need no closer look.
-MAY_HOLD = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|[A-Za-z0-9_][\"'\]]{0,2}[ \t]{0,20}[:=]>?[ \t]{0,20}[\"'A-Za-z0-9_+/-]"
+#: Texts without one of these need no closer look: every match of ``PAIR`` holds a sign and the start of a value.
+MAY_HOLD = rf"(?i:{KEYWORDS})|AKIA|[0-9a-f]{{32}}|{SIGN}[ \t]{{0,20}}[^{NO_VALUE}]"
 
 
 class Span(NamedTuple):
