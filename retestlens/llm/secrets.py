@@ -45,18 +45,21 @@ SENSITIVE = {
     "salt": 0.5,
 }
 
+# Spaces, names and types may be of any length. Each repeat is possessive and stops at the next sign, so long lines take linear time.
+INSIDE = r"""(?:[^=:\n"'\[\]<>]|::)"""
+BRACKETS = rf"(?:[\[<](?:{INSIDE}|[\[<](?:{INSIDE}|[\[<]{INSIDE}*+[\]>])*+[\]>])*+[\]>])"
 # A type as in ``password: str | None = ...``, ``PASSWORD: &'static str = ...`` or ``password string = ...``.
-TYPE = r"""[&*]?(?:'\w{1,20}[ \t]{1,5})?(?:\[\w{0,20}\])?[A-Za-z_][\w.]{0,60}+(?:\[[^=\n"']{0,60}\]|<[^=\n"']{0,60}>)?[?!]?"""
-AFTER_COLON = rf"[ \t]{{0,20}}:[ \t]{{0,20}}(?P<type>{TYPE}(?:[ \t]{{0,5}}\|[ \t]{{0,5}}{TYPE}){{0,4}})"
-AFTER_SPACE = r"[ \t]{1,20}(?:[Aa]s[ \t]{1,20})?(?:[Ss]tring|\[\]byte)"
+TYPE = rf"""[&*]?+(?:'\w++[ \t]++)?+(?:\[\w*+\])?+[A-Za-z_](?:[\w.]|::)*+{BRACKETS}?+(?:\[\])*+[?!]?+"""
+AFTER_COLON = rf"[ \t]*+:[ \t]*+(?P<type>{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+)"
+AFTER_SPACE = r"[ \t]++(?:[Aa]s[ \t]++)?+(?:[Ss]tring|\[\]byte)"
 # An unspaced sign before a bare word is part of a value, as in ``password: abc=def``.
-TYPED = rf"""(?:{AFTER_COLON}|{AFTER_SPACE})(?:[ \t]{{1,20}}:?=(?![=>])|:?=(?=[ \t]{{0,20}}["']))"""
+TYPED = rf"""(?:{AFTER_COLON}|{AFTER_SPACE})(?:[ \t]++:?=(?![=>])|:?=(?=[ \t]*+["']))"""
 
 SIGN = "(?:=>|:=|=|:)"
 NO_VALUE = r"\s`,;(){}\[\]<>$"  # what no value begins with
 
 PAIR = re.compile(
-    rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)["'\]]{{0,2}}(?:\[\w{{0,40}}\]){{0,3}}(?:{TYPED}|[ \t]{{0,20}}{SIGN})[ \t]{{0,20}}"""
+    rf"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["'\]]*+(?:\[\w*+\])*+(?:{TYPED}|[ \t]*+{SIGN})[ \t]*+"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|"""
     rf"""(?P<bare>[^"'{NO_VALUE}]++))""",
     re.ASCII,
@@ -66,7 +69,7 @@ NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 DIGIT_INSIDE = re.compile("[A-Za-z][0-9]+[A-Za-z]")
 
 #: Texts without one of these need no closer look: every match of ``PAIR`` holds a sign and the start of a value.
-MAY_HOLD = rf"(?i:{KEYWORDS})|AKIA|[0-9a-f]{{32}}|{SIGN}[ \t]{{0,20}}[^{NO_VALUE}]"
+MAY_HOLD = rf"(?i:{KEYWORDS})|AKIA|[0-9a-f]{{32}}|{SIGN}[ \t]*[^{NO_VALUE}]"
 
 
 class Span(NamedTuple):

@@ -231,7 +231,7 @@ def keep_first_copies(
     stays; of rows that repeat both id and text, any one stays.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
-    first = _group_firsts(prints, id_col, max_bits, shard).select(F.col("first").alias("_row_key")).distinct()
+    first = _group_firsts(prints, id_col, max_bits, shard).select(F.col("first").alias("key")).distinct()
     # Repeated rows are combined before they are shuffled, and the join then finds them where they are.
-    rows = docs.withColumn("_row_key", _row_key(F.col(id_col), F.xxhash64(text_col))).dropDuplicates(["_row_key"])
-    return rows.join(first, "_row_key", "left_semi").select(docs.columns)
+    rows = docs.select(_row_key(F.col(id_col), F.xxhash64(text_col)).alias("key"), F.struct("*").alias("row"))
+    return rows.groupBy("key").agg(F.first("row").alias("row")).join(first, "key", "left_semi").select("row.*")
