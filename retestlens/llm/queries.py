@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retestlens.llm import classifier, decontamination, licenses, packing, passages, quality, secrets, simhash, urls
+from retestlens.llm import classifier, decontamination, licenses, packing, passages, quality, repeats, secrets, simhash, urls, vector_codes
 
 #: Rules that decide before any reputation: verdict, host with its subdomains, start of the path.
 URL_RULES = (
@@ -73,3 +73,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of each embedding with its squared error, the error of all vectors of its label, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    codes = vector_codes.with_label_error(vector_codes.encode_vectors(vectors, books))
+    digest = F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    return codes.select("vec_id", "code", "error", "label_error", digest)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that strings of 200 bytes hold which also stand elsewhere, and a digest of the rest."""
+    left = repeats.drop_repeated_strings(table(spark, folder, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
