@@ -12,6 +12,8 @@ then compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retestlens.llm.batches import pieces, words_of
+from retestlens.sources.lineage import cut_lineage
 
 K1, B = 1.2, 0.75
 BLOCK = 16  # items per block of the index
@@ -44,20 +47,31 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owner)) + np.repeat(starts - (np.cumsum(size) - size), size), owner
 
 
+class Totals(NamedTuple):
+    """Measures of all items together, so that a score does not depend on how many share an index."""
+
+    items: int
+    mean_words: float
+    most_words: int
+
+
 class ItemIndex:
-    """Inverted index of (id, question, answer) items for scores of ``threshold`` or more."""
+    """Inverted index for scores of ``threshold`` or more.
 
-    def __init__(self, items: list[tuple], threshold: float):
+    Its items are (id, question, answer, how many of all items hold each word).
+    """
+
+    def __init__(self, items: list[tuple], totals: Totals, threshold: float):
         self.threshold = threshold
         # Items of like length share blocks, which keeps the blocks' bounds close to their items' scores.
-        parts = sorted(((k, _words(q), _words(a)) for k, q, a in items), key=lambda x: len(x[1]) + len(x[2]))
+        parts = sorted(((k, _words(q), _words(a)) for k, q, a, _ in items), key=lambda x: len(x[1]) + len(x[2]))
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
         vocabulary: dict[str, int] = {}
         code = lambda words: [vocabulary.setdefault(w, len(vocabulary)) for w in words]
         self.parts = [(code(q), code(a)) for _, q, a in parts]
         lengths = np.array([len(q) + len(a) for q, a in self.parts] or [0])
-        self.stride = int(lengths.max()) or 1
+        self.stride = totals.most_words
         term, item, tf = [], [], []
         for i, (q, a) in enumerate(self.parts):
             t, n = np.unique(q + a, return_counts=True)
@@ -65,9 +79,10 @@ class ItemIndex:
         cat = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
         term, item, tf = map(cat, (term, item, tf))
         size = len(vocabulary)
-        df = np.bincount(term, minlength=size)
-        idf = np.log1p((len(parts) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / max(lengths.mean(), 1)))
+        holders = {w: n for *_, counts in items for w, n in counts.items()}
+        df = np.array([holders[w] for w in vocabulary] or [], np.int64)
+        idf = np.log1p((totals.items - df + 0.5) / (df + 0.5))
+        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / totals.mean_words))
         weight /= np.bincount(item, weight)[item]
         order = np.lexsort((item, term))
         self.item, self.weight = item[order], weight[order]
@@ -132,19 +147,33 @@ class ItemIndex:
         return tuple(shares)
 
 
-def item_indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None, threshold: float, limit: int = INDEX_BYTES):
-    """Indexes of all items, each of at most ``limit`` bytes of text or one item."""
+def _counted(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> tuple[DataFrame, Totals]:
+    """All different items with words, each with the number of items that hold each of its words."""
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
+    rows = items.select(F.col(id_col).alias("id"), F.col(question_col).alias("question"), answer.alias("answer")).distinct()
+    lower = F.translate(F.concat_ws(" ", "question", "answer"), ascii_uppercase, ascii_lowercase)
+    rows = rows.withColumn("words", F.filter(F.split(lower, r"[ \t-\r]+"), lambda w: w != "")).where(F.size("words") > 0)
+    rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
+    held = rows.select("row", F.explode(F.array_distinct("words")).alias("word"))
+    holders = held.groupBy("word").agg(F.count("*").alias("n"))
+    counts = held.join(holders, "word").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("holders"))
+    total = rows.agg(F.count("*"), F.coalesce(F.avg(F.size("words")), F.lit(1.0)), F.coalesce(F.max(F.size("words")), F.lit(1))).first()
+    return rows.join(counts, "row").select("id", "question", "answer", "holders"), Totals(*total)
+
+
+def item_indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None, threshold: float, limit: int):
+    """Indexes of all items, each of at most ``limit`` bytes of text or one item."""
+    rows, totals = _counted(items, id_col, question_col, answer_col)
     held, size = [], 0
-    for row in items.select(id_col, question_col, answer.alias("_answer")).distinct().toLocalIterator():
-        own = len(row[1] or "") + len(row[2] or "")
+    for row in rows.toLocalIterator():
+        own = len(row.question or "") + len(row.answer or "")
         if held and size + own > limit:
-            yield ItemIndex(held, threshold)
+            yield ItemIndex(held, totals, threshold)
             held, size = [], 0
         held.append(tuple(row))
         size += own
     if held:
-        yield ItemIndex(held, threshold)
+        yield ItemIndex(held, totals, threshold)
 
 
 def find_leaks(
@@ -157,6 +186,7 @@ def find_leaks(
     answer_col: str | None = None,
     threshold: float = 0.7,
     min_overlap: float = 0.8,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """A row for each text and item found in it: both ids, ``score``, ``question_overlap`` and ``answer_overlap``.
 
@@ -165,13 +195,14 @@ def find_leaks(
     (of the whole part, where that is shorter); items need no answer. A-Z count as a-z. Null and
     empty texts and items match nothing; rows that repeat are searched one by one,
     repeated items once; texts of any length are read whole, other columns are ignored.
+    Results do not depend on ``index_bytes``, the item text that is searched for in one pass.
     """
     rows = docs.select(id_col, text_col)
     item_field = T.StructField(item_col, items.schema[item_col].dataType)
     measures = [T.StructField(n, T.DoubleType()) for n in ("score", "question_overlap", "answer_overlap")]
     schema = T.StructType([rows.schema[0], item_field, *measures])
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(items, item_col, question_col, answer_col, threshold):
+    for index in item_indexes(items, item_col, question_col, answer_col, threshold, index_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches, shared=shared):
@@ -199,9 +230,10 @@ def drop_leaked(
     answer_col: str | None = None,
     threshold: float = 0.7,
     min_overlap: float = 0.8,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The rows, all columns unchanged, in which :func:`find_leaks` finds no item."""
-    for index in item_indexes(items, item_col, question_col, answer_col, threshold):
+    for index in item_indexes(items, item_col, question_col, answer_col, threshold, index_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches, shared=shared):
