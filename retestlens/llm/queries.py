@@ -37,10 +37,9 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule and verdict for each page. A labelled page counts as bad if its text is rated toxic or of low quality."""
-    bad = F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad")
-    outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad)
-    return urls.judge_urls(table(spark, folder, "pages"), outcomes, URL_RULES)
+    """Rule and verdict for each page; hosts earn their reputation by the texts of their pages."""
+    pages = table(spark, folder, "pages")
+    return urls.judge_urls(pages, urls.page_outcomes(pages), URL_RULES)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Suffixes of two labels under which names are registered; any other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in")
+from retestlens.sources.lineage import cut_lineage
+
+#: Before a country's two letters, these labels belong to the suffix that names are registered under, as in ``co.uk``.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ltd", "mil", "ne", "net", "nom", "or", "org", "sch")
+TWO_LABELS = rf"(^|[.])({'|'.join(SECOND_LEVEL)})[.][a-z][a-z]$"
+ADDRESS = r"^([0-9]+([.][0-9]+){3}|\[.*\])$"
 
 
 def url_host(url: Column) -> Column:
@@ -27,15 +31,42 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _labels(host: Column, before: int) -> Column:
+    """The suffix and ``before`` labels before it, without user and port; an address has no parts."""
+    name = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), ":[0-9]*$", "")
+    parts = F.when(name.rlike(TWO_LABELS), F.substring_index(name, ".", -2 - before)).otherwise(F.substring_index(name, ".", -1 - before))
+    return F.when(name.rlike(ADDRESS), name).otherwise(parts)
+
+
 def host_suffix(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_LABEL_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+    return _labels(host, 0)
 
 
 def registered_domain(host: Column) -> Column:
     """The suffix and one label before it."""
-    labels = F.when(F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES), F.lit(-3)).otherwise(F.lit(-2))
-    return F.when(labels == -3, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return _labels(host, 1)
+
+
+def visible_words(html: Column) -> Column:
+    """Words of a page outside of tags, comments, scripts and styles."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    return F.filter(F.split(text, r"[ \t-\r]+"), lambda word: word != "")
+
+
+def page_outcomes(
+    pages: DataFrame, id_col: str = "page_id", html_col: str = "html", min_words: int = 10, max_symbols: float = 0.1, min_different: float = 0.25
+) -> DataFrame:
+    """The id and ``bad`` (0/1) of each page, judged by its own text.
+
+    A page is bad if it has under ``min_words`` words, if more than
+    ``max_symbols`` of them end in a run of signs, or if under ``min_different``
+    of them are different ones. Pages without html have no outcome (null).
+    """
+    read = pages.select(id_col, F.col(html_col).isNotNull().alias("read"), visible_words(F.col(html_col)).alias("words"))
+    n = F.size("words")
+    signs = F.size(F.filter("words", lambda word: word.rlike(r"([#*$%|<>]|&amp;|&lt;|&gt;){2}$")))
+    bad = (n < min_words) | (signs > max_symbols * n) | (F.size(F.array_distinct("words")) < min_different * n)
+    return read.select(id_col, F.when(F.col("read"), bad.cast("int")).alias("bad"))
 
 
 def _shrunk(groups: DataFrame) -> DataFrame:
@@ -68,7 +99,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     Outcomes are counted per host before anything else, so a host with most
     pages costs no more than any other. Null outcomes are left out.
     """
-    hosts = (
+    # What the next level builds on is written down once; each level has a row per name at most.
+    hosts = cut_lineage(
         outcomes.where(F.col("bad").isNotNull() & F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count("*").cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
@@ -77,8 +109,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = suffixes.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))
-    s = _shrunk(suffixes.crossJoin(F.broadcast(overall)))
-    d = _shrunk(domains.join(s.select("suffix", F.col("mean").alias("prior")), "suffix"))
+    s = cut_lineage(_shrunk(suffixes.crossJoin(F.broadcast(overall))))
+    d = cut_lineage(_shrunk(domains.join(s.select("suffix", F.col("mean").alias("prior")), "suffix")))
     h = _shrunk(hosts.join(d.select("domain", F.col("mean").alias("prior")), "domain"))
     named = lambda df, level: df.select(F.lit(level).alias("level"), F.col(level).alias("name"), "mean", "strength")
     return named(s, "suffix").unionByName(named(d, "domain")).unionByName(named(h, "host"))
