@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retestlens.operators import analytics as an
+from retestlens.operators import capacity as cp
 from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
 from retestlens.operators import reports as rp
 from retestlens.operators import segments as sg
 from retestlens.operators import shopfloor as sf
+from retestlens.operators import tracking as tr
 from retestlens.operators.normalize import normalize, row_count as count_rows
 from retestlens.operators.route import route_listing as listing
 from retestlens.plans import jobs
@@ -478,3 +480,49 @@ def fixture_weekly_false_alarms(spark: SparkSession, root: str) -> DataFrame:
 def golden_unit_stability(spark: SparkSession, root: str) -> DataFrame:
     """Daily results of reference units per station."""
     return an.golden_unit_stability(normalize(raw_log(spark, root)))
+
+
+def unlogged_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Measured failures without a log row, placed after the unit's last known attempt."""
+    return tr.unlogged_failures(raw_log(spark, root), late_rows(spark, root), read_table(spark, table_path(root, "readings")))
+
+
+def route_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Stations missed and visits too many of each unit, against its model's learned route."""
+    a = analysis(spark, root)
+    return tr.route_alignment(a.events, a.route)
+
+
+def time_to_return(spark: SparkSession, root: str) -> DataFrame:
+    """How long failed units stay away, per station, counting those not back yet."""
+    return tr.time_to_return(normalize(raw_log(spark, root)))
+
+
+def repair_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of units that left a station failed, per defect item."""
+    return tr.repair_outcomes(analysis(spark, root).segmented)
+
+
+def same_defect_exits(spark: SparkSession, root: str) -> DataFrame:
+    """How often units leave with the same defect item despite retries or retests."""
+    return tr.same_defect_exits(analysis(spark, root).segmented)
+
+
+def concurrent_station_load(spark: SparkSession, root: str) -> DataFrame:
+    """The most fixtures busy at the same moment, per station and hour."""
+    return cp.concurrent_station_load(normalize(raw_log(spark, root)))
+
+
+def units_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct units per site, line and station, with totals at every level."""
+    return cp.units_by_level(normalize(raw_log(spark, root)), read_table(spark, table_path(root, "line_info")))
+
+
+def test_time_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How much the distribution of each station's test times changed from week to week."""
+    return cp.test_time_drift(normalize(raw_log(spark, root)))
+
+
+def alarm_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each fixture's share of false alarms changed most clearly."""
+    return cp.alarm_change_points(analysis(spark, root).episode_frame("retry"))
