@@ -13,7 +13,7 @@ array over its whole length.
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -28,11 +28,10 @@ from retestlens.llm.suffixsort import suffix_order
 from retestlens.sources.lineage import cut_lineage
 
 PIECE = 1 << 20
-CROWD = 1024  # stretches of one core that are sorted together; the windows of larger crowds are dealt out one by one
+CROWD = 4096  # stretches of one core that are sorted together, about 200 MB; the windows of larger crowds are dealt out one by one
 KEY = ["doc", "copy"]
 STRETCH = "core long, content long, doc long, copy long, start int, count int, inset int, known boolean"
 ODD = 0x9E3779B97F4A7C15
-STRETCH_PLACE = "core long, doc long, copy long, start int, count int, inset int"  # ``inset``: bytes before the core
 # Letters that no UTF-8 text holds: one for the core, one in place of zero, which ends a text.
 CORE, ZERO = b"\xff", b"\xf5"
 
@@ -103,18 +102,6 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, offsets[:-1] - offsets[0], np.diff(offsets)
 
 
-def _mark_copies(core, content, doc, copy, start, count, inset):
-    """Stretch rows of one batch; all but two of those with equal content are known copies, which need not meet the others."""
-    order = np.argsort(content, kind="stable")
-    same = content[order]
-    known = np.zeros(len(order), bool)
-    other = (doc[order], copy[order], start[order])
-    third = (same[2:] == same[:-2]) & np.logical_or.reduce([x[1:-1] != x[:-2] for x in other]) if len(order) > 2 else []
-    known[order[2:]] = third
-    places = (x.astype(np.int32) for x in (start, count, inset))
-    return _table("core content doc copy start count inset known", core.view(np.int64), content.view(np.int64), doc, copy, *places, known)
-
-
 def _cut(length: int, core: int):
     """Texts to their stretches."""
 
@@ -127,7 +114,15 @@ def _cut(length: int, core: int):
                 own = np.searchsorted(begin + size, start, "right")
                 doc, copy = (piece.column(k).to_numpy()[own] for k in (0, 1))
                 content = hashes.runs(start, start + count + length - 1)
-                yield _mark_copies(hashes.runs(place, place + core), content, doc, copy, start - begin[own], count, place - start)
+                places = [x.astype(np.int32) for x in (start - begin[own], count, place - start)]
+                # All but two of equal stretches are known copies, which need not meet the others.
+                order = np.argsort(content, kind="stable")
+                same = content[order]
+                two = np.logical_or.reduce([x[order][1:-1] != x[order][:-2] for x in (doc, copy, places[0])])
+                known = np.zeros(len(order), bool)
+                known[order[2:]] = (same[2:] == same[:-2]) & two
+                names = (hashes.runs(place, place + core), content)
+                yield _table("core content doc copy start count inset known", *(x.view(np.int64) for x in names), doc, copy, *places, known)
 
     return cut
 
@@ -139,26 +134,6 @@ def _spans(piece: pa.RecordBatch):
     return own, [x.to_numpy().astype(np.int64) for x in lists.flatten().flatten()]
 
 
-def _cut_windows(length: int):
-    """Texts and lists of their stretches to the single windows of these, which are their own cores."""
-
-    def cut(batches):
-        for piece in pieces(batches, "text", PIECE):
-            letters, begin, _ = _letters(piece.column(2))
-            own, (_, start, count, _) = _spans(piece)
-            hashes = Hashes(letters)
-            for k in range(0, len(own), 1 << 13):
-                some = slice(k, k + (1 << 13))
-                row = np.repeat(own[some], count[some])
-                step = np.arange(len(row)) - np.repeat(np.cumsum(count[some]) - count[some], count[some])
-                at = np.repeat(start[some], count[some]) + step
-                content = hashes.runs(begin[row] + at, begin[row] + at + length)
-                doc, copy = (piece.column(c).to_numpy()[row] for c in (0, 1))
-                yield _mark_copies(content, content, doc, copy, at, np.ones(len(row)), np.zeros(len(row)))
-
-    return cut
-
-
 def _meet(batches):
     """Of stretches in order of core, content and place, those whose core occurs again.
 
@@ -189,18 +164,12 @@ def _meet(batches):
         held = rows.slice(max(end - 1, 0))
 
 
-def _shared(cut: DataFrame) -> DataFrame:
-    """Stretches whose core occurs more than once; known copies are dealt out by their own place."""
-    deal = F.when(F.col("known"), F.xxhash64("doc", "copy", "start")).otherwise(F.col("core"))
-    return cut_lineage(
-        cut.repartition(deal)
-        .sortWithinPartitions("core", "known", "content", "doc", "copy", "start")
-        .mapInArrow(_meet, STRETCH_PLACE + ", first boolean, repeated boolean")
-    )
-
-
 def _take_letters(length: int, core: int):
-    """The bytes of the listed stretches of each text, the core as one letter."""
+    """The bytes of the listed stretches of each text, the core as one letter.
+
+    Stretches of a crowd come as single windows instead, each its own core and without letters.
+    """
+    names = "core doc copy start count letters"
 
     def take(batches):
         for piece in pieces(batches, "text", PIECE):
@@ -208,12 +177,21 @@ def _take_letters(length: int, core: int):
             keys = [piece.column(k).to_numpy() for k in (0, 1)]
             piece = piece.filter(pa.array(np.logical_or.reduce([np.append(True, x[1:] != x[:-1]) for x in keys])))
             letters, begin, _ = _letters(piece.column(2))
-            own, (name, start, count, inset) = _spans(piece)
+            own, (name, start, count, inset, crowded) = _spans(piece)
+            doc, copy = (piece.column(k).to_numpy()[own] for k in (0, 1))
+            alone = crowded == 0
             data, first = letters.tobytes(), begin[own] + start
-            places = zip(first.tolist(), (first + inset).tolist(), (first + count + length - 1).tolist())
+            places = zip(*(x[alone].tolist() for x in (first, first + inset, first + count + length - 1)))
             texts = [b"".join([data[a:at], CORE, data[at + core : end]]).replace(b"\0", ZERO) for a, at, end in places]
-            keys = [piece.column(k).to_numpy()[own] for k in (0, 1)]
-            yield _table("core doc copy start count letters", name, *keys, start.astype(np.int32), count.astype(np.int32), pa.array(texts, pa.binary()))
+            numbers = (x[alone].astype(np.int32) for x in (start, count))
+            yield _table(names, name[alone], doc[alone], copy[alone], *numbers, pa.array(texts, pa.binary()))
+            rows = np.flatnonzero(~alone)
+            hashes = Hashes(letters) if len(rows) else None
+            for some in np.array_split(rows, len(rows) // (1 << 13) + 1) if len(rows) else []:
+                row = np.repeat(some, count[some])
+                step = np.arange(len(row)) - np.repeat(np.cumsum(count[some]) - count[some], count[some])
+                window = hashes.runs(first[row] + step, first[row] + step + length)
+                yield _table(names, window.view(np.int64), doc[row], copy[row], (start[row] + step).astype(np.int32), np.ones(len(row), np.int32), pa.nulls(len(row), pa.binary()))
 
     return take
 
@@ -236,32 +214,33 @@ def repeated_windows(texts: list[bytes], counts: list[int], width: int) -> list[
     return out
 
 
-def _search(width: int):
-    """Stretches in order of core to the windows that stand elsewhere, as ranges."""
+def _elsewhere(rows, width: int):
+    """Of stretches in order of core, letters and place, the windows that stand elsewhere, as ranges (doc, copy, start, count)."""
+    for (_, single), group in groupby(rows, lambda row: (row[0], row[5] is None)):
+        if single:
+            # Any number of equal windows: all of them count once there are two.
+            places = (place for place, _ in groupby(group, itemgetter(1, 2, 3, 4)))
+            two = list(islice(places, 2))
+            if len(two) == 2:
+                yield from chain(two, places)
+            continue
+        _, doc, copy, start, count, texts = zip(*set(group))
+        for d, c, s, found in zip(doc, copy, start, repeated_windows(texts, count, width)):
+            for _, run in groupby(enumerate(found), lambda x: x[1] - x[0]):
+                run = [place for _, place in run]
+                yield d, c, s + run[0], len(run)
 
+
+def _search(width: int):
     def search(batches):
-        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
-        out: list[tuple] = []
-        for _, group in groupby(rows, itemgetter(0)):
-            _, doc, copy, start, count, texts = zip(*set(group))
-            for d, c, s, places in zip(doc, copy, start, repeated_windows(texts, count, width)):
-                for _, run in groupby(enumerate(places), lambda x: x[1] - x[0]):
-                    run = [place for _, place in run]
-                    out.append((d, c, s + run[0], len(run)))
-            if len(out) > 1 << 14:
-                yield _ranges(out)
-                out = []
-        if out:
-            yield _ranges(out)
+        found = _elsewhere((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), width)
+        while some := list(islice(found, 1 << 14)):
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            yield _table("doc copy start count", *(pa.array(c, t) for c, t in zip(zip(*some), types)))
 
     return search
 
 
-def _ranges(rows: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return _table("doc copy start count", *(pa.array(c, t) for c, t in zip(zip(*rows), types)))
-
-
 def _strip(length: int):
     """Texts and ranges of windows to what is left without the bytes of these."""
 
@@ -304,26 +283,27 @@ def drop_repeated_strings(
         raise ValueError("length must be at least 2 bytes")
     core = length // 2
     rows = _rows(docs, id_col, text_col)
-    shared = _shared(rows.mapInArrow(_cut(length, core), STRETCH))
+    # Known copies are dealt out by their own place, so that they do not pile up in one task.
+    deal = F.when(F.col("known"), F.xxhash64("doc", "copy", "start")).otherwise(F.col("core"))
+    shared = cut_lineage(
+        rows.mapInArrow(_cut(length, core), STRETCH)
+        .repartition(deal)
+        .sortWithinPartitions("core", "known", "content", "doc", "copy", "start")
+        .mapInArrow(_meet, "core long, doc long, copy long, start int, count int, inset int, first boolean, repeated boolean")
+    )
     different = shared.where("first").drop("first", "repeated")
     crowds = different.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-    to_sort = different.join(crowds, "core")
-
-    def with_texts(stretches: DataFrame) -> DataFrame:
-        listed = stretches.groupBy(*KEY).agg(F.collect_list(F.struct("core", "start", "count", "inset")).alias("spans"))
-        return rows.join(listed, KEY).select(*KEY, "text", "spans")
-
-    sorted_ = (
-        with_texts(to_sort.where(F.col("n") <= crowd))
+    crowded = (F.col("n") > crowd).cast("int").alias("crowded")
+    listed = different.join(crowds, "core").groupBy(*KEY).agg(F.collect_list(F.struct("core", "start", "count", "inset", crowded)).alias("spans"))
+    found = (
+        rows.join(listed, KEY)
+        .select(*KEY, "text", "spans")
         .mapInArrow(_take_letters(length, core), "core long, doc long, copy long, start int, count int, letters binary")
-        .repartition("core").sortWithinPartitions("core")
+        .repartition("core")
+        .sortWithinPartitions("core", "letters", *KEY, "start")
         .mapInArrow(_search(length - core + 1), "doc long, copy long, start int, count int")
     )
-    ranges = shared.where("repeated").select(*KEY, "start", "count").unionByName(sorted_)
-    crowded = to_sort.where(F.col("n") > crowd)
-    if not crowded.isEmpty():
-        single = _shared(with_texts(crowded).mapInArrow(_cut_windows(length), STRETCH))
-        ranges = ranges.unionByName(single.where("repeated").select(*KEY, "start", "count"))
+    ranges = shared.where("repeated").select(*KEY, "start", "count").unionByName(found)
     listed = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
     left = rows.join(listed, KEY, "left").select(*KEY, "text", "ranges")
     left = left.mapInArrow(_strip(length), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
