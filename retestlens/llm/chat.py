@@ -60,15 +60,19 @@ def part_tokens(p: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """The content string: escaped texts and placeholders in part order; a part of unknown kind counts as a document."""
+    """The content string: escaped texts and placeholders in part order; a part of unknown kind counts as a document.
 
-    def visit(p: Column) -> Column:
+    Neighbouring texts are joined before they are escaped, so they cannot make up a control string together.
+    """
+
+    def visit(seen: Column, p: Column) -> Column:
         kind = F.when(p["kind"].isin("image", "audio"), p["kind"]).otherwise("document")
-        return F.when(p["kind"] == "text", F.coalesce(escape(p["text"]), F.lit(""))).otherwise(
-            F.concat(F.lit("<|"), kind, F.lit("|>"))
-        )
+        is_text = p["kind"].eqNullSafe("text")
+        done = F.when(is_text, seen["done"]).otherwise(F.concat(seen["done"], escape(seen["open"]), F.lit("<|"), kind, F.lit("|>")))
+        return F.struct(done.alias("done"), F.when(is_text, F.concat(seen["open"], F.coalesce(p["text"], F.lit("")))).otherwise("").alias("open"))
 
-    return F.array_join(F.transform(parts, visit), "")
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["open"])))
 
 
 def format_chats(

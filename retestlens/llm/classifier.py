@@ -99,7 +99,7 @@ def train(
     """
     known = grades.where(F.col("grade").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("grade").alias("grade"))
     some = known.orderBy(F.xxhash64(id_col), id_col).limit(max_labelled)
-    rows = docs.join(F.broadcast(some), id_col).select("grade", F.col(text_col).alias("_text"))
+    rows = docs.select(F.col(id_col), F.col(text_col).alias("_text")).join(F.broadcast(some), id_col).select("grade", "_text")
 
     def extract(batches):
         for piece in pieces(batches, "_text"):
