@@ -113,32 +113,47 @@ def route_alignment(events: DataFrame, route: DataFrame) -> DataFrame:
     )
 
 
-def time_to_return(events: DataFrame, end: str = DEFAULT_END, absence_s: int = LONG_ABSENCE_SECONDS) -> DataFrame:
-    """Per station, the share of failed units that stay away for longer than so many hours.
+def departures(events: DataFrame, absence_s: int) -> DataFrame:
+    """Failures after which the unit was not seen at any station for ``absence_s`` seconds, and when it was seen next.
 
-    Units not seen again by ``end`` count for as long as they have been
-    watched (a product-limit estimate). A unit is away if it is not seen at any
-    station for ``absence_s`` seconds after it failed, without a pass in the
-    same second.
+    One row per model, unit, station and second (``epoch_s``) with a failure
+    and no pass; ``next`` is null if the unit never came back. A null model or
+    station is a value of its own.
     """
     unit = ("model", "unit_id")
     moments = (
         events.groupBy(*unit, "epoch_s")
         .agg(
             F.coalesce(F.bool_or(F.col("result") == "PASS"), F.lit(False)).alias("passed"),
-            F.collect_set(F.when(F.col("result") == "FAIL", F.col("station"))).alias("failed_at"),
+            F.collect_set(F.when(F.col("result") == "FAIL", F.struct("station"))).alias("failed_at"),
         )
         .withColumn("_day", _day(F.col("epoch_s")))
     )
     moment = ("epoch_s", "passed", "failed_at")
     within = moments.withColumn("next", F.lead("epoch_s").over(Window.partitionBy(*unit, "_day").orderBy("epoch_s"))).where("next is not null")
     days = moments.groupBy(*unit, "_day").agg(F.min("epoch_s").alias("first"), F.max(F.struct(*moment)).alias("last"))
-    overnight = days.withColumn("next", F.lead("first").over(Window.partitionBy(*unit).orderBy("_day"))).select("last.*", "next")
-    away = within.select(*moment, "next").unionByName(overnight).where(~F.col("passed") & (F.coalesce("next", F.lit(1 << 62)) - F.col("epoch_s") > absence_s))
+    overnight = days.withColumn("next", F.lead("first").over(Window.partitionBy(*unit).orderBy("_day"))).select(*unit, "last.*", "next")
+    gone = F.coalesce(F.col("next") - F.col("epoch_s") > absence_s, F.lit(True))
+    return (
+        within.select(*unit, *moment, "next")
+        .unionByName(overnight)
+        .where(~F.col("passed") & gone)
+        .select(*unit, F.explode("failed_at").alias("_at"), "epoch_s", "next")
+        .select(*unit, "_at.station", "epoch_s", "next")
+    )
+
+
+def time_to_return(events: DataFrame, end: str = DEFAULT_END, absence_s: int = LONG_ABSENCE_SECONDS) -> DataFrame:
+    """Per station, the share of failed units that stay away for longer than so many hours.
+
+    Units not seen again by ``end`` count for as long as they have been
+    watched (a product-limit estimate). See :func:`departures` for which units are away.
+    """
     hours = F.floor((F.coalesce("next", F.lit(utc_epoch(end))) - F.col("epoch_s")) / 3600)
     counts = (
-        away.select(F.explode("failed_at").alias("station"), hours.alias("hours"), "next")
-        .groupBy("station", "hours")
+        departures(events, absence_s)
+        .where("station is not null")
+        .groupBy("station", hours.alias("hours"))
         .agg(F.count("*").alias("_all"), F.count("next").alias("returned"))
     )
     longer = Window.partitionBy("station").orderBy(F.desc("hours"))

@@ -10,6 +10,8 @@ from retestlens.operators.normalize import normalize
 from retestlens.plans import queries as q
 from retestlens.sources.readers import rows_source
 from tests.compare import duck_with_tables
+from retestlens.sources.lineage import shared_work_folder
+from retestlens.streaming.overdue_stream import overdue_units, stream_overdue_units
 from tests.conftest import data_dir
 
 
@@ -93,3 +95,20 @@ def test_units_by_level_are_close(spark, name):
     assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in want.items())
     empty = normalize(attempts(spark, [])).limit(0)
     assert cp.units_by_level(empty, spark.createDataFrame([("L1", "north")], "line string, site string")).count() == 0
+
+
+def test_alerts_are_raised_withdrawn_and_closed(spark):
+    work = shared_work_folder(spark, "overdue-test")
+
+    def arrive(*rows):
+        attempts(spark, rows).write.mode("append").parquet(f"{work}/landing")
+        query = stream_overdue_units(spark, f"{work}/landing", f"{work}/log", f"{work}/bad", f"{work}/alerts", f"{work}/ckpt")
+        query.awaitTermination()
+        alerts = overdue_units(spark, f"{work}/alerts").collect()
+        return sorted((r["unit_id"], r["station"], r["returned_at"] and r["returned_at"].day) for r in alerts)
+
+    assert arrive(("20250801100000", "U1", "A", "FAIL", "1"), ("20250801100000", "U2", "A", "FAIL", "1")) == []
+    # Another unit moves the clock on by over a day.
+    assert arrive(("20250802100001", "U3", "B", "PASS", "1")) == [("U1", "A", None), ("U2", "A", None)]
+    # A late row shows that U1 came back in time; U2 returns days later.
+    assert arrive(("20250801230000", "U1", "B", "PASS", "1"), ("20250805100000", "U2", "A", "PASS", "1")) == [("U2", "A", 5)]
