@@ -10,7 +10,6 @@ hot floor come back to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,13 +45,10 @@ def tagged_counts(
     tagged = events.select(
         F.explode(F.array(by_station, by_unit)).alias("_t"),
         (F.col("error_code") == retry_code).alias("_retest"),
-        "epoch_s",
-    ).select("_t.*", "_retest", "epoch_s")
+    ).select("_t.*", "_retest")
     agg = tagged.groupBy("kind", *scope, "model", "station", "unit_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("_retest").alias("retests"),
-        F.min("epoch_s").alias("first_s"),
-        F.max("epoch_s").alias("last_s"),
     )
     return agg.where((F.col("kind") == 0) | (F.col("attempts") > hot_unit_rows))
 
@@ -60,7 +56,7 @@ def tagged_counts(
 @dataclass
 class LogProfile:
     activity: DataFrame
-    hot_units: list[tuple[str, int]]
+    hot_units: list[str]
 
 
 def profile_log(
@@ -69,15 +65,12 @@ def profile_log(
     hot_unit_rows: int = HOT_UNIT_ROWS,
     scope: Sequence[str] = (),
 ) -> LogProfile:
-    """Station activity and the hot units with their bucket widths, from one scan.
+    """Station activity and the hot units, from one scan.
 
     A unit is hot above ``hot_unit_rows`` rows, so at most one row of the log in
     that many can name one. The counts are written to the shared checkpoint
     folder; only the hot units are fetched.
     """
     counts = cut_lineage(tagged_counts(events, retry_code, hot_unit_rows, scope))
-    hot = [
-        (r["unit_id"], max(1, math.ceil((r["last_s"] - r["first_s"] + 1) * hot_unit_rows / r["attempts"])))
-        for r in counts.where("kind = 1").collect()
-    ]
+    hot = [r["unit_id"] for r in counts.where("kind = 1").collect()]
     return LogProfile(counts.where("kind = 0").select(*scope, "model", "station", "attempts", "retests"), hot)

@@ -15,8 +15,8 @@ key contains ``unit_id`` reuse that partitioning.
 Hot units are split. They are measured first, with one aggregation whose
 result is bounded and fetched to the driver. A unit holding more than
 ``hot_unit_rows`` rows (golden samples tested all day, every day) would put all
-of its history in one task. Its rows are cut into time buckets sized to about
-``hot_unit_rows`` rows each, the windows run per bucket, and the values that
+of its history in one task. Its rows are cut into time buckets of about
+``hot_unit_rows`` rows each, by counts, so that a burst is cut as well; the windows run per bucket, and the values that
 cross a bucket boundary - the previous attempt's step and time, the previous
 error code in the visit, and the running counts of sessions and retry groups -
 are carried from bucket to bucket through small per-bucket summaries. Buckets
@@ -231,47 +231,48 @@ def _hot_units(rows: DataFrame, gap_seconds: int, retry_code: str, scope: Sequen
     )
 
 
-def hot_unit_list(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS) -> DataFrame:
-    """Units with more than ``hot_unit_rows`` rows.
+def find_hot_units(rows: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS) -> list[str]:
+    """Units with more than ``hot_unit_rows`` rows, fetched once.
 
-    There are at most as many as the log has multiples of that number of rows,
-    so the list stays small. Each hot unit also
-    gets the width in seconds of its time buckets, chosen so that a bucket holds
-    about ``hot_unit_rows`` rows if its attempts are spread evenly in time.
+    There are at most as many as the log has multiples of that number of rows.
     """
-    per_unit = rows.groupBy("unit_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("epoch_s").alias("_lo"), F.max("epoch_s").alias("_hi")
-    )
-    return (
-        per_unit.where(F.col("_rows") > hot_unit_rows)
-        .select(
-            "unit_id",
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(hot_unit_rows) / F.col("_rows")),
-            )
-            .cast("long")
-            .alias("_bucket_s"),
-        )
-    )
+    per_unit = rows.groupBy("unit_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return [r["unit_id"] for r in per_unit.where(F.col("_rows") > hot_unit_rows).collect()]
 
 
-def find_hot_units(routed: DataFrame, hot_unit_rows: int = HOT_UNIT_ROWS) -> list[tuple[str, int]]:
-    """The hot units and their bucket widths, fetched once."""
-    return [(r["unit_id"], r["_bucket_s"]) for r in hot_unit_list(routed, hot_unit_rows).collect()]
+def time_buckets(rows: DataFrame, bucket_rows: int) -> DataFrame:
+    """The number ``_bucket`` of each second of each unit: how often ``bucket_rows`` rows came before it.
+
+    A bucket takes no more than that many rows and those of its last second.
+    Rows are counted per second, then summed within each hour and over the
+    hours, so no step orders more than an hour's seconds or a unit's hours.
+    """
+    hour = F.floor(F.col("epoch_s") / 3600).alias("_hour")
+    seconds = rows.groupBy("unit_id", hour, "epoch_s").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = lambda *part: Window.partitionBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda window: F.coalesce(F.sum("_rows").over(window), F.lit(0))
+    hours = seconds.groupBy("unit_id", "_hour").agg(F.sum("_rows").alias("_rows"))
+    hours = hours.select("unit_id", "_hour", before(earlier("unit_id").orderBy("_hour")).alias("_earlier_hours"))
+    place = before(earlier("unit_id", "_hour").orderBy("epoch_s")).alias("_earlier_seconds")
+    return (
+        seconds.select("unit_id", "_hour", "epoch_s", place)
+        .join(hours, ["unit_id", "_hour"])
+        .select("unit_id", "epoch_s", F.floor((F.col("_earlier_hours") + F.col("_earlier_seconds")) / bucket_rows).alias("_bucket"))
+    )
 
 
 def segment_frame(
     routed: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     retry_code: str = RETRY_CODE,
-    hot_units: list[tuple[str, int]] | None = None,
+    hot_units: list[str] | None = None,
     scope: Sequence[str] = (),
+    hot_unit_rows: int = HOT_UNIT_ROWS,
 ) -> DataFrame:
     """All routed rows with sessions, retry groups and the intermediate values.
 
-    ``hot_units`` lists (unit_id, bucket seconds) of units to segment in time
-    buckets; by default it is measured with :func:`find_hot_units`. With no hot
+    ``hot_units`` lists units to segment in time buckets of ``hot_unit_rows``
+    rows; by default it is measured with :func:`find_hot_units`. With no hot
     unit the plan is a single shuffle by ``unit_id``; rows of hot units are
     written to the shared checkpoint folder first.
 
@@ -280,7 +281,7 @@ def segment_frame(
     ``opens_retry``, ``retry_id`` and ``fixture``.
     """
     if hot_units is None:
-        hot_units = find_hot_units(routed)
+        hot_units = find_hot_units(routed, hot_unit_rows)
     keep = list(routed.columns) + [
         "unit_prev_step",
         "gap_s",
@@ -294,16 +295,13 @@ def segment_frame(
     if not hot_units:
         out = _normal_units(routed, gap_seconds, retry_code, scope).select(*keep)
     else:
-        hot = routed.sparkSession.createDataFrame(hot_units, "unit_id string, _bucket_s long")
+        hot = routed.sparkSession.createDataFrame([(unit,) for unit in hot_units], "unit_id string")
         normal = _normal_units(
             routed.join(F.broadcast(hot), "unit_id", "left_anti"), gap_seconds, retry_code, scope
         )
-        # Bucket summaries are joined back to their rows; the rows come from the checkpoint, not the log again.
-        hot_rows = cut_lineage(
-            routed.join(F.broadcast(hot), "unit_id", "inner").withColumn(
-                "_bucket", F.floor(F.col("epoch_s") / F.col("_bucket_s"))
-            )
-        )
+        # Their rows come from the checkpoint, not the log again, when they are counted, bucketed and met by bucket summaries.
+        own = cut_lineage(routed.join(F.broadcast(hot), "unit_id", "left_semi"))
+        hot_rows = cut_lineage(own.join(time_buckets(own, hot_unit_rows), ["unit_id", "epoch_s"]))
         heavy = _hot_units(hot_rows, gap_seconds, retry_code, scope)
         out = normal.select(*keep).unionByName(heavy.select(*keep))
     return out.withColumn("fixture", fixture_id("reader_ip", "jig"))

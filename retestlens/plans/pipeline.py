@@ -97,14 +97,14 @@ class Analysis:
         return routed_steps(self.events, self.route, self.linked_stations, scope=self.scope)
 
     @cached_property
-    def hot_units(self) -> list[tuple[str, int]]:
+    def hot_units(self) -> list[str]:
         if self.given_route is None:
             return self.profile.hot_units
         return find_hot_units(self.routed, self.hot_unit_rows)
 
     @cached_property
     def segmented(self) -> DataFrame:
-        return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units, self.scope)
+        return segment_frame(self.routed, self.gap_seconds, self.retry_code, self.hot_units, self.scope, self.hot_unit_rows)
 
     @cached_property
     def partials(self) -> DataFrame:

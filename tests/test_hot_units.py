@@ -1,7 +1,9 @@
 """Hot units are segmented in time buckets; the result must not change."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from retestlens.operators.segments import time_buckets
 from retestlens.plans.pipeline import Analysis
 from retestlens.plans.queries import raw_log
 from retestlens.sources.schema import SEGMENT_COLUMNS
@@ -22,6 +24,27 @@ def test_bucketed_segmentation_equals_plain(spark, folder):
     assert spark_rows(split.report("retry")) == spark_rows(plain.report("retry"))
 
 
+def test_a_burst_is_cut_by_counts(spark):
+    # Most rows of the unit fall into one hour of a month.
+    seconds = [0, 2_000_000] + [1_000_000 + k // 2 for k in range(1000)] + [1_000_100] * 30
+    rows = spark.createDataFrame([("G", s) for s in seconds], "unit_id string, epoch_s long")
+    buckets = time_buckets(rows, 100)
+    assert buckets.count() == len(set(seconds))
+    sizes = {r["_bucket"]: r["count"] for r in rows.join(buckets, ["unit_id", "epoch_s"]).groupBy("_bucket").count().collect()}
+    assert sum(sizes.values()) == len(seconds) and len(sizes) > 9 and max(sizes.values()) < 100 + 32
+    order = [r["_bucket"] for r in buckets.orderBy("epoch_s").collect()]
+    assert order == sorted(order)
+
+
+def test_bursts_of_one_hour_equal_plain_segmentation(spark):
+    raw = raw_log(spark, data_dir("sf0.001"))
+    # All attempts of the log squeezed into one hour, as many of them in the same second.
+    squeezed = raw.where("length(inspected_at) = 14").withColumn("inspected_at", F.concat(F.lit("2025080110"), F.substring("inspected_at", 11, 4)))
+    plain, split = Analysis(squeezed), Analysis(squeezed, hot_unit_rows=4)
+    assert len(split.hot_units) > 10
+    assert spark_rows(split.segmented.select(*SEGMENT_COLUMNS)) == spark_rows(plain.segmented.select(*SEGMENT_COLUMNS))
+
+
 def test_hot_units_read_the_log_once(spark):
     segmented = Analysis(raw_log(spark, data_dir("sf0.001")), hot_unit_rows=20).segmented
     plan = segmented._jdf.queryExecution().optimizedPlan().toString()
