@@ -41,21 +41,25 @@ class WaveletMatrix:
 
 
 class PassageIndex:
-    """Index of a text of numbers (0 separates its parts) for passages of ``length`` numbers."""
+    """Index of a text of numbers (0 separates its parts) for passages of ``length`` numbers.
+
+    It keeps the wavelet matrix, how many numbers of the text are smaller than each,
+    and where in the order of suffixes a new beginning of ``length`` numbers starts;
+    neither the text nor its suffix array.
+    """
 
     def __init__(self, text: np.ndarray, length: int):
-        self.text, self.length = text, length
-        # Order all suffixes by their first length + 1 numbers, doubling what is compared.
+        self.size, self.length = len(text), length
+        # Order the suffixes, doubling what is compared, until no part of the text is longer.
+        longest = int(np.diff(np.flatnonzero(text == 0), prepend=-1).max(initial=length))
         rank, known = text.astype(np.int64), 1
-        while known < length:
-            step = min(known, length - known)
-            rank, known = self._paired(rank, rank, step), known + step
-        suffixes = np.argsort(self._paired(rank, text.astype(np.int64), length), kind="stable")
-        same = rank[suffixes]
-        head = np.nonzero(np.diff(same, prepend=-1))[0]
-        group = np.cumsum(np.diff(same, prepend=same[:1]) != 0)
-        self.low, self.high = head[group], np.append(head[1:], len(text))[group]
-        self.first = np.minimum.reduceat(suffixes, head)[group]
+        cut = rank  # ranks by the first ``length`` numbers alone
+        while known < max(longest, length):
+            if known < length <= 2 * known:
+                cut = self._paired(rank, rank, length - known)
+            rank, known = self._paired(rank, rank, known), 2 * known
+        suffixes = np.argsort(rank, kind="stable")
+        self.heads = np.flatnonzero(np.diff(cut[suffixes], prepend=-1)).astype(np.int32)
         self.before = WaveletMatrix(text[suffixes - 1])
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])
 
@@ -70,23 +74,28 @@ class PassageIndex:
         """From the suffixes that begin with a passage to those that begin with ``value`` and that passage."""
         return self.smaller[value] + self.before.rank(value, low), self.smaller[value] + self.before.rank(value, high)
 
-    def first_places(self, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``count`` passages from each ``start`` of the text: their places, and where each stands first.
+    def _widen(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All suffixes that share their first ``length`` numbers with the one at ``place``."""
+        group = np.searchsorted(self.heads, place, "right")
+        return self.heads[group - 1].astype(np.int64), np.append(self.heads, self.size)[group].astype(np.int64)
+
+    def passages(self, text: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` passages from each ``start`` of a streamed ``text``: their places, and a number that only equal ones share.
 
-        Goes backwards through all parts at once. A match that has grown past
-        ``length`` is cut at its right end by widening the range of suffixes to
-        all that share their first ``length`` numbers.
+        That number is where the suffixes that begin with the passage start in
+        the index, which has to hold it. Goes backwards through all parts at
+        once. A match that has grown past ``length`` is cut at its right end by
+        widening the range of suffixes.
         """
         last = start + count - 1
-        low, high = np.zeros(len(start), np.int64), np.full(len(start), len(self.text), np.int64)
+        low, high = np.zeros(len(start), np.int64), np.full(len(start), self.size, np.int64)
         for k in range(self.length - 1, -1, -1):
-            low, high = self._extend(self.text[last + k], low, high)
-        places, firsts = [last], [self.first[low]]
+            low, high = self._extend(text[last + k], low, high)
+        places, found = [last], [low]
         place, left = last, count - 1
         while (go := left > 0).any():
             place, left, low, high = place[go] - 1, left[go] - 1, low[go], high[go]
-            longer, _ = self._extend(self.text[place], low, high)
-            low, high = self.low[longer], self.high[longer]
+            low, high = self._widen(self._extend(text[place], low, high)[0])
             places.append(place)
-            firsts.append(self.first[longer])
-        return np.concatenate(places), np.concatenate(firsts)
+            found.append(low)
+        return np.concatenate(places), np.concatenate(found)

@@ -6,7 +6,7 @@ over shards by anchor and each shard is searched alone. Neighbouring windows
 with the same anchor travel together as one stretch of words; stretches whose
 anchor stands nowhere else end there, and of equal stretches only the first is
 indexed, however many copies there are. The shard's index then tells for each
-window where it stands first.
+window which others are equal, and all but the first go.
 """
 
 from __future__ import annotations
@@ -149,7 +149,7 @@ def _take_words(batches):
         yield _table("anchor doc copy start count words", anchor, *keys, start, count, pa.array(words, pa.binary()))
 
 
-def _search(length: int):
+def _search(length: int, index_words: int):
     """Stretches in order of anchor to the windows that stand earlier, as ranges."""
 
     def later(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -164,8 +164,10 @@ def _search(length: int):
         at = np.cumsum(size + 1) - size - 1
         text = np.zeros(int(size.sum()) + len(size), np.int64)
         text[np.arange(len(codes)) + np.repeat(np.arange(len(size)), size)] = codes
-        place, first = PassageIndex(text, length).first_places(at, count)
-        place = np.sort(place[first < place])
+        place, passage = PassageIndex(text, length).passages(text, at, count)
+        first = np.full(len(text), len(text))
+        np.minimum.at(first, passage, place)
+        place = np.sort(place[first[passage] < place])
         head = np.nonzero(np.diff(place, prepend=-2) != 1)[0]
         row = np.searchsorted(at, place[head], "right") - 1
         run = np.diff(np.append(head, len(place)))
@@ -176,7 +178,7 @@ def _search(length: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if words >= INDEX_WORDS:
+            if words >= index_words:
                 # An anchor's stretches stay together: go on up to where the next anchor begins.
                 last = held[-1].column(0)[-1]
                 more = pc.sum(pc.equal(batch.column(0), last)).as_py()
@@ -217,7 +219,9 @@ def _strip(length: int, schema: T.StructType):
     return strip
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20, index_words: int = INDEX_WORDS
+) -> DataFrame:
     """One row per input row: its id, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by single spaces.
 
     A word is removed if a window of ``length`` words around it also starts
@@ -226,7 +230,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     they are; null and empty texts have none. Ids are whole numbers, null is
     the smallest. Texts that share an id count as different ones in a fixed
     order, and rows that repeat both as one text, whose result each of them gets. Other
-    columns are ignored.
+    columns are ignored. An index holds about ``index_words`` words, which does not change results.
     """
     if not 0 < length <= MAX_LENGTH:
         raise ValueError(f"length must be from 1 to {MAX_LENGTH} words")
@@ -247,7 +251,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .mapInArrow(_take_words, "anchor long, doc long, copy long, start int, count int, words binary")
     )
     later = (
-        indexed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "doc long, copy long, start int, count int")
+        indexed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length, index_words), "doc long, copy long, start int, count int")
     )
     ranges = (
         shared.where("not first").select(*KEY, "start", "count").unionByName(later)
