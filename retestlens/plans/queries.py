@@ -15,6 +15,7 @@ from retestlens.operators import analytics as an
 from retestlens.operators import capacity as cp
 from retestlens.operators import diagnostics as dg
 from retestlens.operators import episodes as ep
+from retestlens.operators import itemsets
 from retestlens.operators import reports as rp
 from retestlens.operators import segments as sg
 from retestlens.operators import shopfloor as sf
@@ -526,3 +527,8 @@ def test_time_drift(spark: SparkSession, root: str) -> DataFrame:
 def alarm_change_points(spark: SparkSession, root: str) -> DataFrame:
     """The day on which each fixture's share of false alarms changed most clearly."""
     return cp.alarm_change_points(analysis(spark, root).episode_frame("retry"))
+
+
+def items_failing_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of defect items that fail on the same units more or less often than chance explains."""
+    return itemsets.items_failing_together(normalize(raw_log(spark, root)))
