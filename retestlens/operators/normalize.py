@@ -78,15 +78,18 @@ def time_range(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT
     return events.where(F.col("epoch_s").between(utc_epoch(start), utc_epoch(end)))
 
 
-def normalize(raw: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END) -> DataFrame:
+def normalize(
+    raw: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Type the raw log, drop blank units and unparseable times, keep the window.
 
-    Repeated rows are kept. With ``start`` and ``end`` both None no window is applied.
+    Repeated rows are kept, and columns in ``keep`` carried along. With ``start``
+    and ``end`` both None no window is applied.
     """
     if start is None or end is None:
-        return accepted(typed_projection(raw)).select(*EVENT_COLUMNS)
+        return accepted(typed_projection(raw, keep)).select(*EVENT_COLUMNS, *keep)
     pre = raw.where(window_prefilter(start, end) & ~is_blank("unit_id"))
-    return time_range(typed_projection(pre), start, end).select(*EVENT_COLUMNS)
+    return time_range(typed_projection(pre, keep), start, end).select(*EVENT_COLUMNS, *keep)
 
 
 def row_count(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

@@ -61,7 +61,11 @@ def alarm_summary(episodes: DataFrame, null_item: str | None = None, scope: Sequ
             F.coalesce(F.sum(F.when(hit, F.col("duration"))), F.lit(0.0)).alias(f"{name}_duration"),
         ]
     aggs.append(F.count_if(F.col("fixture_changed")).alias("fixture_changes"))
-    summary = episodes.groupBy(*scope, *SUMMARY_KEY).agg(*aggs)
+    return with_rates(episodes.groupBy(*scope, *SUMMARY_KEY).agg(*aggs), scope)
+
+
+def with_rates(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Average durations and the reproduction rate, from the totals in ``summary``."""
     for _, name in CLASSES:
         summary = summary.withColumn(f"{name}_avg_duration", ratio_2dp(f"{name}_duration", f"{name}_attempts"))
     summary = summary.withColumn(

@@ -22,7 +22,7 @@ from retestlens.operators import shopfloor as sf
 from retestlens.operators import tracking as tr
 from retestlens.operators.normalize import normalize, row_count as count_rows
 from retestlens.operators.route import route_listing as listing
-from retestlens.plans import jobs
+from retestlens.plans import deliveries, jobs
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources import ingest, late, readers, sinks
 from retestlens.sources.lineage import cut_lineage, shared_work_folder
@@ -328,6 +328,13 @@ def report_revisions(spark: SparkSession, root: str) -> DataFrame:
     return jobs.report_revisions(jobs.both_reports(log), jobs.both_reports(merged))
 
 
+def incremental_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Applies each day's late rows to both reports in turn; returns what they said on every such day."""
+    work = shared_work_folder(spark, "delivery-reports")
+    deliveries.apply_deliveries(raw_log(spark, root), late_rows(spark, root), f"{work}/output", f"{work}/history")
+    return deliveries.read_history(spark, f"{work}/history")
+
+
 def _export_order() -> list[Column]:
     return [F.desc_nulls_last(c) for c in ("model", "test_name", "reproduction_rate")]
 

@@ -18,14 +18,18 @@ from retestlens.sources.schema import RAW_COLUMNS
 from retestlens.sources.sinks import write_partitioned
 
 
-def new_late_rows(log: DataFrame, late: DataFrame) -> DataFrame:
-    """Distinct late rows (``received_at`` ignored) that are not exact copies of a log row."""
-    arriving = late.select(*RAW_COLUMNS).distinct()
+def new_late_rows(log: DataFrame, late: DataFrame, earliest: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct late rows (``received_at`` ignored) that are not exact copies of a log row.
+
+    Of the columns in ``earliest``, the smallest value among a row's copies is added.
+    """
+    arriving = late.select(*RAW_COLUMNS, *earliest)
+    arriving = arriving.groupBy(*RAW_COLUMNS).agg(*[F.min(c).alias(c) for c in earliest]) if earliest else arriving.distinct()
     days = arriving.select("dt").distinct()
     existing = log.select(*RAW_COLUMNS).join(days, "dt", "left_semi").distinct()
     a, e = arriving.alias("a"), existing.alias("e")
     return a.join(e, null_safe_equal_all(a, e, RAW_COLUMNS), "left_anti").select(
-        *[F.col(f"a.{c}").alias(c) for c in RAW_COLUMNS]
+        *[F.col(f"a.{c}").alias(c) for c in (*RAW_COLUMNS, *earliest)]
     )
 
 

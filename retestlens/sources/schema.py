@@ -106,6 +106,11 @@ REPORT_COLUMNS = (
     "no_alarm_avg_duration",
 )
 
+REPORT_SCHEMA = StructType(
+    [StructField(c, StringType(), True) for c in REPORT_COLUMNS[:4]]
+    + [StructField(c, DoubleType() if c.endswith(("duration", "rate")) else LongType(), True) for c in REPORT_COLUMNS[4:]]
+)
+
 ROUTE_SCHEMA = StructType(
     [
         StructField("model", StringType(), True),

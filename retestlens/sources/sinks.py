@@ -48,6 +48,12 @@ def list_files(spark, uri: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(path) if st.isFile()]
 
 
+def folder_exists(spark, uri: str) -> bool:
+    """Whether there is anything at ``uri``, on any Hadoop file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def write_partitioned(df: DataFrame, uri: str, mode: str = "overwrite", by: Sequence[str] = ("dt",)) -> None:
     """Write a log table partitioned by load date, or by the columns ``by``.
 
