@@ -19,6 +19,7 @@ from retestlens.llm.batches import pieces, word_codes, words_of
 
 WINDOW = 5  # words in a letter of the suffix array
 SYMBOLS = b"#*$%&|<>"
+COMPARED = 1 << 16  # letters compared at once
 
 MEASURES = T.StructType(
     [
@@ -48,59 +49,98 @@ def _window_keys(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return key
 
 
-def longest_repeats(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each word position, the length in words of the longest passage from it that occurs again in the same text, else 0.
+def _agreement(letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many letters from each of ``a`` on equal those from ``b`` on; the last letter occurs once, so no match runs past it."""
+    length, left, width = np.zeros(len(a), np.int64), np.arange(len(a)), 8
+    while len(left):
+        on = []
+        for part in np.array_split(left, 1 + len(left) * width // COMPARED):
+            ahead = length[part, None] + np.arange(width)
+            same = letters.take(a[part, None] + ahead, mode="clip") == letters.take(b[part, None] + ahead, mode="clip")
+            whole = same.all(1)
+            length[part] += np.where(whole, width, same.argmin(1))
+            on.append(part[whole])
+        left, width = np.concatenate(on), min(2 * width, COMPARED)
+    return length
 
-    Passages under five words count as none. ``codes`` are word numbers and
-    ``doc`` the number of each word's text, in order.
+
+def common_prefixes(letters: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Letters that each of the ordered ``suffixes`` shares with the next one.
+
+    If equal letters stand before both, the suffixes from there are neighbours
+    too and share one letter more. So only pairs without are compared, which
+    takes few steps however long the repeats are.
+    """
+    by_place = np.argsort(suffixes[1:])
+    a, b = suffixes[:-1][by_place], suffixes[1:][by_place]
+    place = np.arange(len(b))
+    heads = np.nonzero(letters[a - 1] != letters[b - 1])[0]
+    head = np.zeros(len(b), np.int64)
+    head[heads] = heads
+    head = np.maximum.accumulate(head)
+    length = np.zeros(len(b), np.int64)
+    length[heads] = _agreement(letters, a[heads], b[heads])
+    common = np.empty(len(b), np.int64)
+    common[by_place] = length[head] - (place - head)
+    return common
+
+
+def _ordered_repeats(at: np.ndarray, key: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A name for the letter at each of ``size`` places, and the places of repeated letters in the order of their suffixes.
+
+    Places outside ``at`` have names of their own.
     """
-    size = len(codes)
-    out = np.zeros(size, np.int64)
-    if size < WINDOW:
-        return out
-    at = np.nonzero(doc[: size - WINDOW + 1] == doc[WINDOW - 1 :])[0]
-    key = _window_keys(codes, doc)[at]
     order = np.argsort(key)
     placed = key[order]
     first = np.concatenate([[True], placed[1:] != placed[:-1]])
-    group = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-    # rank[p] names the letters from p on; equal ranks are equal letters. The tail has names of its own.
+    # rank[p] names the letters from p on; equal ranks are equal letters.
     rank = np.arange(size, 2 * size, dtype=np.int64)
-    rank[at[order]] = group
+    rank[at[order]] = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+    letters = rank.copy()
     again = ~first
     again[:-1] |= ~first[1:]
-    active = at[order[again]]
-    repeated = active
-    levels, step = [rank], 1
+    active = repeated = at[order[again]]
+    del key, order, placed, first, again
+    step = 1
     while len(active):
         # Prefix doubling over the suffixes that are still tied: order them by what follows.
-        after = np.minimum(active + step, size - 1)
-        pair = rank[active] * (2 * size) + np.where(active + step < size, rank[after], 2 * size - 1)
+        pair = rank[active] * (2 * size) + rank[active + step]
         by = np.argsort(pair, kind="stable")
         pair, active = pair[by], active[by]
-        own = rank[active]
         new = np.concatenate([[True], pair[1:] != pair[:-1]])
+        del pair, by
+        own = rank[active]
         head = np.concatenate([[True], own[1:] != own[:-1]])
         place = np.arange(len(active))
-        rank = rank.copy()
-        rank[active] = own + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(head, place, 0))
-        levels.append(rank)
+        own += np.maximum.accumulate(place * new)
+        own -= np.maximum.accumulate(place * head)
+        rank[active] = own
         step *= 2
         tied = ~new
         tied[:-1] |= ~new[1:]
         active = active[tied]
-    # Suffixes in order, and the common prefix of each with the next one by halving steps.
-    suffixes = repeated[np.argsort(rank[repeated], kind="stable")]
-    a, b = suffixes[:-1].copy(), suffixes[1:].copy()
-    common = np.zeros(len(a), np.int64)
-    for j in range(len(levels) - 1, -1, -1):
-        inside = (a < size) & (b < size)
-        same = inside & (levels[j][np.minimum(a, size - 1)] == levels[j][np.minimum(b, size - 1)])
-        common += same * (1 << j)
-        a += same * (1 << j)
-        b += same * (1 << j)
-    best = np.maximum(np.concatenate([[0], common]), np.concatenate([common, [0]])) if len(suffixes) else common
-    out[suffixes] = np.where(best > 0, best + WINDOW - 1, 0)
+    return letters, repeated[np.argsort(rank[repeated])]
+
+
+def longest_repeats(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each word position, the length in words of the longest passage from it that occurs again in the same text, else 0.
+
+    Passages under five words count as none. ``codes`` are word numbers and
+    ``doc`` the number of each word's text, in order. Memory grows with the
+    number of words only, however much of them is repeated.
+    """
+    size = len(codes)
+    out = np.zeros(size, np.int64)
+    if size < WINDOW:
+        return out
+    at = np.nonzero(doc[: size - WINDOW + 1] == doc[WINDOW - 1 :])[0]
+    if not len(at):
+        return out
+    letters, suffixes = _ordered_repeats(at, _window_keys(codes, doc)[at], size)
+    if len(suffixes):
+        common = common_prefixes(letters, suffixes)
+        best = np.maximum(np.concatenate([[0], common]), np.concatenate([common, [0]]))
+        out[suffixes] = np.where(best > 0, best + WINDOW - 1, 0)
     return out
 
 
