@@ -1,10 +1,12 @@
 """Merging late log deliveries without adding re-sent copies twice.
 
 A late row is new unless it equals an existing log row in all 13 columns
-(NULL equal to NULL, text compared as is). Both sides are de-duplicated first,
-combined map-side, so a row re-sent a million times meets the join as one
-row; and only the load dates the late rows touch are read from the log, which
-on a table partitioned by ``dt`` prunes every other partition at the scan.
+(NULL equal to NULL, text compared as is). Only the load dates the late rows
+touch are read from the log, which on a table partitioned by ``dt`` prunes every
+other partition at the scan. Of those, the rows whose hash is that of a late row
+are kept at once, so the log itself is not shuffled; what is left on both sides
+is de-duplicated, combined map-side, so a row re-sent a million times meets the
+exact comparison as one row.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from retestlens.functions.columns import null_safe_equal_all
 from retestlens.sources.ingest import read_raw_table
+from retestlens.sources.lineage import cut_lineage
+from retestlens.sources.matching import possible_matches
 from retestlens.sources.schema import RAW_COLUMNS
 from retestlens.sources.sinks import write_partitioned
 
@@ -25,17 +29,21 @@ def new_late_rows(log: DataFrame, late: DataFrame, earliest: tuple[str, ...] = (
     """
     arriving = late.select(*RAW_COLUMNS, *earliest)
     arriving = arriving.groupBy(*RAW_COLUMNS).agg(*[F.min(c).alias(c) for c in earliest]) if earliest else arriving.distinct()
-    days = arriving.select("dt").distinct()
-    existing = log.select(*RAW_COLUMNS).join(days, "dt", "left_semi").distinct()
+    existing = possible_matches(log.select(*RAW_COLUMNS), arriving, RAW_COLUMNS).distinct()
     a, e = arriving.alias("a"), existing.alias("e")
     return a.join(e, null_safe_equal_all(a, e, RAW_COLUMNS), "left_anti").select(
         *[F.col(f"a.{c}").alias(c) for c in (*RAW_COLUMNS, *earliest)]
     )
 
 
-def late_arrival_merge(log: DataFrame, late: DataFrame) -> DataFrame:
-    """Every log row, repeats kept, plus each new distinct late row."""
-    return log.select(*RAW_COLUMNS).unionByName(new_late_rows(log, late))
+def late_arrival_merge(log: DataFrame, late: DataFrame, keep: bool = False) -> DataFrame:
+    """Every log row, repeats kept, plus each new distinct late row.
+
+    With ``keep`` the new rows are found at once and kept in the shared
+    checkpoint folder, for a merged log that is read several times.
+    """
+    new = new_late_rows(log, late)
+    return log.select(*RAW_COLUMNS).unionByName(cut_lineage(new) if keep else new)
 
 
 def merge_late_into_table(spark: SparkSession, table: str, late: DataFrame) -> None:
@@ -44,7 +52,8 @@ def merge_late_into_table(spark: SparkSession, table: str, late: DataFrame) -> N
     Rows are never changed, only added, so an append is the whole upsert, and a
     merge stopped part-way is finished by running it again.
     """
-    new = new_late_rows(read_raw_table(spark, table), late)
+    days = [r["dt"] for r in late.select("dt").distinct().collect()]  # at most one per calendar day
+    new = new_late_rows(read_raw_table(spark, table).where(F.col("dt").isin(days)), late)
     write_partitioned(new, table, mode="append")
 
 

@@ -157,9 +157,13 @@ def stream_late_upsert(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Merge late deliveries into the raw log table as they arrive; replays add nothing."""
+    """Merge late deliveries into the raw log table as they arrive; replays add nothing.
+
+    Every merge reads the log's load dates it touches, so by default all files
+    that have arrived are merged together.
+    """
     reader = spark.readStream.schema(LATE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
