@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retestlens.functions.columns import null_safe_equal_all
 from retestlens.sources.ingest import read_raw_table
 from retestlens.sources.lineage import cut_lineage
-from retestlens.sources.matching import possible_matches
+from retestlens.sources.matching import not_among
 from retestlens.sources.schema import RAW_COLUMNS
 from retestlens.sources.sinks import write_partitioned
 
@@ -29,11 +28,7 @@ def new_late_rows(log: DataFrame, late: DataFrame, earliest: tuple[str, ...] = (
     """
     arriving = late.select(*RAW_COLUMNS, *earliest)
     arriving = arriving.groupBy(*RAW_COLUMNS).agg(*[F.min(c).alias(c) for c in earliest]) if earliest else arriving.distinct()
-    existing = possible_matches(log.select(*RAW_COLUMNS), arriving, RAW_COLUMNS).distinct()
-    a, e = arriving.alias("a"), existing.alias("e")
-    return a.join(e, null_safe_equal_all(a, e, RAW_COLUMNS), "left_anti").select(
-        *[F.col(f"a.{c}").alias(c) for c in (*RAW_COLUMNS, *earliest)]
-    )
+    return not_among(arriving, log, RAW_COLUMNS).select(*RAW_COLUMNS, *earliest)
 
 
 def late_arrival_merge(log: DataFrame, late: DataFrame, keep: bool = False) -> DataFrame:
