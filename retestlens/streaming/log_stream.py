@@ -6,9 +6,10 @@ date and a hash of the unit with ``foreachBatch``:
 
 * accepted rows are appended unless an identical raw row (all 13 columns,
   NULL equal to NULL) is already in the table, so re-sent copies and replayed
-  batches add nothing. Rows are compared by a SHA-256 digest of their raw
-  text kept in the table; the check reads only the load dates the batch
-  touches and keeps no per-row state in the state store;
+  batches add nothing. The table keeps the raw text of the two columns whose
+  typed value does not tell it. A batch is shuffled once, by the folders its
+  rows go to, where equal rows meet; the table is read only for the load dates
+  the batch touches, and there is no per-row state in the state store;
 * rejected rows go to a quarantine folder, one sub-folder per batch, replaced
   if the batch is replayed.
 
@@ -24,16 +25,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from retestlens.operators.normalize import typed_projection
+from retestlens.functions.columns import parse_duration
+from retestlens.operators.normalize import accepted, typed_projection
 from retestlens.operators.params import RETRY_CODE
 from retestlens.sources.ingest import rejection_reason
 from retestlens.sources.late import merge_late_into_table
+from retestlens.sources.matching import deal_out, not_among, possible_matches
 from retestlens.sources.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from retestlens.sources.sinks import write_partitioned
 
-KEYED_SCHEMA = StructType(
-    EVENT_SCHEMA.fields + [StructField("row_key", StringType(), True), StructField("unit_bucket", IntegerType(), True)]
+#: The raw text of ``result`` and ``duration``, kept beside their typed values.
+TEXTS = ("result_text", "duration_text")
+TABLE_SCHEMA = StructType(
+    EVENT_SCHEMA.fields + [StructField(c, StringType(), True) for c in TEXTS] + [StructField("unit_bucket", IntegerType(), True)]
 )
+#: Rows equal in these columns are equal in all 13 raw ones: only one text of 14 digits gives a time.
+IDENTITY = tuple(c for c in EVENT_COLUMNS if c not in ("inspected_at", "result", "duration")) + TEXTS
 
 #: Units are spread over this many folders of each load date, so that a few units' history is read from few of them.
 UNIT_BUCKETS = 32
@@ -44,14 +51,9 @@ def unit_bucket() -> Column:
     return F.pmod(F.xxhash64("unit_id"), F.lit(UNIT_BUCKETS)).cast("int")
 
 
-def raw_row_key() -> Column:
-    """A digest of the 13 raw columns that tells NULL from '' and is equal only for equal rows."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS])), 256)
-
-
-def _read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
+def _read_table(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        return spark.read.schema(KEYED_SCHEMA).parquet(table)
+        return spark.read.schema(TABLE_SCHEMA).parquet(table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -60,37 +62,42 @@ def _read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested log in the typed column order."""
-    return spark.read.schema(KEYED_SCHEMA).parquet(table).select(*EVENT_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*EVENT_COLUMNS)
 
 
-def read_histories(spark: SparkSession, table: str, units: DataFrame) -> DataFrame:
-    """All ingested rows of ``units``, read from their folders only; at most ``UNIT_BUCKETS`` folder numbers are fetched."""
+def read_histories(spark: SparkSession, table: str, units: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """All ingested rows of ``units``, read from their folders only; at most ``UNIT_BUCKETS`` folder numbers are fetched.
+
+    Of ``stations``, a small table of (model, station), only those are kept.
+    """
     folders = [r["unit_bucket"] for r in units.select(unit_bucket().alias("unit_bucket")).distinct().collect()]
-    stored = spark.read.schema(KEYED_SCHEMA).parquet(table).where(F.col("unit_bucket").isin(folders))
-    return stored.join(units, "unit_id", "left_semi").select(*EVENT_COLUMNS)
+    stored = spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("unit_bucket").isin(folders))
+    if stations is not None:
+        stored = stored.join(F.broadcast(stations), ["model", "station"], "left_semi")
+    return possible_matches(stored, units, ["unit_id"]).join(units, "unit_id", "left_semi").select(*EVENT_COLUMNS)
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
-    """Merge one micro-batch of raw rows into the keyed log table and the quarantine."""
+    """Merge one micro-batch of raw rows into the log table and the quarantine."""
     tagged = rejection_reason(batch.select(*RAW_COLUMNS))
     bad = tagged.where(F.col("reason").isNotNull()).select("reason", *RAW_COLUMNS)
     bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
 
-    rows = (
-        tagged.where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("row_key", raw_row_key())
-        .dropDuplicates(["dt", "row_key"])
-    )
-    existing = _read_keyed(spark, table)
-    if existing is not None:
-        days = rows.select("dt").distinct()
-        seen = existing.join(days, "dt", "left_semi").select("dt", "row_key")
-        rows = rows.join(seen, ["dt", "row_key"], "left_anti")
     folders = ("dt", "unit_bucket")
-    typed = typed_projection(rows, keep=("row_key",)).withColumn("unit_bucket", unit_bucket())
-    # Rebalancing writes few files per folder and still splits a folder that most rows fall into.
-    write_partitioned(typed.hint("rebalance", *folders), table, mode="append", by=folders)
+    texts = batch.withColumns({text: F.col(text.removesuffix("_text")) for text in TEXTS})
+    rows = accepted(typed_projection(texts, keep=TEXTS)).select(*IDENTITY, unit_bucket().alias("unit_bucket"))
+    existing = _read_table(spark, table)
+    if existing is not None:
+        days = [r["dt"] for r in batch.select("dt").distinct().collect()]  # at most one per calendar day
+        rows = not_among(rows, existing.where(F.col("dt").isin(days)), IDENTITY)
+    rows = deal_out(rows, batch.count(), *folders).distinct()
+    typed = rows.select(
+        "*",
+        F.timestamp_seconds("epoch_s").alias("inspected_at"),
+        F.upper("result_text").alias("result"),
+        parse_duration("duration_text").alias("duration"),
+    )
+    write_partitioned(typed.select(*TABLE_SCHEMA.names), table, mode="append", by=folders, open_files=0)
 
 
 def raw_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -140,7 +147,7 @@ def stream_station_failures(
     still land in their own hour. Each trigger replaces ``output`` with the
     complete counts.
     """
-    rows = spark.readStream.schema(KEYED_SCHEMA).parquet(table)
+    rows = spark.readStream.schema(TABLE_SCHEMA).parquet(table)
     counts = station_failure_counts(rows)
     writer = (
         counts.writeStream.outputMode("complete")

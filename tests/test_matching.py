@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from retestlens.sources import ingest
 from retestlens.sources.late import late_arrival_merge, new_late_rows
-from retestlens.sources.matching import possible_matches
+from retestlens.sources.matching import deal_out, possible_matches
 from retestlens.sources.readers import rows_source
 from retestlens.sources.schema import RAW_COLUMNS
-from retestlens.streaming.log_stream import stream_late_upsert
+from retestlens.streaming.log_stream import read_ingested, stream_late_upsert, upsert_batch
 from tests.compare import spark_rows
 
 
@@ -51,3 +51,20 @@ def test_load_dates_are_written_side_by_side(spark):
     ingest.stage_raw_log(spark, f"{work}/raw", f"{work}/log")
     assert spark_rows(ingest.read_raw_table(spark, f"{work}/log")) == spark_rows(rows_source(spark, days))
     assert spark.conf.get(setting) == before
+
+
+def test_a_larger_log_gets_more_tasks(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("unit_id"))
+    assert deal_out(rows, 100, "unit_id", task_rows=5).rdd.getNumPartitions() == 20
+    assert deal_out(rows, 100, "unit_id").rdd.getNumPartitions() <= 4
+
+
+def test_ingested_rows_are_told_apart_by_their_raw_text(spark):
+    work = tempfile.mkdtemp(prefix="retestlens-test-")
+    first = attempt("A")
+    others = [(*first[:8], "fail", *first[9:]), (*first[:12], "1.00")]
+    for number, batch in enumerate([[first, first], [first, *others], others]):
+        upsert_batch(spark, rows_source(spark, batch), f"{work}/log", f"{work}/quarantine", number)
+    assert [(r["result"], r["duration"]) for r in read_ingested(spark, f"{work}/log").collect()] == [("FAIL", 1.0)] * 3
+    # Equal rows are found without a digest of each in the table.
+    assert "row_key" not in spark.read.parquet(f"{work}/log").columns
