@@ -33,12 +33,12 @@ def reclassify_touched_units(
 ) -> None:
     """Re-segment the units present in ``batch`` from the log table and store their episodes as version ``batch_id``.
 
-    A unit's whole stored history is read, or the part between ``start`` and
+    A unit's whole stored history on the route is read, or the part between ``start`` and
     ``end`` if both are given. The touched units are stored beside the episodes,
     so a unit that is left without any replaces its earlier ones too.
     """
     touched = rejection_reason(batch).where(F.col("reason").isNull()).select("unit_id").distinct()
-    history = read_histories(spark, table, touched)
+    history = read_histories(spark, table, touched, route.select("model", "station").distinct())
     if start is not None and end is not None:
         history = time_range(history, start, end)
     root = episodes_out.rstrip("/")
