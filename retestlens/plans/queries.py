@@ -292,8 +292,7 @@ def report_job(spark: SparkSession, root: str) -> DataFrame:
 def late_rerun_reports(spark: SparkSession, root: str) -> DataFrame:
     """Runs the report job over the log merged with late rows; returns both reports."""
     work = shared_work_folder(spark, "late-reports")
-    # The merged log is read several times; it is merged and written once.
-    merged = cut_lineage(late.late_arrival_merge(raw_log(spark, root), late_rows(spark, root)))
+    merged = late.late_arrival_merge(raw_log(spark, root), late_rows(spark, root), keep=True)
     return jobs.report_job(spark, "", f"{work}/output", raw=merged)
 
 
