@@ -323,7 +323,7 @@ def period_report_job(spark: SparkSession, root: str) -> DataFrame:
 def report_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Defect items whose counts changed in the reports once late rows were merged."""
     log = raw_log(spark, root)
-    merged = cut_lineage(late.late_arrival_merge(log, late_rows(spark, root)))
+    merged = late.late_arrival_merge(log, late_rows(spark, root), keep=True)
     return jobs.report_revisions(jobs.both_reports(log), jobs.both_reports(merged))
 
 
