@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retestlens.functions.columns import fixture_id
 from retestlens.operators.episodes import RETEST_KEY, alarm_class
 from retestlens.operators.segments import ORDER
+from retestlens.sources.matching import deal_out
 
 DAY_SECONDS = 86_400
 LONG_WAIT_SECONDS = 3600
@@ -104,7 +105,7 @@ def station_flow(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("station").isNotNull()).select(
         *unit, F.floor(F.col("epoch_s") / DAY_SECONDS).alias("_day"), F.struct("epoch_s", "station").alias("_to")
     )
-    within = rows.withColumn("_from", F.lag("_to").over(Window.partitionBy(*unit, "_day").orderBy("_to")))
+    within = deal_out(rows, rows.count(), *unit, "_day").withColumn("_from", F.lag("_to").over(Window.partitionBy(*unit, "_day").orderBy("_to")))
     days = rows.groupBy(*unit, "_day").agg(F.min("_to").alias("_to"), F.max("_to").alias("_last"))
     overnight = days.withColumn("_from", F.lag("_last").over(Window.partitionBy(*unit).orderBy("_day")))
     pairs = within.select(*unit, "_from", "_to").unionByName(overnight.select(*unit, "_from", "_to"))
