@@ -28,12 +28,16 @@ from retestlens.operators.params import DEFAULT_END, DEFAULT_START, MIN_ROUTE_LE
 from retestlens.operators.segments import routed_steps, segment_frame
 from retestlens.sources.late import new_late_rows
 from retestlens.sources.lineage import cut_lineage, shared_work_folder
+from retestlens.sources.matching import set_apart
 from retestlens.sources.schema import RAW_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from retestlens.sources.sinks import folder_exists, write_partitioned, write_report_pair
 
 DAY = ("delivery",)
 VERSION = ("version", "until")  # the delivery a version begins with, and the one that ends it
 
+#: Longer histories are split over several tasks. That copies them in each of their versions, so shorter ones are left whole.
+LONG_HISTORY_ROWS = 2_000_000
+
 
 def received_on() -> Column:
     """The UTC date of ``received_at``."""
@@ -58,7 +62,11 @@ def changes(table: DataFrame, columns: tuple[str, ...], last: int) -> DataFrame:
 
 
 def in_versions(events: DataFrame, unit: tuple[str, ...], changed: DataFrame, last: int) -> DataFrame:
-    """The rows of each version of a unit's history; most units have one version and keep their rows as they are."""
+    """The rows of each version of a unit's history.
+
+    Most units have one version from the first delivery on. Their rows are kept
+    as they are; only those of the other units are shuffled to meet their versions.
+    """
     starts = (
         events.select(*unit, "model", "since")
         .distinct()
@@ -66,9 +74,15 @@ def in_versions(events: DataFrame, unit: tuple[str, ...], changed: DataFrame, la
         .groupBy(*unit)
         .agg(F.array_sort(F.array_union(F.collect_set("since"), F.flatten(F.collect_set("starts")))).alias("starts"))
     )
+    first = F.array(F.lit(1))
+    changing = cut_lineage(starts.where(F.col("starts") != first))
+    possible, steady = set_apart(events, changing, unit)
+    possible = possible.join(changing, list(unit), "left").withColumn("starts", F.coalesce("starts", first))
     until = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array(F.lit(last + 1)))
-    versions = starts.select(*unit, F.inline(F.arrays_zip(F.col("starts").alias("version"), until.alias("until"))))
-    return events.join(versions, list(unit)).where(F.col("since") <= F.col("version"))
+    versions = possible.select(*events.columns, F.inline(F.arrays_zip(F.col("starts").alias("version"), until.alias("until"))))
+    return versions.where(F.col("since") <= F.col("version")).unionByName(
+        steady.select("*", F.lit(1).alias("version"), F.lit(last + 1).alias("until"))
+    )
 
 
 def on_each_day(sums: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -107,7 +121,8 @@ def daily_reports(events: DataFrame, last: int, top_n: int = TOP_N) -> DataFrame
     route = cut_lineage(daily_routes(events, last, top_n))
     on_route = events.join(F.broadcast(route.select("model", "station").distinct()), ["model", "station"], "left_semi")
     histories = in_versions(on_route, ("unit_id",), changes(route, ("position", "station"), last), last)
-    segmented = segment_frame(routed_steps(histories, _at_start(route), scope=("version",)), scope=("version",))
+    routed = routed_steps(histories, _at_start(route), scope=("version",))
+    segmented = segment_frame(routed, scope=("version",), hot_unit_rows=LONG_HISTORY_ROWS)
     partials = cut_lineage(ep.retry_partials(segmented, VERSION))
     reports = []
     for grain in ("retry", "retest"):
@@ -149,9 +164,10 @@ def apply_deliveries(
     if not days:
         return []
     numbers = F.lit(days)
-    new = new_late_rows(log, late, ("day",)).withColumn("since", F.greatest(F.array_position(numbers, F.col("day")), F.lit(1)).cast("int"))
+    # The few new rows are kept; the log is read where it lies.
+    new = cut_lineage(new_late_rows(log, late, ("day",))).withColumn("since", F.greatest(F.array_position(numbers, F.col("day")), F.lit(1)).cast("int"))
     rows = log.select(*RAW_COLUMNS, F.lit(1).alias("since")).unionByName(new.drop("day"))
-    reports = daily_reports(cut_lineage(normalize(rows, start, end, keep=("since",))), len(days), top_n)
+    reports = daily_reports(normalize(rows, start, end, keep=("since",)), len(days), top_n)
     staged = f"{shared_work_folder(spark, 'deliveries')}/reports"
     write_partitioned(reports.repartition("delivery"), staged, by=DAY)
     staged_rows = spark.read.schema(reports.schema).parquet(staged)

@@ -93,3 +93,29 @@ def test_last_delivery_equals_the_late_rerun(spark):
     last = history.agg(F.max("delivered_on")).first()[0]
     own = history.where(F.col("delivered_on") == last).drop("delivered_on")
     assert spark_rows(own) == spark_rows(q.late_rerun_reports(spark, data_dir("sf0.001")))
+
+
+def test_the_log_is_not_copied(spark, log_and_late, monkeypatch):
+    log, late = log_and_late
+    work = tempfile.mkdtemp(prefix="retestlens-test-")
+    copied, copy = [], dl.cut_lineage
+    monkeypatch.setattr(dl, "cut_lineage", lambda df: copied.append(copy(df)) or copied[-1])
+    first = late.where(dl.received_on() == late.agg(F.min(dl.received_on())).first()[0])
+    assert len(dl.apply_deliveries(log, first, f"{work}/output", f"{work}/history", top_n=1)) == 1
+    sizes = [df.count() for df in copied if "inspected_at" in df.columns]
+    assert sizes == [30], "only the new rows are kept"
+
+
+def test_only_changing_histories_get_versions(spark):
+    events = spark.createDataFrame([("A", "M", 1), ("B", "M", 1), ("B", "M", 3), ("C", "M", 2), ("D", "N", 1)], "unit_id string, model string, since int")
+    changed = spark.createDataFrame([("M", [1]), ("N", [1, 2])], "model string, starts array<int>")
+    got = dl.in_versions(events, ("unit_id",), changed, 3)
+    assert sorted((r["unit_id"], r["since"], r["version"], r["until"]) for r in got.collect()) == [
+        ("A", 1, 1, 4),
+        ("B", 1, 1, 3),
+        ("B", 1, 3, 4),
+        ("B", 3, 3, 4),
+        ("C", 2, 2, 4),
+        ("D", 1, 1, 2),
+        ("D", 1, 2, 4),
+    ]
