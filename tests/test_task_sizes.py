@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 
 QUERIES = [
     "episode_class_counts",
+    "retest_episodes",
 ]
 
 
