@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 QUERIES = [
     "episode_class_counts",
     "retest_episodes",
+    "period_report_job",
 ]
 
 
