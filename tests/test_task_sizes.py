@@ -13,6 +13,7 @@ QUERIES = [
     "episode_class_counts",
     "retest_episodes",
     "period_report_job",
+    "report_job",
 ]
 
 
