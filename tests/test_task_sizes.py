@@ -14,6 +14,7 @@ QUERIES = [
     "retest_episodes",
     "period_report_job",
     "report_job",
+    "skip_recommendation",
 ]
 
 
