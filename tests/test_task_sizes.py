@@ -15,6 +15,7 @@ QUERIES = [
     "period_report_job",
     "report_job",
     "skip_recommendation",
+    "fixture_false_alarms",
 ]
 
 
