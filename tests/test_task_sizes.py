@@ -16,6 +16,7 @@ QUERIES = [
     "report_job",
     "skip_recommendation",
     "fixture_false_alarms",
+    "fixture_weekly_false_alarms",
 ]
 
 
