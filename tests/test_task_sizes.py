@@ -17,6 +17,7 @@ QUERIES = [
     "skip_recommendation",
     "fixture_false_alarms",
     "fixture_weekly_false_alarms",
+    "reproduction_predictor",
 ]
 
 
