@@ -18,6 +18,7 @@ QUERIES = [
     "fixture_false_alarms",
     "fixture_weekly_false_alarms",
     "reproduction_predictor",
+    "retry_time_cost",
 ]
 
 
