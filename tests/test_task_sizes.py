@@ -19,6 +19,7 @@ QUERIES = [
     "fixture_weekly_false_alarms",
     "reproduction_predictor",
     "retry_time_cost",
+    "station_baseline",
 ]
 
 
