@@ -74,7 +74,8 @@ def read_histories(spark: SparkSession, table: str, units: DataFrame, stations:
     stored = spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("unit_bucket").isin(folders))
     if stations is not None:
         stored = stored.join(F.broadcast(stations), ["model", "station"], "left_semi")
-    return possible_matches(stored, units, ["unit_id"]).join(units, "unit_id", "left_semi").select(*EVENT_COLUMNS)
+    histories = possible_matches(stored, units, ["unit_id"]).join(units, "unit_id", "left_semi")
+    return deal_out(histories.select(*EVENT_COLUMNS), stored.count(), "unit_id")
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:

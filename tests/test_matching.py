@@ -10,6 +10,7 @@ from retestlens.sources.late import late_arrival_merge, new_late_rows
 from retestlens.sources.matching import deal_out, possible_matches
 from retestlens.sources.readers import rows_source
 from retestlens.sources.schema import RAW_COLUMNS
+from retestlens.streaming import log_stream
 from retestlens.streaming.log_stream import read_ingested, stream_late_upsert, upsert_batch
 from tests.compare import spark_rows
 
@@ -68,3 +69,13 @@ def test_ingested_rows_are_told_apart_by_their_raw_text(spark):
     assert [(r["result"], r["duration"]) for r in read_ingested(spark, f"{work}/log").collect()] == [("FAIL", 1.0)] * 3
     # Equal rows are found without a digest of each in the table.
     assert "row_key" not in spark.read.parquet(f"{work}/log").columns
+
+
+def test_histories_are_dealt_out_by_their_number(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="retestlens-test-")
+    upsert_batch(spark, rows_source(spark, [attempt(f"U{n}") for n in range(9)]), f"{work}/log", f"{work}/quarantine", 0)
+    monkeypatch.setattr(log_stream, "deal_out", lambda *args: deal_out(*args, task_rows=1))
+    units = spark.createDataFrame([(f"U{n}",) for n in range(9)], "unit_id string")
+    histories = log_stream.read_histories(spark, f"{work}/log", units)
+    assert sorted(r["unit_id"] for r in histories.collect()) == [f"U{n}" for n in range(9)]
+    assert histories.rdd.getNumPartitions() == 9
