@@ -6,8 +6,8 @@ date and a hash of the unit with ``foreachBatch``:
 
 * accepted rows are appended unless an identical raw row (all 13 columns,
   NULL equal to NULL) is already in the table, so re-sent copies and replayed
-  batches add nothing. The table keeps the raw text of the two columns whose
-  typed value does not tell it. A batch is shuffled once, by the folders its
+  batches add nothing. The table keeps each value once: the time in seconds and
+  the raw text of results and durations, typed when they are read. A batch is shuffled once, by the folders its
   rows go to, where equal rows meet; the table is read only for the load dates
   the batch touches, and there is no per-row state in the state store;
 * rejected rows go to a quarantine folder, one sub-folder per batch, replaced
@@ -34,13 +34,15 @@ from retestlens.sources.matching import deal_out, not_among, possible_matches
 from retestlens.sources.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from retestlens.sources.sinks import write_partitioned
 
-#: The raw text of ``result`` and ``duration``, kept beside their typed values.
+#: The raw text of ``result`` and ``duration``, which their typed values do not tell.
 TEXTS = ("result_text", "duration_text")
-TABLE_SCHEMA = StructType(
-    EVENT_SCHEMA.fields + [StructField(c, StringType(), True) for c in TEXTS] + [StructField("unit_bucket", IntegerType(), True)]
-)
 #: Rows equal in these columns are equal in all 13 raw ones: only one text of 14 digits gives a time.
 IDENTITY = tuple(c for c in EVENT_COLUMNS if c not in ("inspected_at", "result", "duration")) + TEXTS
+TABLE_SCHEMA = StructType(
+    [f for f in EVENT_SCHEMA.fields if f.name in IDENTITY]
+    + [StructField(c, StringType(), True) for c in TEXTS]
+    + [StructField("unit_bucket", IntegerType(), True)]
+)
 
 #: Units are spread over this many folders of each load date, so that a few units' history is read from few of them.
 UNIT_BUCKETS = 32
@@ -60,9 +62,19 @@ def _read_table(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def typed_rows(stored: DataFrame) -> DataFrame:
+    """Rows of the log table in the typed columns."""
+    return stored.select(
+        "*",
+        F.timestamp_seconds("epoch_s").alias("inspected_at"),
+        F.upper("result_text").alias("result"),
+        parse_duration("duration_text").alias("duration"),
+    ).select(*EVENT_COLUMNS)
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested log in the typed column order."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*EVENT_COLUMNS)
+    return typed_rows(spark.read.schema(TABLE_SCHEMA).parquet(table))
 
 
 def read_histories(spark: SparkSession, table: str, units: DataFrame, stations: DataFrame | None = None) -> DataFrame:
@@ -75,7 +87,7 @@ def read_histories(spark: SparkSession, table: str, units: DataFrame, stations:
     if stations is not None:
         stored = stored.join(F.broadcast(stations), ["model", "station"], "left_semi")
     histories = possible_matches(stored, units, ["unit_id"]).join(units, "unit_id", "left_semi")
-    return deal_out(histories.select(*EVENT_COLUMNS), stored.count(), "unit_id")
+    return typed_rows(deal_out(histories.select(*IDENTITY), stored.count(), "unit_id"))
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
@@ -92,13 +104,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         days = [r["dt"] for r in batch.select("dt").distinct().collect()]  # at most one per calendar day
         rows = not_among(rows, existing.where(F.col("dt").isin(days)), IDENTITY)
     rows = deal_out(rows, batch.count(), *folders).distinct()
-    typed = rows.select(
-        "*",
-        F.timestamp_seconds("epoch_s").alias("inspected_at"),
-        F.upper("result_text").alias("result"),
-        parse_duration("duration_text").alias("duration"),
-    )
-    write_partitioned(typed.select(*TABLE_SCHEMA.names), table, mode="append", by=folders, open_files=0)
+    write_partitioned(rows.select(*TABLE_SCHEMA.names), table, mode="append", by=folders, open_files=0)
 
 
 def raw_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -149,7 +155,7 @@ def stream_station_failures(
     complete counts.
     """
     rows = spark.readStream.schema(TABLE_SCHEMA).parquet(table)
-    counts = station_failure_counts(rows)
+    counts = station_failure_counts(typed_rows(rows))
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(output))

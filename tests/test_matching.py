@@ -71,6 +71,16 @@ def test_ingested_rows_are_told_apart_by_their_raw_text(spark):
     assert "row_key" not in spark.read.parquet(f"{work}/log").columns
 
 
+def test_ingested_values_are_stored_once(spark):
+    work = tempfile.mkdtemp(prefix="retestlens-test-")
+    raw = rows_source(spark, [attempt("A"), (*attempt("B")[:8], "pass", "x", "TOP31", "E034", "no number")])
+    upsert_batch(spark, raw, f"{work}/log", f"{work}/quarantine", 0)
+    assert not {"inspected_at", "result", "duration"} & set(spark.read.parquet(f"{work}/log").columns)
+    ingested = read_ingested(spark, f"{work}/log")
+    assert ingested.columns == ingest.accepted_rows(raw).columns
+    assert spark_rows(ingested) == spark_rows(ingest.accepted_rows(raw))
+
+
 def test_histories_are_dealt_out_by_their_number(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="retestlens-test-")
     upsert_batch(spark, rows_source(spark, [attempt(f"U{n}") for n in range(9)]), f"{work}/log", f"{work}/quarantine", 0)
