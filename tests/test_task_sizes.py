@@ -1,9 +1,9 @@
-"""Tasks that segment histories hold about equally many attempts, whatever the size of the log."""
+"""Tasks that learn routes and segment histories hold about equally many attempts, whatever the size of the log."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from retestlens.operators import segments
+from retestlens.operators import route, segments
 from retestlens.plans import queries as q
 from retestlens.plans.pipeline import Analysis
 from retestlens.sources.matching import deal_out
@@ -43,3 +43,17 @@ def test_a_unit_larger_than_a_task_is_hot(spark):
     assert segments.measure_units(rows) == (200_000, ["G"])
     halves = rows.withColumn("half", F.rand(1) < 0.5)
     assert segments.measure_units(halves, scope=("half",)) == (200_000, [])
+
+
+@pytest.mark.parametrize("query", ["retest_episodes"])
+def test_units_are_dealt_out_when_their_routes_are_learned(spark, monkeypatch, query):
+    tasks = []
+
+    def noted(rows, n_rows, *columns):
+        dealt = deal_out(rows, n_rows, *columns, task_rows=max(1, -(-n_rows // 9)))
+        tasks.append(dealt.rdd.getNumPartitions() if n_rows else 0)
+        return dealt
+
+    monkeypatch.setattr(route, "deal_out", noted)
+    getattr(q, query)(spark, data_dir("sf0.001"))
+    assert max(tasks) == 9
