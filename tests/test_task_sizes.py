@@ -45,7 +45,13 @@ def test_a_unit_larger_than_a_task_is_hot(spark):
     assert segments.measure_units(halves, scope=("half",)) == (200_000, [])
 
 
-@pytest.mark.parametrize("query", ["retest_episodes"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        "retest_episodes",
+        "period_report_job",
+    ],
+)
 def test_units_are_dealt_out_when_their_routes_are_learned(spark, monkeypatch, query):
     tasks = []
 
