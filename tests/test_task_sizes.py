@@ -50,6 +50,7 @@ def test_a_unit_larger_than_a_task_is_hot(spark):
     [
         "retest_episodes",
         "period_report_job",
+        "report_job",
     ],
 )
 def test_units_are_dealt_out_when_their_routes_are_learned(spark, monkeypatch, query):
