@@ -56,6 +56,7 @@ def test_a_unit_larger_than_a_task_is_hot(spark):
         "fixture_weekly_false_alarms",
         "reproduction_predictor",
         "retry_time_cost",
+        "station_baseline",
     ],
 )
 def test_units_are_dealt_out_when_their_routes_are_learned(spark, monkeypatch, query):
