@@ -124,8 +124,9 @@ def daily_reports(events: DataFrame, last: int, top_n: int = TOP_N) -> DataFrame
     routed = routed_steps(histories, _at_start(route), scope=("version",))
     segmented = segment_frame(routed, scope=("version",), hot_unit_rows=LONG_HISTORY_ROWS)
     partials = cut_lineage(ep.retry_partials(segmented, VERSION))
+    by_session = ep.dealt_by_session(partials, partials.count(), VERSION)
     reports = []
-    for grain in ("retry", "retest"):
+    for grain, partials in (("retry", partials), ("retest", by_session)):
         sums = rp.alarm_summary(ep.episodes(segmented, grain, VERSION, partials), scope=VERSION)
         report = rp.defect_report(rp.with_rates(on_each_day(sums, rp.SUMMARY_KEY), DAY), DAY)
         reports.append(report.select(*DAY, F.lit(grain).alias("grain"), *REPORT_COLUMNS))

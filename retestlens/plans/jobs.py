@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from retestlens.operators.normalize import accepted, time_range, typed_projection, window_prefilter
 from retestlens.operators.params import DEFAULT_END, DEFAULT_START, TOP_N
 from retestlens.plans.pipeline import Analysis
-from retestlens.sources.lineage import cut_lineage
 from retestlens.sources.readers import read_raw_log
 from retestlens.sources.schema import EVENT_COLUMNS, REPORT_COLUMNS
 from retestlens.sources.sinks import CSV_OPTIONS, write_report_pair
@@ -25,13 +24,10 @@ from retestlens.sources.sinks import CSV_OPTIONS, write_report_pair
 def both_reports(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, **params) -> DataFrame:
     """Retry and retest reports of one raw log, stacked with a ``grain`` column.
 
-    Both reports are built from the retry-group aggregates, which are cut from
-    their lineage (in the shared checkpoint folder when one is configured):
-    they are computed once, and a lost executor recomputes from there, not
-    from the raw log.
+    Both reports are built from the retry-group aggregates, which are computed once.
     """
     a = Analysis(raw, start, end, **params)
-    a.partials = cut_lineage(a.partials)
+    a.store_partials()
     return a.both_reports()
 
 

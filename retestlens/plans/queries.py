@@ -472,7 +472,7 @@ def reproduction_predictor(spark: SparkSession, root: str) -> DataFrame:
 def skip_recommendation(spark: SparkSession, root: str) -> DataFrame:
     """Whether retries or retests of each defect item can be skipped."""
     a = analysis(spark, root)
-    a.partials = cut_lineage(a.partials)  # both grains start from them
+    a.store_partials()  # both grains start from them
     both = a.summary("retry").withColumn("grain", F.lit("retry")).unionByName(
         a.summary("retest").withColumn("grain", F.lit("retest"))
     )

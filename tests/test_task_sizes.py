@@ -1,5 +1,7 @@
 """Tasks that learn routes and segment histories hold about equally many attempts, whatever the size of the log."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,16 @@ def test_units_are_dealt_out_when_their_routes_are_learned(spark, monkeypatch, q
     monkeypatch.setattr(route, "deal_out", noted)
     getattr(q, query)(spark, data_dir("sf0.001"))
     assert max(tasks) == 9
+
+
+def shuffle_sizes(frame, columns=".*?"):
+    """The numbers of tasks that the shuffles of ``frame`` by ``columns`` deal rows to."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(rf"Exchange hashpartitioning\({columns}, (\d+)\)", plan)}
+
+
+@pytest.mark.parametrize("query", ["period_report_job"])
+def test_stored_retry_groups_are_dealt_out_when_they_are_rolled_up(spark, monkeypatch, query):
+    monkeypatch.setattr(Analysis, "unit_sizes", (1_000_000, []))
+    result = getattr(q, query)(spark, data_dir("sf0.001"))
+    assert shuffle_sizes(result, r"unit_id#\d+, station#\d+, session_id#\w+") == {7}
