@@ -80,6 +80,27 @@ def shuffle_sizes(frame, columns=".*?"):
     return {int(n) for n in re.findall(rf"Exchange hashpartitioning\({columns}, (\d+)\)", plan)}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "period_report_job",
+        "station_baseline",
+    ],
+)
+def test_passes_are_dealt_out_before_they_are_combined(spark, monkeypatch, query):
+    sizes = []
+    tally = route.position_tally
+
+    def noted(unit_stations, scope=()):
+        sizes.append(shuffle_sizes(unit_stations))
+        return tally(unit_stations, scope)
+
+    monkeypatch.setattr(route, "position_tally", noted)
+    monkeypatch.setattr(route, "deal_out", lambda rows, n, *c: deal_out(rows, n, *c, task_rows=max(1, -(-n // 9))))
+    getattr(q, query)(spark, data_dir("sf0.001"))
+    assert sizes[-1] == {9}
+
+
 @pytest.mark.parametrize("query", ["period_report_job"])
 def test_stored_retry_groups_are_dealt_out_when_they_are_rolled_up(spark, monkeypatch, query):
     monkeypatch.setattr(Analysis, "unit_sizes", (1_000_000, []))
