@@ -85,6 +85,7 @@ def shuffle_sizes(frame, columns=".*?"):
     [
         "period_report_job",
         "report_job",
+        "skip_recommendation",
         "station_baseline",
     ],
 )
@@ -102,7 +103,7 @@ def test_passes_are_dealt_out_before_they_are_combined(spark, monkeypatch, query
     assert sizes[-1] == {9}
 
 
-@pytest.mark.parametrize("query", ["period_report_job", "report_job"])
+@pytest.mark.parametrize("query", ["period_report_job", "report_job", "skip_recommendation"])
 def test_stored_retry_groups_are_dealt_out_when_they_are_rolled_up(spark, monkeypatch, query):
     monkeypatch.setattr(Analysis, "unit_sizes", (1_000_000, []))
     result = getattr(q, query)(spark, data_dir("sf0.001"))
