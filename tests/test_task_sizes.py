@@ -89,6 +89,7 @@ def shuffle_sizes(frame, columns=".*?"):
         "fixture_false_alarms",
         "fixture_weekly_false_alarms",
         "reproduction_predictor",
+        "retry_time_cost",
         "station_baseline",
     ],
 )
